@@ -191,3 +191,110 @@ def attach_forecasts(matchups: DataFrame, forecasts: DataFrame, entry: int | F.C
     """The matchups list with one entry's forecasts; unforecast matchups get NULL."""
     chosen = unique_forecasts(forecasts).filter(F.col("EntryID") == entry).select("ID", F.col("Pred").alias("_p"))
     return matchups.join(chosen, "ID", "left").select("ID", "Stage", "Division", F.col("_p").alias("Pred"))
+
+
+def _forecast_sql(body: str) -> str:
+    from bracketry.operators.cleaning import CLEAN_TOURNEY_RESULTS_SQL, sql_with
+
+    return sql_with(
+        {
+            "fc": "SELECT EntryID, ID, max(Pred) AS Pred FROM forecasts GROUP BY EntryID, ID",
+            "games": CLEAN_TOURNEY_RESULTS_SQL,
+            "res": """
+SELECT Season, t1_id, t2_id, arg_max(y, DayNum) AS y FROM (
+  SELECT Season, DayNum, WTeamID AS t1_id, LTeamID AS t2_id, 1 AS y FROM games
+  UNION ALL SELECT Season, DayNum, LTeamID, WTeamID, 0 FROM games) GROUP BY ALL
+""",
+            "played": """
+SELECT f.EntryID, f.ID, f.Pred, r.y,
+  CASE WHEN f.Pred IS NOT NULL THEN -(r.y * ln(least(greatest(f.Pred, 1e-15), 1 - 1e-15))
+     + (1 - r.y) * ln(1 - least(greatest(f.Pred, 1e-15), 1 - 1e-15))) END AS loss,
+  CAST(split_part(f.ID, '_', 1) AS INTEGER) AS Season
+FROM fc f JOIN res r ON r.Season = CAST(split_part(f.ID, '_', 1) AS INTEGER)
+  AND r.t1_id = CAST(split_part(f.ID, '_', 2) AS BIGINT) AND r.t2_id = CAST(split_part(f.ID, '_', 3) AS BIGINT)
+""",
+        },
+        body,
+    )
+
+
+# Oracle SQL (DuckDB) over the raw tables for the forecast queries.
+SCORE_FORECASTS_SQL = _forecast_sql("""
+WITH per AS (SELECT EntryID, count(Pred) AS Scored, avg(loss) AS LogLoss FROM played GROUP BY EntryID),
+pid AS (SELECT m.ID, m.Division FROM matchups m WHERE EXISTS (SELECT 1 FROM res r WHERE r.Season = CAST(split_part(m.ID, '_', 1) AS INTEGER)
+          AND r.t1_id = CAST(split_part(m.ID, '_', 2) AS BIGINT) AND r.t2_id = CAST(split_part(m.ID, '_', 3) AS BIGINT))),
+ediv AS (SELECT DISTINCT f.EntryID, m.Division FROM fc f JOIN matchups m ON m.ID = f.ID),
+expected AS (SELECT e.EntryID, count(*) AS n FROM ediv e JOIN pid ON pid.Division = e.Division GROUP BY e.EntryID),
+covered AS (SELECT p.EntryID, count(*) AS n FROM played p JOIN matchups m ON m.ID = p.ID
+            WHERE p.Pred IS NOT NULL GROUP BY p.EntryID)
+SELECT e.EntryID, coalesce(per.Scored, 0) AS Scored,
+       coalesce(expected.n, 0) - coalesce(covered.n, 0) AS Missing, per.LogLoss
+FROM (SELECT DISTINCT EntryID FROM fc) e LEFT JOIN per USING (EntryID)
+  LEFT JOIN expected USING (EntryID) LEFT JOIN covered USING (EntryID)
+""")
+
+FORECAST_LEADERBOARD_SQL = _forecast_sql("""
+WITH per AS (
+  SELECT m.Division, p.Season, p.EntryID, count(*) AS Scored, avg(p.loss) AS LogLoss
+  FROM played p JOIN matchups m ON m.ID = p.ID WHERE p.Pred IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY Division, Season ORDER BY LogLoss) AS INTEGER) AS Place FROM per
+""")
+
+CLIPPED_FORECAST_LOSS_SQL = _forecast_sql("""
+SELECT EntryID, avg(loss) AS LogLoss,
+  avg(-(y * ln(least(greatest(least(greatest(Pred, 0.02), 0.98), 1e-15), 1 - 1e-15))
+     + (1 - y) * ln(1 - least(greatest(least(greatest(Pred, 0.02), 0.98), 1e-15), 1 - 1e-15)))) AS ClippedLogLoss
+FROM played WHERE Pred IS NOT NULL GROUP BY EntryID
+""")
+
+FORECAST_CALIBRATION_SQL = _forecast_sql("""
+SELECT EntryID, CAST(least(floor(Pred * 10) + 1, 10) AS INTEGER) AS Band, count(*) AS Games,
+       avg(Pred) AS MeanPred, avg(CAST(y AS DOUBLE)) AS WinRate
+FROM played WHERE Pred IS NOT NULL GROUP BY 1, 2
+""")
+
+CLIP_PREDICTIONS_SQL = """
+SELECT EntryID, ID, CASE WHEN Pred IS NULL THEN NULL ELSE least(greatest(Pred, 1 - 0.98), 0.98) END AS Pred
+FROM forecasts
+"""
+
+ENSEMBLE_FORECASTS_SQL = """
+SELECT ID, count(*) AS Entries, avg(Pred) AS Pred
+FROM (SELECT EntryID, ID, max(Pred) AS Pred FROM forecasts GROUP BY EntryID, ID)
+WHERE Pred IS NOT NULL GROUP BY ID
+"""
+
+ATTACH_FORECASTS_SQL = """
+SELECT m.ID, m.Stage, m.Division, f.Pred
+FROM matchups m LEFT JOIN (
+  SELECT ID, max(Pred) AS Pred FROM forecasts
+  WHERE EntryID = (SELECT min(EntryID) FROM forecasts) GROUP BY ID) f ON f.ID = m.ID
+"""
+
+PREDICTION_HISTOGRAM_SQL = """
+WITH fc AS (SELECT EntryID, ID, max(Pred) AS Pred FROM forecasts GROUP BY EntryID, ID HAVING max(Pred) IS NOT NULL),
+b AS (SELECT EntryID, min(Pred) AS lo, max(Pred) AS hi FROM fc GROUP BY EntryID),
+binned AS (SELECT f.EntryID, CASE WHEN b.hi = b.lo THEN 1
+             ELSE CAST(least(floor((f.Pred - b.lo) / ((b.hi - b.lo) / 10.0)) + 1, 10) AS INTEGER) END AS Bin
+           FROM fc f JOIN b USING (EntryID))
+SELECT b.EntryID, k.Bin, b.lo + (k.Bin - 1) * ((b.hi - b.lo) / 10.0) AS Lo, b.lo + k.Bin * ((b.hi - b.lo) / 10.0) AS Hi,
+       (SELECT count(*) FROM binned x WHERE x.EntryID = b.EntryID AND x.Bin = k.Bin) AS NumPreds
+FROM b CROSS JOIN (SELECT CAST(range AS INTEGER) AS Bin FROM range(1, 11)) k
+"""
+
+
+def _override_sql() -> str:
+    from bracketry.operators.seeds import CLEAN_TOURNEY_SEEDS_SQL
+
+    return f"""
+WITH s AS ({CLEAN_TOURNEY_SEEDS_SQL})
+SELECT f.EntryID, f.ID,
+  CASE WHEN a.SeedLine = 1 AND b.SeedLine = 16 THEN 1.0
+       WHEN a.SeedLine = 16 AND b.SeedLine = 1 THEN 0.0 ELSE f.Pred END AS Pred
+FROM forecasts f
+LEFT JOIN s a ON a.Season = CAST(split_part(f.ID, '_', 1) AS INTEGER) AND a.TeamID = CAST(split_part(f.ID, '_', 2) AS BIGINT)
+LEFT JOIN s b ON b.Season = CAST(split_part(f.ID, '_', 1) AS INTEGER) AND b.TeamID = CAST(split_part(f.ID, '_', 3) AS BIGINT)
+"""
+
+
+OVERRIDE_PREDICTIONS_SQL = _override_sql()

@@ -173,3 +173,111 @@ def efficiency_rating(box_games: DataFrame, constants: DataFrame) -> DataFrame:
         *DIVISION_SEASON, "DayNum", "TeamID", "OppTeamID",
         F.when(c("FGM") != 0, rating).alias("Rating"),
     )
+
+
+def _stat_list(prefix: str) -> str:
+    return ", ".join(f'{prefix}"{s}"' for s in BOX_STATS)
+
+
+def _box_sql(body: str) -> str:
+    from bracketry.operators.cleaning import RESULT_COLUMNS, clean_results_sql, sql_with
+
+    box_columns = RESULT_COLUMNS[:-1] + [side + s for side in ("W", "L") for s in BOX_STATS] + ["UpdatedAt"]
+    return sql_with({"clean_box": clean_results_sql("season_box", box_columns)}, body)
+
+
+# Oracle SQL (DuckDB) over the raw tables for the box-score queries.
+LEAGUE_TOTALS_SQL = _box_sql(
+    "SELECT Division, Season, count(*) AS Games, coalesce(sum(WScore), 0) + coalesce(sum(LScore), 0) AS Points, "
+    + ", ".join(f'coalesce(sum("W{s}"), 0) + coalesce(sum("L{s}"), 0) AS "Sum{s}"' for s in BOX_STATS)
+    + " FROM clean_box GROUP BY Division, Season"
+)
+
+LEAGUE_CONSTANTS_SQL = f"""
+SELECT Division, Season,
+  CAST(2 AS DOUBLE) / 3 - (CAST(0.5 AS DOUBLE) * SumAst / SumFGM) / (CAST(2 AS DOUBLE) * SumFGM / SumFTM) AS factor,
+  Points / (SumFGA - SumOR + SumTO + CAST(0.44 AS DOUBLE) * SumFTA) AS vop,
+  CAST(SumDR AS DOUBLE) / (SumOR + SumDR) AS drbp,
+  SumPF AS pf, SumFTA AS fta, SumFTM AS ftm
+FROM ({LEAGUE_TOTALS_SQL}) t
+"""
+
+_SIDES_SQL = (
+    "SELECT Division, Season, DayNum, WTeamID AS TeamID, LTeamID AS OppTeamID, true AS Won, WScore AS Score, "
+    + ", ".join(f'"W{s}" AS "{s}"' for s in BOX_STATS) + ", "
+    + ", ".join(f'"L{s}" AS "Opp{s}"' for s in BOX_STATS)
+    + " FROM clean_box UNION ALL "
+    + "SELECT Division, Season, DayNum, LTeamID, WTeamID, false, LScore, "
+    + ", ".join(f'"L{s}"' for s in BOX_STATS) + ", "
+    + ", ".join(f'"W{s}"' for s in BOX_STATS)
+    + " FROM clean_box"
+)
+
+
+def _ratio_sql(n: str, d: str) -> str:
+    return (
+        f"CASE WHEN ({d}) <> 0 THEN CAST({n} AS DOUBLE) / ({d}) "
+        f"WHEN ({d}) = 0 AND ({n}) <> 0 THEN sign({n}) * CAST('inf' AS DOUBLE) END"
+    )
+
+
+_POSS = '("FGA" - "OR" + "TO" + CAST(0.44 AS DOUBLE) * "FTA")'
+_METRIC_SQL = {
+    "Possessions": _POSS,
+    "PtsPerPoss": _ratio_sql("Score", _POSS),
+    "TShootingPct": _ratio_sql("Score", 'CAST(2 AS DOUBLE) * ("FGA" + CAST(0.475 AS DOUBLE) * "FTA")'),
+    "EffectiveFGPct": _ratio_sql('(Score - "FTM") / CAST(2 AS DOUBLE)', '"FGA"'),
+    "AssistRate": _ratio_sql('"Ast"', '"FGM"'),
+    "OReboundPct": _ratio_sql('"OR"', '"FGA" - "FGM"'),
+    "DReboundPct": _ratio_sql('"DR"', '"OppFGA" - "OppFGM"'),
+    "ATORatio": _ratio_sql('"Ast"', '"TO"'),
+    "TORate": _ratio_sql('"TO"', _POSS),
+    "BArcPct": _ratio_sql('"FGA3"', '"FGA"'),
+    "FTRate": _ratio_sql('"FTA"', '"FGA"'),
+    "BlockFoul": _ratio_sql('"Blk"', '"PF" + "Blk"'),
+    "StealFoul": _ratio_sql('"Stl"', '"PF" + "Stl"'),
+}
+_GAME_METRICS_BODY = (
+    "SELECT Division, Season, DayNum, TeamID, OppTeamID, Won, "
+    + ", ".join(f'{expr} AS "{m}"' for m, expr in _METRIC_SQL.items())
+    + f" FROM ({_SIDES_SQL}) s"
+)
+
+GAME_METRICS_SQL = _box_sql(f"""
+SELECT g.*, g.Possessions * c.vop AS PossessionVal
+FROM ({_GAME_METRICS_BODY}) g
+LEFT JOIN (SELECT Division, Season,
+             Points / (SumFGA - SumOR + SumTO + CAST(0.44 AS DOUBLE) * SumFTA) AS vop
+           FROM (SELECT Division, Season, coalesce(sum(WScore), 0) + coalesce(sum(LScore), 0) AS Points,
+                   coalesce(sum("WFGA"), 0) + coalesce(sum("LFGA"), 0) AS SumFGA,
+                   coalesce(sum("WOR"), 0) + coalesce(sum("LOR"), 0) AS SumOR,
+                   coalesce(sum("WTO"), 0) + coalesce(sum("LTO"), 0) AS SumTO,
+                   coalesce(sum("WFTA"), 0) + coalesce(sum("LFTA"), 0) AS SumFTA
+                 FROM clean_box GROUP BY Division, Season) t) c
+  ON g.Division = c.Division AND g.Season = c.Season
+""")
+
+# Two-sided form: per-side means joined to per-side counts, outer-joined.
+TEAM_METRICS_SQL = _box_sql(f"""
+WITH gm AS ({_GAME_METRICS_BODY}),
+w AS (SELECT Division, Season, TeamID, count(*) AS n, {", ".join(f'avg("{m}") AS "{m}"' for m in METRICS13)}
+      FROM gm WHERE Won GROUP BY ALL),
+l AS (SELECT Division, Season, TeamID, count(*) AS n, {", ".join(f'avg("{m}") AS "{m}"' for m in METRICS13)}
+      FROM gm WHERE NOT Won GROUP BY ALL)
+SELECT coalesce(w.Division, l.Division) AS Division, coalesce(w.Season, l.Season) AS Season,
+       coalesce(w.TeamID, l.TeamID) AS TeamID,
+       {", ".join(f'(coalesce(w."{m}", 0) * coalesce(w.n, 0) + coalesce(l."{m}", 0) * coalesce(l.n, 0)) / (coalesce(w.n, 0) + coalesce(l.n, 0)) AS "{m}"' for m in METRICS13)}
+FROM w FULL OUTER JOIN l ON w.Division = l.Division AND w.Season = l.Season AND w.TeamID = l.TeamID
+""")
+
+TEAM_SUMMARY_SQL = _box_sql("""
+WITH w AS (SELECT Division, Season, WTeamID AS TeamID, count(*) AS n, sum(WScore - LScore) AS gap
+           FROM clean_box GROUP BY ALL),
+     l AS (SELECT Division, Season, LTeamID AS TeamID, count(*) AS n, sum(WScore - LScore) AS gap
+           FROM clean_box GROUP BY ALL)
+SELECT coalesce(w.Division, l.Division) AS Division, coalesce(w.Season, l.Season) AS Season,
+       coalesce(w.TeamID, l.TeamID) AS TeamID, coalesce(w.n, 0) AS NumWins, coalesce(l.n, 0) AS NumLosses,
+       coalesce(w.n, 0) / (coalesce(w.n, 0) + coalesce(l.n, 0)) AS WinPercentage,
+       (coalesce(w.gap, 0) - coalesce(l.gap, 0)) / (coalesce(w.n, 0) + coalesce(l.n, 0)) AS AvgScoringMargin
+FROM w FULL OUTER JOIN l ON w.Division = l.Division AND w.Season = l.Season AND w.TeamID = l.TeamID
+""")

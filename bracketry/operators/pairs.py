@@ -161,3 +161,26 @@ def feature_gaps(frame: DataFrame, features: list[str], name: str) -> DataFrame:
         )
     )
     return counted.select(F.lit(name).alias("Frame"), stacked)
+
+
+def _mirror_sql() -> str:
+    from bracketry.operators.cleaning import CLEAN_TOURNEY_RESULTS_SQL, sql_with
+
+    return sql_with(
+        {"games": CLEAN_TOURNEY_RESULTS_SQL},
+        """
+SELECT Division, Season, WTeamID AS TeamID_1, LTeamID AS TeamID_2, 1 AS Result FROM games
+UNION ALL
+SELECT Division, Season, LTeamID, WTeamID, 0 FROM games
+""",
+    )
+
+
+# Oracle SQL (DuckDB) over the raw tables for the pair queries.
+MIRROR_GAMES_SQL = _mirror_sql()
+
+MATCHUP_PAIRS_SQL = """
+SELECT ID, Stage, Division, CAST(split_part(ID, '_', 1) AS INTEGER) AS Season,
+       CAST(split_part(ID, '_', 2) AS BIGINT) AS t1_id, CAST(split_part(ID, '_', 3) AS BIGINT) AS t2_id
+FROM matchups
+"""

@@ -124,3 +124,71 @@ def conflicting_lookup_keys(seeds: DataFrame, rankings: DataFrame) -> DataFrame:
     return s.unionByName(r)
 
 
+
+
+# Oracle SQL (DuckDB) over the raw tables for the ranking queries.
+CLEAN_RANKINGS_SQL = """
+SELECT DISTINCT Division, Season, RankingDayNum, SystemName, TeamID, OrdinalRank FROM rankings
+"""
+
+LATEST_RANKING_DAY_SQL = """
+SELECT Division, Season, max(RankingDayNum) AS MaxWeek FROM rankings GROUP BY Division, Season
+"""
+
+RANKED_SEASONS_SQL = """
+SELECT DISTINCT Division, Season FROM rankings WHERE Division LIKE 'M%'
+UNION
+SELECT DISTINCT Division, Season FROM tourney_seeds WHERE Division LIKE 'W%'
+"""
+
+RANKING_CONSENSUS_SQL = f"""
+SELECT Division, Season, RankingDayNum, TeamID, count(*) AS Systems, avg(OrdinalRank) AS MeanRank,
+       min(OrdinalRank) AS MinRank, max(OrdinalRank) AS MaxRank
+FROM ({CLEAN_RANKINGS_SQL}) r GROUP BY ALL
+"""
+
+RANKING_SYSTEM_COVERAGE_SQL = f"""
+WITH r AS ({CLEAN_RANKINGS_SQL}),
+days AS (SELECT Division, Season, SystemName, RankingDayNum, count(*) AS teams FROM r GROUP BY ALL),
+mw AS ({LATEST_RANKING_DAY_SQL})
+SELECT d.Division, d.Season, d.SystemName, count(*) AS Days, min(RankingDayNum) AS FirstDay,
+       max(RankingDayNum) AS LastDay, sum(teams) AS RowCount, max(teams) AS MaxTeams,
+       bool_or(RankingDayNum = mw.MaxWeek) AS OnMaxWeek
+FROM days d JOIN mw ON d.Division = mw.Division AND d.Season = mw.Season
+GROUP BY d.Division, d.Season, d.SystemName
+"""
+
+RANKING_LOOKUP_SQL = f"""
+SELECT * FROM ({CLEAN_RANKINGS_SQL}) r
+WHERE Division = 'M' AND Season = 2016 AND RankingDayNum = 133 AND SystemName = 'POM' AND TeamID = 1139
+"""
+
+
+def _system_accuracy_sql() -> str:
+    from bracketry.operators.cleaning import CLEAN_TOURNEY_RESULTS_SQL
+
+    return f"""
+WITH r AS ({CLEAN_RANKINGS_SQL}),
+fd AS (SELECT Division, Season, SystemName, max(RankingDayNum) AS d FROM r WHERE RankingDayNum <= 133 GROUP BY ALL),
+fr AS (SELECT r.* FROM r JOIN fd ON r.Division = fd.Division AND r.Season = fd.Season
+         AND r.SystemName = fd.SystemName AND r.RankingDayNum = fd.d),
+g AS ({CLEAN_TOURNEY_RESULTS_SQL})
+SELECT w.SystemName, g.Season, count(*) AS Games, count(*) FILTER (WHERE w.OrdinalRank < l.OrdinalRank) AS Correct,
+       CAST(count(*) FILTER (WHERE w.OrdinalRank < l.OrdinalRank) AS DOUBLE) / count(*) AS Accuracy
+FROM g JOIN fr w ON w.Division = g.Division AND w.Season = g.Season AND w.TeamID = g.WTeamID
+       JOIN fr l ON l.Division = g.Division AND l.Season = g.Season AND l.TeamID = g.LTeamID
+                AND l.SystemName = w.SystemName
+GROUP BY w.SystemName, g.Season
+"""
+
+
+SYSTEM_TOURNEY_ACCURACY_SQL = _system_accuracy_sql()
+
+CONFLICTING_LOOKUP_KEYS_SQL = """
+SELECT 'seeds' AS Lookup, Division, Season, TeamID, CAST(NULL AS INTEGER) AS RankingDayNum,
+       CAST(NULL AS VARCHAR) AS SystemName, count(DISTINCT upper(trim(Seed))) AS DistinctValues
+FROM tourney_seeds GROUP BY Division, Season, TeamID HAVING count(DISTINCT upper(trim(Seed))) >= 2
+UNION ALL
+SELECT 'rankings', Division, Season, TeamID, RankingDayNum, SystemName, count(DISTINCT OrdinalRank)
+FROM rankings GROUP BY Division, Season, TeamID, RankingDayNum, SystemName HAVING count(DISTINCT OrdinalRank) >= 2
+"""

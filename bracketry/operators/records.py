@@ -120,3 +120,46 @@ SELECT coalesce(w.Division, l.Division) AS Division,
 FROM w FULL OUTER JOIN l
   ON w.Division = l.Division AND w.Season = l.Season AND w.TeamID = l.TeamID
 """
+
+
+def _clean_games_sql() -> str:
+    from bracketry.operators.cleaning import CLEAN_SEASON_RESULTS_SQL
+
+    return CLEAN_SEASON_RESULTS_SQL
+
+
+def _with_clean_games(body: str) -> str:
+    from bracketry.operators.cleaning import sql_with
+
+    return sql_with({"clean_games": _clean_games_sql()}, body)
+
+
+# Oracle SQL (DuckDB) over the raw tables for the record queries.
+TEAM_RECORD_SQL = _with_clean_games(TEAM_RECORD_TWO_SIDED_SQL)
+
+TEAM_GAME_LOG_SQL = _with_clean_games("""
+SELECT Division, Season, DayNum, WTeamID AS TeamID, LTeamID AS OppTeamID, true AS Won,
+       WScore AS Score, LScore AS OppScore, WLoc AS Loc FROM clean_games
+UNION ALL
+SELECT Division, Season, DayNum, LTeamID, WTeamID, false, LScore, WScore,
+       CASE WLoc WHEN 'H' THEN 'A' WHEN 'A' THEN 'H' WHEN 'N' THEN 'N' END FROM clean_games
+""")
+
+WIN_LOSS_MARGINS_SQL = _with_clean_games("""
+WITH w AS (SELECT Division, Season, WTeamID AS TeamID, count(*) AS n, avg(WScore - LScore) AS gap
+           FROM clean_games GROUP BY ALL),
+     l AS (SELECT Division, Season, LTeamID AS TeamID, count(*) AS n, avg(WScore - LScore) AS gap
+           FROM clean_games GROUP BY ALL)
+SELECT coalesce(w.Division, l.Division) AS Division, coalesce(w.Season, l.Season) AS Season,
+       coalesce(w.TeamID, l.TeamID) AS TeamID, coalesce(w.n, 0) AS NumWins, coalesce(l.n, 0) AS NumLosses,
+       coalesce(w.gap, 0.0) AS GapWins, coalesce(l.gap, 0.0) AS GapLosses
+FROM w FULL OUTER JOIN l ON w.Division = l.Division AND w.Season = l.Season AND w.TeamID = l.TeamID
+""")
+
+TEAM_UNIVERSE_SQL = _with_clean_games("""
+SELECT Division, Season, WTeamID AS TeamID FROM clean_games
+UNION
+SELECT Division, Season, LTeamID FROM clean_games
+""")
+
+PREVIEW_TEAM_RECORDS_SQL = TEAM_RECORD_SQL + "\nORDER BY Division, Season, TeamID LIMIT 5"

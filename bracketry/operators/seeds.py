@@ -129,3 +129,71 @@ def all_matchups(clean_seeds: DataFrame) -> DataFrame:
     b = clean_seeds.select("Division", "Season", F.col("TeamID").alias("t2_id"))
     pairs = a.join(b, ["Division", "Season"], "inner").filter(F.col("t1_id") < F.col("t2_id"))
     return pairs.select("Division", "Season", matchup_id("Season", "t1_id", "t2_id").alias("ID"), "t1_id", "t2_id")
+
+
+def _norm_seed_sql(col: str) -> str:
+    return f"upper(substr(trim({col}), 1, 3)) || lower(substr(trim({col}), 4))"
+
+
+# Oracle SQL (DuckDB) over the raw tables for the seed queries.
+CLEAN_TOURNEY_SEEDS_SQL = f"""
+SELECT Division, Season, TeamID, Seed, substr(Seed, 1, 1) AS Region,
+       CAST(substr(Seed, 2, 2) AS INTEGER) AS SeedLine, nullif(substr(Seed, 4, 1), '') AS PlayIn
+FROM (SELECT DISTINCT Division, Season, TeamID, {_norm_seed_sql("Seed")} AS Seed FROM tourney_seeds)
+"""
+
+
+def _with_seeds_and_games(body: str) -> str:
+    from bracketry.operators.cleaning import CLEAN_TOURNEY_RESULTS_SQL, sql_with
+
+    return sql_with({"seeds": CLEAN_TOURNEY_SEEDS_SQL, "games": CLEAN_TOURNEY_RESULTS_SQL}, body)
+
+
+TOURNEY_WINS_SQL = _with_seeds_and_games("""
+SELECT s.Division, s.Season, s.TeamID, s.Seed, s.SeedLine,
+       (SELECT count(*) FROM games g WHERE g.Division = s.Division AND g.Season = s.Season
+          AND (g.WTeamID = s.TeamID OR g.LTeamID = s.TeamID)) AS Games,
+       (SELECT count(*) FROM games g WHERE g.Division = s.Division AND g.Season = s.Season
+          AND g.WTeamID = s.TeamID) AS Wins
+FROM seeds s
+""")
+
+_SEEDED_GAMES = """
+SELECT g.*, w.SeedLine AS WSeedLine, l.SeedLine AS LSeedLine FROM games g
+JOIN seeds w ON w.Division = g.Division AND w.Season = g.Season AND w.TeamID = g.WTeamID
+JOIN seeds l ON l.Division = g.Division AND l.Season = g.Season AND l.TeamID = g.LTeamID
+"""
+
+SEED_MATCHUP_HISTORY_SQL = _with_seeds_and_games(f"""
+SELECT substr(Division, 1, 1) AS Gender, least(WSeedLine, LSeedLine) AS StrongLine,
+       greatest(WSeedLine, LSeedLine) AS WeakLine, count(*) AS Games,
+       count(*) FILTER (WHERE WSeedLine < LSeedLine) AS StrongWins,
+       CAST(count(*) FILTER (WHERE WSeedLine < LSeedLine) AS DOUBLE) / count(*) AS StrongWinRate
+FROM ({_SEEDED_GAMES}) sg WHERE WSeedLine <> LSeedLine GROUP BY 1, 2, 3
+""")
+
+UPSET_GAMES_SQL = _with_seeds_and_games(f"""
+SELECT Division, Season, DayNum, WTeamID, WSeedLine, LTeamID, LSeedLine, WScore - LScore AS Margin
+FROM ({_SEEDED_GAMES}) sg WHERE WSeedLine - LSeedLine >= 5
+""")
+
+ALL_MATCHUPS_SQL = f"""
+SELECT a.Division, a.Season, a.Season || '_' || a.TeamID || '_' || b.TeamID AS ID, a.TeamID AS t1_id, b.TeamID AS t2_id
+FROM ({CLEAN_TOURNEY_SEEDS_SQL}) a JOIN ({CLEAN_TOURNEY_SEEDS_SQL}) b
+  ON a.Division = b.Division AND a.Season = b.Season AND a.TeamID < b.TeamID
+"""
+
+TOURNEY_CONSISTENCY_SQL = _with_seeds_and_games("""
+WITH log AS (
+  SELECT Division, Season, DayNum, WTeamID AS TeamID, true AS Won FROM games
+  UNION ALL SELECT Division, Season, DayNum, LTeamID, false FROM games
+), per AS (
+  SELECT Division, Season, TeamID, count(*) FILTER (WHERE NOT Won) AS losses,
+         min(DayNum) FILTER (WHERE NOT Won) AS first_loss, max(DayNum) AS last_game
+  FROM log GROUP BY ALL
+)
+SELECT p.Division, p.Season, p.TeamID, 'unseeded' AS Problem FROM per p
+  WHERE NOT EXISTS (SELECT 1 FROM seeds s WHERE s.Division = p.Division AND s.Season = p.Season AND s.TeamID = p.TeamID)
+UNION ALL SELECT Division, Season, TeamID, 'lost_twice' FROM per WHERE losses > 1
+UNION ALL SELECT Division, Season, TeamID, 'played_after_loss' FROM per WHERE last_game > first_loss
+""")

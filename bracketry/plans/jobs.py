@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.operators import cleaning, forecasts, metrics, models, pairs, rankings, records, seeds
+from bracketry.operators import cleaning, forecasts, metrics, models, pairs, quadrants, rankings, records, seeds
 from bracketry.operators import profile as profiles
 from bracketry.functions.columns import log_loss_term, split_matchup_id
 from bracketry.session import checkpoint_root
@@ -618,3 +618,11 @@ def division_load_report(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("RowsInvalid", F.lit(0)).cast("bigint").alias("RowsInvalid"),
         F.coalesce("RowsKept", F.lit(0)).cast("bigint").alias("RowsKept"),
     )
+
+
+def quadrant_records(spark: SparkSession, root: str, system: str = rankings.DEFAULT_SYSTEM) -> DataFrame:
+    """Wins and losses per team-season by opponent-quality quadrant (opponent's final rank)."""
+    t = Tables(spark, root)
+    ranks = _clean_rankings(t)
+    final = profiles.final_system_rank(ranks, rankings.latest_ranking_day(t.rankings), system)
+    return quadrants.quadrant_records(_clean_games(t), final)
