@@ -21,22 +21,26 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """n / d with the edge cases of floating-point statistics.
+def ratio_sql(numerator: str, denominator: str) -> str:
+    """SQL text of n / d with the edge cases of floating-point statistics.
 
     d != 0 gives n / d; d = 0 with n != 0 gives +inf or -inf by the sign of n;
     0 / 0 or a NULL operand gives NULL. Works under ANSI mode, where a bare
-    division by zero raises.
+    division by zero raises. Operands are SQL expressions.
     """
-    n = col_(numerator).cast("double")
-    d = col_(denominator).cast("double")
+    n = f"CAST(({numerator}) AS DOUBLE)"
+    d = f"CAST(({denominator}) AS DOUBLE)"
     return (
-        F.when(d != 0, n / d)
-        .when((d == 0) & (n != 0), F.signum(n) * F.lit(float("inf")))
-        .otherwise(F.lit(None).cast("double"))
+        f"CASE WHEN {d} != 0 THEN {n} / {d} "
+        f"WHEN {d} = 0 AND {n} != 0 THEN signum({n}) * double('inf') END"
     )
 
 
+def ratio(numerator: str, denominator: str) -> Column:
+    """``ratio_sql`` as a Column: one expression, parsed once."""
+    return F.expr(ratio_sql(numerator, denominator))
+
+
 def normalized_seed(seed: Column | str) -> Column:
     """Strip white space, upper-case the region letter, lower-case a play-in letter."""
     s = F.trim(col_(seed))
@@ -97,6 +101,23 @@ def fail_unless(df: DataFrame, ok: Column, message: Column) -> DataFrame:
     return df.filter(F.when(F.coalesce(ok, F.lit(False)), F.lit(True)).otherwise(F.raise_error(message)))
 
 
+def fail_unless_all(df: DataFrame, checks: list[tuple[str, str]]) -> DataFrame:
+    """Like ``fail_unless`` for several (condition, message) pairs in one filter.
+
+    Conditions and messages are SQL expressions; the first failing condition
+    raises its message.
+    """
+    if not checks:
+        return df
+    cases = " ".join(f"WHEN NOT coalesce({cond}, false) THEN raise_error({msg})" for cond, msg in checks)
+    return df.filter(F.expr(f"CASE {cases} ELSE true END"))
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def key_text(*cols: str) -> Column:
     """A readable ``name=value`` rendering of key columns for error messages."""
     parts = []

@@ -27,41 +27,30 @@ REASONS = ["null_field", "score_order", "same_team", "unknown_team"]
 
 
 def with_game_key(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {"TeamLo": F.least("WTeamID", "LTeamID"), "TeamHi": F.greatest("WTeamID", "LTeamID")}
-    )
+    return df.selectExpr("*", "least(WTeamID, LTeamID) AS TeamLo", "greatest(WTeamID, LTeamID) AS TeamHi")
+
+
+REASON_SQL = (
+    "CASE WHEN " + " OR ".join(f"{c} IS NULL" for c in REQUIRED) + " THEN 'null_field' "
+    "WHEN WScore <= LScore THEN 'score_order' "
+    "WHEN WTeamID = LTeamID THEN 'same_team' "
+    "WHEN _w_known IS NULL OR _l_known IS NULL THEN 'unknown_team' END"
+)
 
 
 def validate_results(results: DataFrame, teams: DataFrame) -> DataFrame:
     """Add ``Reason``: why a row is invalid, or NULL for a valid row.
 
     Both teams must have a teams row of the row's division. The teams table
-    joins twice as a lookup; Spark broadcasts it when its measured size is
-    under the broadcast threshold and shuffles otherwise.
+    (unique per TeamID) joins twice as a lookup; Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise.
     """
-    known = teams.select("Division", "TeamID").dropDuplicates(["Division", "TeamID"])
-    winners = known.select(
-        F.col("Division").alias("_wd"), F.col("TeamID").alias("_wt"), F.lit(True).alias("_w_known")
-    )
-    losers = known.select(
-        F.col("Division").alias("_ld"), F.col("TeamID").alias("_lt"), F.lit(True).alias("_l_known")
+    winners = teams.selectExpr("Division AS _wd", "TeamID AS _wt", "true AS _w_known")
+    losers = teams.selectExpr("Division AS _ld", "TeamID AS _lt", "true AS _l_known")
+    joined = results.join(winners, F.expr("Division = _wd AND WTeamID = _wt"), "left").join(
+        losers, F.expr("Division = _ld AND LTeamID = _lt"), "left"
     )
-    joined = results.join(
-        winners, (results["Division"] == winners["_wd"]) & (results["WTeamID"] == winners["_wt"]), "left"
-    )
-    joined = joined.join(
-        losers, (joined["Division"] == losers["_ld"]) & (joined["LTeamID"] == losers["_lt"]), "left"
-    )
-    any_null = F.lit(False)
-    for c in REQUIRED:
-        any_null = any_null | F.col(c).isNull()
-    reason = (
-        F.when(any_null, F.lit("null_field"))
-        .when(F.col("WScore") <= F.col("LScore"), F.lit("score_order"))
-        .when(F.col("WTeamID") == F.col("LTeamID"), F.lit("same_team"))
-        .when(F.col("_w_known").isNull() | F.col("_l_known").isNull(), F.lit("unknown_team"))
-    )
-    return joined.withColumn("Reason", reason).drop("_wd", "_wt", "_w_known", "_ld", "_lt", "_l_known")
+    return joined.selectExpr(*[f"`{c}`" for c in results.columns], f"{REASON_SQL} AS Reason")
 
 
 def latest_versions(valid: DataFrame, columns: list[str]) -> DataFrame:
@@ -70,15 +59,14 @@ def latest_versions(valid: DataFrame, columns: list[str]) -> DataFrame:
     Ties on UpdatedAt go to the greatest row by the remaining columns, so the
     pick is deterministic. The result keeps ``columns`` unchanged.
     """
-    others = [c for c in columns if c not in ("Division", "Season", "DayNum", "UpdatedAt")]
+    fixed = ("Division", "Season", "DayNum")
+    others = [c for c in columns if c not in fixed and c != "UpdatedAt"]
     latest = (
         with_game_key(valid)
         .groupBy(*GAME_KEY)
-        .agg(F.max(F.struct("UpdatedAt", *others)).alias("_v"))
-    )
-    return latest.select(
-        *[F.col(c) if c in ("Division", "Season", "DayNum") else F.col("_v." + c).alias(c) for c in columns]
+        .agg(F.expr("max(struct(" + ", ".join(f"`{c}`" for c in ["UpdatedAt", *others]) + ")) AS _v"))
     )
+    return latest.selectExpr(*[f"`{c}`" if c in fixed else f"_v.`{c}` AS `{c}`" for c in columns])
 
 
 def clean_results(results: DataFrame, teams: DataFrame, columns: list[str] | None = None) -> DataFrame:

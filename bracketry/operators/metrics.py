@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bracketry.functions.columns import ratio
+from bracketry.functions.columns import ratio_sql
 from bracketry.operators.records import TEAM_SEASON
 from bracketry.sources.schemas import BOX_STATS
 
@@ -23,86 +23,83 @@ METRICS13 = [
 ]
 
 
-def box_sides(box: DataFrame) -> DataFrame:
-    """Two rows per box-score game: TeamID, OppTeamID, Won, Score, OppScore, stats and Opp stats."""
+def _side_struct(own: str, opp: str, won: bool) -> str:
+    fields = [
+        f"'TeamID', {own}TeamID", f"'OppTeamID', {opp}TeamID", f"'Won', {str(won).lower()}",
+        f"'Score', {own}Score", f"'OppScore', {opp}Score",
+    ]
+    fields += [f"'{s}', `{own}{s}`" for s in BOX_STATS]
+    fields += [f"'Opp{s}', `{opp}{s}`" for s in BOX_STATS]
+    return "named_struct(" + ", ".join(fields) + ")"
 
-    def side(own: str, opp: str, won: bool) -> F.Column:
-        fields = [
-            F.col(own + "TeamID").alias("TeamID"),
-            F.col(opp + "TeamID").alias("OppTeamID"),
-            F.lit(won).alias("Won"),
-            F.col(own + "Score").alias("Score"),
-            F.col(opp + "Score").alias("OppScore"),
-        ]
-        fields += [F.col(own + s).alias(s) for s in BOX_STATS]
-        fields += [F.col(opp + s).alias("Opp" + s) for s in BOX_STATS]
-        return F.struct(*fields)
 
-    return box.select("Division", "Season", "DayNum", F.inline(F.array(side("W", "L", True), side("L", "W", False))))
+BOX_SIDES_EXPR = f"inline(array({_side_struct('W', 'L', True)}, {_side_struct('L', 'W', False)}))"
 
 
-def possessions(prefix: str = "") -> F.Column:
-    p = prefix
-    return (F.col(p + "FGA") - F.col(p + "OR")) + F.col(p + "TO") + F.lit(0.44) * F.col(p + "FTA")
+def box_sides(box: DataFrame) -> DataFrame:
+    """Two rows per box-score game: TeamID, OppTeamID, Won, Score, OppScore, stats and Opp stats."""
+    return box.selectExpr("Division", "Season", "DayNum", BOX_SIDES_EXPR)
+
+
+POSSESSIONS_SQL = "(`FGA` - `OR` + `TO` + 0.44D * `FTA`)"
+
+# Per-game measures of one side, as SQL over its own stats and the opponent's (Opp).
+METRIC_SQL = {
+    "Possessions": POSSESSIONS_SQL,
+    "PtsPerPoss": ratio_sql("Score", POSSESSIONS_SQL),
+    "TShootingPct": ratio_sql("Score", "2.0D * (`FGA` + 0.475D * `FTA`)"),
+    "EffectiveFGPct": ratio_sql("(Score - `FTM`) / 2.0D", "`FGA`"),
+    "AssistRate": ratio_sql("`Ast`", "`FGM`"),
+    "OReboundPct": ratio_sql("`OR`", "`FGA` - `FGM`"),
+    "DReboundPct": ratio_sql("`DR`", "`OppFGA` - `OppFGM`"),
+    "ATORatio": ratio_sql("`Ast`", "`TO`"),
+    "TORate": ratio_sql("`TO`", POSSESSIONS_SQL),
+    "BArcPct": ratio_sql("`FGA3`", "`FGA`"),
+    "FTRate": ratio_sql("`FTA`", "`FGA`"),
+    "BlockFoul": ratio_sql("`Blk`", "`PF` + `Blk`"),
+    "StealFoul": ratio_sql("`Stl`", "`PF` + `Stl`"),
+}
 
 
 def side_metrics(sides: DataFrame) -> DataFrame:
     """Add the thirteen per-game measures to side rows."""
-    poss = possessions()
-    return sides.withColumns(
-        {
-            "Possessions": poss,
-            "PtsPerPoss": ratio(F.col("Score"), poss),
-            "TShootingPct": ratio(F.col("Score"), F.lit(2.0) * (F.col("FGA") + F.lit(0.475) * F.col("FTA"))),
-            "EffectiveFGPct": ratio((F.col("Score") - F.col("FTM")) / F.lit(2.0), F.col("FGA")),
-            "AssistRate": ratio("Ast", "FGM"),
-            "OReboundPct": ratio(F.col("OR"), F.col("FGA") - F.col("FGM")),
-            "DReboundPct": ratio(F.col("DR"), F.col("OppFGA") - F.col("OppFGM")),
-            "ATORatio": ratio("Ast", "TO"),
-            "TORate": ratio(F.col("TO"), poss),
-            "BArcPct": ratio("FGA3", "FGA"),
-            "FTRate": ratio("FTA", "FGA"),
-            "BlockFoul": ratio(F.col("Blk"), F.col("PF") + F.col("Blk")),
-            "StealFoul": ratio(F.col("Stl"), F.col("PF") + F.col("Stl")),
-        }
-    )
+    return sides.selectExpr("*", *[f"{expr} AS {m}" for m, expr in METRIC_SQL.items()])
 
 
 def league_totals(box_games: DataFrame) -> DataFrame:
     """Season sums over both sides of every game; a NULL stat adds nothing."""
     sums = [
-        (F.coalesce(F.sum("W" + s), F.lit(0)) + F.coalesce(F.sum("L" + s), F.lit(0))).cast("bigint").alias("Sum" + s)
-        for s in BOX_STATS
+        F.expr(f"CAST(coalesce(sum(`W{s}`), 0) + coalesce(sum(`L{s}`), 0) AS BIGINT) AS `Sum{s}`") for s in BOX_STATS
     ]
     return box_games.groupBy(*DIVISION_SEASON).agg(
-        F.count(F.lit(1)).alias("Games"),
-        (F.coalesce(F.sum("WScore"), F.lit(0)) + F.coalesce(F.sum("LScore"), F.lit(0))).cast("bigint").alias("Points"),
+        F.expr("count(1) AS Games"),
+        F.expr("CAST(coalesce(sum(WScore), 0) + coalesce(sum(LScore), 0) AS BIGINT) AS Points"),
         *sums,
     )
 
 
+CONSTANTS_SQL = {
+    "factor": "CASE WHEN SumFGM != 0 AND SumFTM != 0 THEN 2.0D / 3.0D - "
+    + ratio_sql("0.5D * SumAst / SumFGM", "2.0D * SumFGM / SumFTM") + " END",
+    "vop": ratio_sql("Points", "SumFGA - SumOR + SumTO + 0.44D * SumFTA"),
+    "drbp": ratio_sql("SumDR", "SumOR + SumDR"),
+    "pf": "SumPF",
+    "fta": "SumFTA",
+    "ftm": "SumFTM",
+}
+
+
 def league_constants(totals: DataFrame) -> DataFrame:
     """Scale factor, value of a possession, defensive rebound share and foul totals per season."""
-    c = F.col
-    factor = F.lit(2.0 / 3.0) - ratio(F.lit(0.5) * c("SumAst") / c("SumFGM"), F.lit(2.0) * c("SumFGM") / c("SumFTM"))
-    return totals.select(
-        *DIVISION_SEASON,
-        F.when((c("SumFGM") != 0) & (c("SumFTM") != 0), factor).alias("factor"),
-        ratio(c("Points"), c("SumFGA") - c("SumOR") + c("SumTO") + F.lit(0.44) * c("SumFTA")).alias("vop"),
-        ratio(c("SumDR"), c("SumOR") + c("SumDR")).alias("drbp"),
-        c("SumPF").alias("pf"),
-        c("SumFTA").alias("fta"),
-        c("SumFTM").alias("ftm"),
-    )
+    return totals.selectExpr(*DIVISION_SEASON, *[f"{e} AS {k}" for k, e in CONSTANTS_SQL.items()])
 
 
 def game_metrics(box_games: DataFrame, constants: DataFrame) -> DataFrame:
     """Fourteen measures for each side of every game, PossessionVal from the season's vop."""
     metrics = side_metrics(box_sides(box_games))
     vop = constants.select(*DIVISION_SEASON, "vop")
-    return metrics.join(vop, DIVISION_SEASON, "left").select(
-        *DIVISION_SEASON, "DayNum", "TeamID", "OppTeamID", "Won", *METRICS13,
-        (F.col("Possessions") * F.col("vop")).alias("PossessionVal"),
+    return metrics.join(vop, DIVISION_SEASON, "left").selectExpr(
+        *DIVISION_SEASON, "DayNum", "TeamID", "OppTeamID", "Won", *METRICS13, "Possessions * vop AS PossessionVal"
     )
 
 
@@ -113,24 +110,30 @@ def team_metrics(box_games: DataFrame) -> DataFrame:
     measures; ``+inf`` per-game values pass through to the season value.
     """
     metrics = side_metrics(box_sides(box_games))
-    won = F.col("Won")
-    aggs = [
-        F.count(F.when(won, F.lit(1))).alias("_nw"),
-        F.count(F.when(~won, F.lit(1))).alias("_nl"),
-    ]
+    aggs = [F.expr("count_if(Won) AS _nw"), F.expr("count_if(NOT Won) AS _nl")]
     for m in METRICS13:
-        aggs.append(F.avg(F.when(won, F.col(m))).alias("_w_" + m))
-        aggs.append(F.avg(F.when(~won, F.col(m))).alias("_l_" + m))
+        aggs.append(F.expr(f"avg(CASE WHEN Won THEN {m} END) AS _w_{m}"))
+        aggs.append(F.expr(f"avg(CASE WHEN NOT Won THEN {m} END) AS _l_{m}"))
     grouped = metrics.groupBy(*TEAM_SEASON).agg(*aggs)
-    games = F.col("_nw") + F.col("_nl")
-    out = [
-        (
-            (F.coalesce(F.col("_w_" + m), F.lit(0.0)) * F.col("_nw") + F.coalesce(F.col("_l_" + m), F.lit(0.0)) * F.col("_nl"))
-            / games
-        ).alias(m)
-        for m in METRICS13
-    ]
-    return grouped.select(*TEAM_SEASON, *out)
+    return grouped.selectExpr(
+        *TEAM_SEASON,
+        *[f"(coalesce(_w_{m}, 0D) * _nw + coalesce(_l_{m}, 0D) * _nl) / (_nw + _nl) AS {m}" for m in METRICS13],
+    )
+
+
+# Efficiency rating of a side; operators apply left to right at equal
+# precedence, exactly as the formula is written.
+RATING_SQL = (
+    "CASE WHEN `FGM` != 0 THEN "
+    "`FGM3` - CASE WHEN league_pf != 0 THEN `PF` * league_ftm / league_pf END"
+    " + `FTA` / 2.0D * (2.0D - `Ast` / 3.0D * `FGM`)"
+    " + `FGM` * (2.0D - league_factor * `Ast` / `FGM`)"
+    " + 2.0D * `Ast` / 3.0D"
+    " + league_vop * (league_drbp * (2.0D * `OR` + `Blk` - 0.2464D * (`FTA` - `FTM`) - (`FGA` - `FGM`) - (`OR` + `DR`))"
+    " + CASE WHEN league_pf != 0 THEN 0.44D * league_fta * `PF` / league_pf END"
+    " - (`TO` + `OR`) + `Stl` + `OR` + `DR` - 0.1936D * (`FTA` - `FTM`))"
+    " END"
+)
 
 
 def efficiency_rating(box_games: DataFrame, constants: DataFrame) -> DataFrame:
@@ -142,37 +145,11 @@ def efficiency_rating(box_games: DataFrame, constants: DataFrame) -> DataFrame:
     """
     # Spark resolves names without case, so the league totals pf, fta and ftm
     # are renamed to keep them apart from a side's own PF, FTA and FTM.
-    league = constants.select(
-        *DIVISION_SEASON,
-        *[F.col(k).alias("league_" + k) for k in ("factor", "vop", "drbp", "pf", "fta", "ftm")],
+    league = constants.selectExpr(
+        *DIVISION_SEASON, *[f"CAST({k} AS DOUBLE) AS league_{k}" for k in ("factor", "vop", "drbp", "pf", "fta", "ftm")]
     )
     sides = box_sides(box_games).join(league, DIVISION_SEASON, "left")
-
-    def c(name: str) -> F.Column:
-        return F.col(name).cast("double")
-
-    pf = c("league_pf")
-    inner = (
-        c("league_drbp") * (F.lit(2.0) * c("OR") + c("Blk") - F.lit(0.2464) * (c("FTA") - c("FTM")) - (c("FGA") - c("FGM")) - (c("OR") + c("DR")))
-        + F.when(pf != 0, F.lit(0.44) * c("league_fta") * c("PF") / pf)
-        - (c("TO") + c("OR"))
-        + c("Stl")
-        + c("OR")
-        + c("DR")
-        - F.lit(0.1936) * (c("FTA") - c("FTM"))
-    )
-    rating = (
-        c("FGM3")
-        - F.when(pf != 0, c("PF") * c("league_ftm") / pf)
-        + c("FTA") / F.lit(2.0) * (F.lit(2.0) - c("Ast") / F.lit(3.0) * c("FGM"))
-        + c("FGM") * (F.lit(2.0) - F.when(c("FGM") != 0, c("league_factor") * c("Ast") / c("FGM")))
-        + F.lit(2.0) * c("Ast") / F.lit(3.0)
-        + c("league_vop") * inner
-    )
-    return sides.select(
-        *DIVISION_SEASON, "DayNum", "TeamID", "OppTeamID",
-        F.when(c("FGM") != 0, rating).alias("Rating"),
-    )
+    return sides.selectExpr(*DIVISION_SEASON, "DayNum", "TeamID", "OppTeamID", f"{RATING_SQL} AS Rating")
 
 
 def _stat_list(prefix: str) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bracketry.functions.columns import fail_unless, key_text, split_matchup_id
+from bracketry.functions.columns import fail_unless_all, split_matchup_id
 from bracketry.operators.metrics import METRICS13
 
 # The twelve box-score measures that become pair differences (all but TShootingPct).
@@ -62,27 +62,26 @@ def training_season_filter(phase: int) -> F.Column:
 
 
 def _side(profile: DataFrame, tag: str, team_col: str) -> DataFrame:
-    cols = [F.col(c).alias(f"{tag}_{c}") for c in profile.columns if c not in ("Division", "Season", "TeamID")]
-    return profile.select("Division", "Season", F.col("TeamID").alias(team_col), *cols)
+    cols = [f"`{c}` AS {tag}_{c}" for c in profile.columns if c not in ("Division", "Season", "TeamID")]
+    return profile.selectExpr("Division", "Season", f"TeamID AS {team_col}", *cols)
 
 
 def _require_profile(df: DataFrame, tags: tuple[str, str], teams: tuple[str, str]) -> DataFrame:
     """Fail on a team without a seed, or a men's season without a last ranking day."""
-    for tag, team in zip(tags, teams):
-        df = fail_unless(
-            df,
-            F.col(f"{tag}_SeedLine").isNotNull(),
-            F.concat(F.lit("no seed for team "), F.col(team).cast("string"), F.lit(" in "), key_text("Division", "Season")),
-        )
-    return fail_unless(
-        df,
-        ~F.col("Division").startswith("M") | F.col(f"{tags[0]}_MaxWeek").isNotNull(),
-        F.concat(F.lit("no rankings for men's season: "), key_text("Division", "Season")),
+    where = "' in ', Division, ' ', CAST(Season AS STRING)"
+    checks = [
+        (f"{tag}_SeedLine IS NOT NULL", f"concat('no seed for team ', CAST({team} AS STRING), {where})")
+        for tag, team in zip(tags, teams)
+    ]
+    checks.append(
+        (f"NOT startswith(Division, 'M') OR {tags[0]}_MaxWeek IS NOT NULL",
+         f"concat('no rankings for men''s season', {where})")
     )
+    return fail_unless_all(df, checks)
 
 
-def _diff(a: str, b: str, col: str) -> F.Column:
-    return F.col(f"{a}_{col}").cast("double") - F.col(f"{b}_{col}").cast("double")
+def _diff_sql(a: str, b: str, col: str) -> str:
+    return f"CAST({a}_{col} AS DOUBLE) - CAST({b}_{col} AS DOUBLE)"
 
 
 def training_frame(tourney_games: DataFrame, profile: DataFrame, phase: int, mirror: str = "reference") -> DataFrame:
@@ -99,19 +98,19 @@ def training_frame(tourney_games: DataFrame, profile: DataFrame, phase: int, mir
         _side(profile, "l", "LTeamID"), ["Division", "Season", "LTeamID"], "left"
     )
     joined = _require_profile(joined, ("w", "l"), ("WTeamID", "LTeamID"))
-    wl = {f"d{m}": _diff("w", "l", m) for m in METRICS12}
-    wl.update({f: _diff("w", "l", c) for f, c in PROFILE_DIFFS})
-    joined = joined.withColumns({"_" + k: v for k, v in wl.items()})
+    wl = {f"d{m}": _diff_sql("w", "l", m) for m in METRICS12}
+    wl.update({f: _diff_sql("w", "l", c) for f, c in PROFILE_DIFFS})
+    joined = joined.selectExpr("Division", "Season", "WTeamID", "LTeamID", *[f"{v} AS _{k}" for k, v in wl.items()])
 
-    def row(t1: str, t2: str, result: int) -> F.Column:
-        fields = [F.col(t1).alias("TeamID_1"), F.col(t2).alias("TeamID_2"), F.lit(result).alias("Result")]
+    def row(t1: str, t2: str, result: int) -> str:
+        fields = [f"'TeamID_1', {t1}", f"'TeamID_2', {t2}", f"'Result', {result}"]
         for f in FEATURES:
             flip = result == 0 and (f not in DIFF12 or mirror == "symmetric")
-            fields.append((-F.col("_" + f) if flip else F.col("_" + f)).alias(f))
-        return F.struct(*fields)
+            fields.append(f"'{f}', {'-' if flip else ''}_{f}")
+        return "named_struct(" + ", ".join(fields) + ")"
 
-    return joined.select(
-        "Division", "Season", F.inline(F.array(row("WTeamID", "LTeamID", 1), row("LTeamID", "WTeamID", 0)))
+    return joined.selectExpr(
+        "Division", "Season", f"inline(array({row('WTeamID', 'LTeamID', 1)}, {row('LTeamID', 'WTeamID', 0)}))"
     )
 
 
@@ -121,11 +120,11 @@ def scoring_frame(pairs: DataFrame, profile: DataFrame) -> DataFrame:
         _side(profile, "b", "t2_id"), ["Division", "Season", "t2_id"], "left"
     )
     joined = _require_profile(joined, ("a", "b"), ("t1_id", "t2_id"))
-    feats = {f"d{m}": _diff("a", "b", m) for m in METRICS12}
-    feats.update({f: _diff("a", "b", c) for f, c in PROFILE_DIFFS})
-    return joined.select(
-        "ID", "Division", "Season", "t1_id", "t2_id", *[v.alias(k) for k, v in feats.items()],
-        *[F.col(c) for c in pairs.columns if c not in ("ID", "Division", "Season", "t1_id", "t2_id")],
+    feats = {f"d{m}": _diff_sql("a", "b", m) for m in METRICS12}
+    feats.update({f: _diff_sql("a", "b", c) for f, c in PROFILE_DIFFS})
+    extra = [f"`{c}`" for c in pairs.columns if c not in ("ID", "Division", "Season", "t1_id", "t2_id")]
+    return joined.selectExpr(
+        "ID", "Division", "Season", "t1_id", "t2_id", *[f"{v} AS {k}" for k, v in feats.items()], *extra
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bracketry.functions.columns import fail_unless, key_text
+from bracketry.functions.columns import fail_unless_all
 from bracketry.operators.metrics import METRICS13
 from bracketry.operators.rankings import DEFAULT_SYSTEM
 from bracketry.operators.records import TEAM_SEASON
@@ -56,18 +56,16 @@ def team_profile(
         stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
     value_cols = ["WinRatio", "GapAvg", *METRICS13, "SeedLine", "FinalRank"]
     grouped = stacked.groupBy(*TEAM_SEASON).agg(
-        *[F.max(c).alias(c) for c in value_cols],
-        *[F.count(F.when(F.col("_src") == name, F.lit(1))).alias("_n_" + name) for name in sources],
+        *[F.expr(f"max({c}) AS {c}") for c in value_cols],
+        *[F.expr(f"count_if(_src = '{name}') AS _n_{name}") for name in sources],
     )
-    unique = F.lit(True)
-    for name in sources:
-        unique = unique & (F.col("_n_" + name) <= 1)
-    checked = fail_unless(grouped, unique, F.concat(F.lit("team profile source repeats "), key_text(*TEAM_SEASON)))
-    kept = checked.filter((F.col("_n_record") + F.col("_n_metrics") + F.col("_n_seeds")) > 0)
-    mens = F.col("Division").startswith("M")
-    return kept.join(max_week, ["Division", "Season"], "left").select(
+    unique = " AND ".join(f"_n_{name} <= 1" for name in sources)
+    message = "concat('team profile source repeats ', Division, ' ', CAST(Season AS STRING), ' ', CAST(TeamID AS STRING))"
+    checked = fail_unless_all(grouped, [(unique, message)])
+    kept = checked.filter("_n_record + _n_metrics + _n_seeds > 0")
+    return kept.join(max_week, ["Division", "Season"], "left").selectExpr(
         *TEAM_SEASON,
         "WinRatio", "GapAvg", *METRICS13, "SeedLine",
-        F.when(mens, F.col("MaxWeek")).alias("MaxWeek"),
-        F.when(mens, F.col("FinalRank")).alias("FinalRank"),
+        "CASE WHEN startswith(Division, 'M') THEN MaxWeek END AS MaxWeek",
+        "CASE WHEN startswith(Division, 'M') THEN FinalRank END AS FinalRank",
     )

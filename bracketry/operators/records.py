@@ -17,78 +17,58 @@ TEAM_SEASON = ["Division", "Season", "TeamID"]
 LOSER_LOCATION = {"H": "A", "A": "H", "N": "N"}
 
 
-def _loser_loc(loc: str) -> F.Column:
-    expr = F.lit(None).cast("string")
-    cases = None
-    for w, l in LOSER_LOCATION.items():
-        cases = (F.when(F.col(loc) == w, F.lit(l)) if cases is None else cases.when(F.col(loc) == w, F.lit(l)))
-    return cases.otherwise(expr)
+LOSER_LOC_SQL = "CASE WLoc " + " ".join(f"WHEN '{w}' THEN '{l}'" for w, l in LOSER_LOCATION.items()) + " END"
+
+TEAM_GAME_LOG_EXPR = (
+    "inline(array("
+    "named_struct('TeamID', WTeamID, 'OppTeamID', LTeamID, 'Won', true, 'Score', WScore, 'OppScore', LScore, 'Loc', WLoc), "
+    f"named_struct('TeamID', LTeamID, 'OppTeamID', WTeamID, 'Won', false, 'Score', LScore, 'OppScore', WScore, 'Loc', {LOSER_LOC_SQL})"
+    "))"
+)
 
 
 def team_game_log(games: DataFrame) -> DataFrame:
     """Two rows per game, one from each team's side."""
-    winner = F.struct(
-        F.col("WTeamID").alias("TeamID"),
-        F.col("LTeamID").alias("OppTeamID"),
-        F.lit(True).alias("Won"),
-        F.col("WScore").alias("Score"),
-        F.col("LScore").alias("OppScore"),
-        F.col("WLoc").alias("Loc"),
-    )
-    loser = F.struct(
-        F.col("LTeamID").alias("TeamID"),
-        F.col("WTeamID").alias("OppTeamID"),
-        F.lit(False).alias("Won"),
-        F.col("LScore").alias("Score"),
-        F.col("WScore").alias("OppScore"),
-        _loser_loc("WLoc").alias("Loc"),
-    )
-    return games.select("Division", "Season", "DayNum", F.inline(F.array(winner, loser)))
+    return games.selectExpr("Division", "Season", "DayNum", TEAM_GAME_LOG_EXPR)
 
 
 def team_record(games: DataFrame) -> DataFrame:
     """WinRatio and GapAvg (mean own-minus-opponent score) per team-season."""
-    log = team_game_log(games)
     return (
-        log.groupBy(*TEAM_SEASON)
+        team_game_log(games)
+        .groupBy(*TEAM_SEASON)
         .agg(
-            F.sum(F.col("Won").cast("int")).alias("_wins"),
-            F.count(F.lit(1)).alias("_games"),
-            F.avg((F.col("Score") - F.col("OppScore")).cast("double")).alias("GapAvg"),
+            F.expr("count_if(Won) / count(1) AS WinRatio"),
+            F.expr("avg(CAST(Score - OppScore AS DOUBLE)) AS GapAvg"),
         )
-        .select(*TEAM_SEASON, (F.col("_wins") / F.col("_games")).alias("WinRatio"), "GapAvg")
     )
 
 
 def team_summary(box_games: DataFrame) -> DataFrame:
     """Wins, losses, win percentage and average margin per team-season."""
-    log = team_game_log(box_games)
     return (
-        log.groupBy(*TEAM_SEASON)
+        team_game_log(box_games)
+        .groupBy(*TEAM_SEASON)
         .agg(
-            F.count(F.when(F.col("Won"), F.lit(1))).alias("NumWins"),
-            F.count(F.when(~F.col("Won"), F.lit(1))).alias("NumLosses"),
-            F.avg((F.col("Score") - F.col("OppScore")).cast("double")).alias("AvgScoringMargin"),
-        )
-        .select(
-            *TEAM_SEASON,
-            "NumWins",
-            "NumLosses",
-            (F.col("NumWins") / (F.col("NumWins") + F.col("NumLosses"))).alias("WinPercentage"),
-            "AvgScoringMargin",
+            F.expr("count_if(Won) AS NumWins"),
+            F.expr("count_if(NOT Won) AS NumLosses"),
+            F.expr("count_if(Won) / count(1) AS WinPercentage"),
+            F.expr("avg(CAST(Score - OppScore AS DOUBLE)) AS AvgScoringMargin"),
         )
     )
 
 
 def win_loss_margins(games: DataFrame) -> DataFrame:
     """Mean winning margin and mean losing margin (both positive), 0 when there are none."""
-    log = team_game_log(games)
-    margin = F.abs(F.col("Score") - F.col("OppScore")).cast("double")
-    return log.groupBy(*TEAM_SEASON).agg(
-        F.count(F.when(F.col("Won"), F.lit(1))).alias("NumWins"),
-        F.count(F.when(~F.col("Won"), F.lit(1))).alias("NumLosses"),
-        F.coalesce(F.avg(F.when(F.col("Won"), margin)), F.lit(0.0)).alias("GapWins"),
-        F.coalesce(F.avg(F.when(~F.col("Won"), margin)), F.lit(0.0)).alias("GapLosses"),
+    return (
+        team_game_log(games)
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            F.expr("count_if(Won) AS NumWins"),
+            F.expr("count_if(NOT Won) AS NumLosses"),
+            F.expr("coalesce(avg(CASE WHEN Won THEN CAST(Score - OppScore AS DOUBLE) END), 0D) AS GapWins"),
+            F.expr("coalesce(avg(CASE WHEN NOT Won THEN CAST(OppScore - Score AS DOUBLE) END), 0D) AS GapLosses"),
+        )
     )
 
 

@@ -36,12 +36,36 @@ def teams_rows(ids, division="M"):
     return [(t, division, f"Team {t}", None, None) for t in ids]
 
 
+def _arrow_type(t):
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    return {
+        T.StringType: pa.string(),
+        T.IntegerType: pa.int32(),
+        T.LongType: pa.int64(),
+        T.DoubleType: pa.float64(),
+        T.TimestampType: pa.timestamp("us", tz="UTC"),
+        T.TimestampNTZType: pa.timestamp("us"),
+    }[type(t)]
+
+
 def write_folder(spark, tables: dict) -> str:
-    """Write each given table (rows in schema order) as Parquet into a fresh folder; others empty."""
+    """Write each given table (rows in schema order) as Parquet into a fresh folder; others empty.
+
+    The files are written with Arrow directly: the folder is test input, and
+    the jobs under test read it with Spark like any other folder.
+    """
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
     folder = tempfile.mkdtemp(prefix="bracketry-test-")
     for name, schema in SCHEMAS.items():
         rows = tables.get(name, [])
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+        columns = list(zip(*rows)) if rows else [[] for _ in schema.fields]
+        table = pa.table([pa.array(list(c), type=f.type) for c, f in zip(columns, arrow_schema)], schema=arrow_schema)
+        pq.write_table(table, f"{folder}/{name}.parquet")
     return folder
 
 
