@@ -197,4 +197,4 @@ def test_tourney_consistency_problems(spark):
     ]
     folder = write_folder(spark, {"teams": teams_rows([1101, 1102, 1103]), "tourney_seeds": seeds, "tourney_results": games})
     got = sorted((r["TeamID"], r["Problem"]) for r in jobs.tourney_consistency(spark, folder).collect())
-    assert got == [(1102, "lost_twice"), (1103, "played_after_loss"), (1103, "unseeded")]
+    assert got == [(1102, "lost_twice"), (1102, "played_after_loss"), (1103, "played_after_loss"), (1103, "unseeded")]
