@@ -382,23 +382,25 @@ def predict_matchups(
 
 
 def _all_division_rows(t: Tables, mirror: str) -> DataFrame:
-    """Training and scoring rows of every division and stage, keyed by (Division, Stage)."""
-    prof = _profile(t)
-    games = _clean_tourney(t)
+    """Training and scoring rows of every division and stage, keyed by (Division, Stage).
+
+    The profile is materialized once and read by both branches. Training rows
+    are built once over all training seasons; a row before the phase-1 cutoff
+    serves both stages, so it is emitted for stage 1 and stage 2 by one
+    generator instead of a second pass over the games.
+    """
+    prof = _frozen(_profile(t))
     stages = t.matchups.select("Division", "Stage").distinct()
-    parts = []
-    for phase in (1, 2):
-        train = pairs.training_frame(games, prof, phase, mirror).withColumn("Stage", F.lit(phase))
-        parts.append(
-            train.join(stages, ["Division", "Stage"], "left_semi").select(
-                "Division", "Stage", F.lit(True).alias("_train"), F.col("Result"), F.lit(None).cast("string").alias("ID"),
-                *pairs.FEATURES,
-            )
-        )
-    score = pairs.scoring_frame(pairs.matchup_pairs(t.matchups), prof).select(
-        "Division", "Stage", F.lit(False).alias("_train"), F.lit(None).cast("int").alias("Result"), "ID", *pairs.FEATURES
+    train = pairs.training_frame(_clean_tourney(t), prof, 2, mirror).selectExpr(
+        "*", f"explode(CASE WHEN Season < {pairs.PHASE1_BEFORE} THEN array(1, 2) ELSE array(2) END) AS Stage"
+    )
+    train = train.join(stages, ["Division", "Stage"], "left_semi").selectExpr(
+        "Division", "Stage", "true AS _train", "Result", "CAST(NULL AS STRING) AS ID", *pairs.FEATURES
+    )
+    score = pairs.scoring_frame(pairs.matchup_pairs(t.matchups), prof).selectExpr(
+        "Division", "Stage", "false AS _train", "CAST(NULL AS INT) AS Result", "ID", *pairs.FEATURES
     )
-    return parts[0].unionByName(parts[1]).unionByName(score)
+    return train.unionByName(score)
 
 
 def predict_every_division(
