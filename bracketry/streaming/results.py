@@ -75,6 +75,11 @@ def read_games(spark: SparkSession, table: str) -> DataFrame:
     return changelog.current(rows, cleaning.GAME_KEY, VERSION_ORDER).select(*cleaning.RESULT_COLUMNS)
 
 
+def compact_games(spark: SparkSession, table: str) -> int | None:
+    """Fold every written batch of a games change-log into a new base snapshot."""
+    return changelog.compact(spark, table, GAMES_LOG_SCHEMA, cleaning.GAME_KEY, VERSION_ORDER)
+
+
 def start_games_stream(
     deliveries: DataFrame,
     teams: DataFrame,
@@ -114,9 +119,7 @@ def upsert_games(
     The base is rebuilt only when it is missing, so a restarted job goes on
     from its checkpoint without rewriting what it already holds.
     """
-    if changelog.read_all(spark, table, GAMES_LOG_SCHEMA).filter(
-        F.col(changelog.BATCH_COLUMN) == changelog.BASE_BATCH
-    ).isEmpty():
+    if not changelog.has_base(spark, table):
         base = cleaning.with_game_key(cleaning.clean_results(initial.select(*cleaning.RESULT_COLUMNS), teams))
         changelog.write_base(base, table)
         if rejects:

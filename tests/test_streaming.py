@@ -66,3 +66,17 @@ def test_team_records_stream_equals_batch(spark):
     assert got.keys() == want.keys()
     for k in want:
         assert abs(got[k][0] - want[k][0]) < 1e-12 and abs(got[k][1] - want[k][1]) < 1e-9
+
+
+def test_compaction_keeps_the_current_state(spark):
+    t = Tables(spark, FOLDER)
+    base = tempfile.mkdtemp(prefix="bracketry-compact-")
+    pieces = list(_land(t.season_results, f"{base}/landing", 3))
+    for i, (df, _) in enumerate(pieces[:2]):
+        results.merge_results(df, i, t.teams, f"{base}/games", None)
+    before = sorted(map(tuple, results.read_games(spark, f"{base}/games").collect()))
+    assert results.compact_games(spark, f"{base}/games") == 1
+    assert sorted(map(tuple, results.read_games(spark, f"{base}/games").collect())) == before
+    results.merge_results(pieces[2][0], 2, t.teams, f"{base}/games", None)
+    got = sorted(map(tuple, results.read_games(spark, f"{base}/games").collect()))
+    assert got == sorted(map(tuple, jobs.clean_season_results(spark, FOLDER).collect()))
