@@ -80,3 +80,29 @@ def read_submission_template(spark: SparkSession, path: str, division: str, stag
         F.lit(division).alias("Division"),
         F.col("Pred").cast("double").alias("Pred"),
     )
+
+
+def load_competition_folder(spark: SparkSession, root: str, phase: int = 2, women: bool = False) -> dict[str, DataFrame]:
+    """All tables of one competition variant from its CSV folders, in this library's schemas.
+
+    The variant's files live under ``{M,W}DataFiles_Stage{phase}`` with the
+    division letter in front of each name; the sample submission of the stage
+    becomes the matchups. Rankings exist only for the men's competition.
+    """
+    letter = "W" if women else "M"
+    folder = f"{root.rstrip('/')}/{letter}DataFiles_Stage{phase}"
+    names = [n for n in CSV_FILE_NAMES if not (women and n == "rankings")]
+    tables = {n: read_competition_csv(spark, folder, letter, n) for n in names}
+    if women:
+        tables["rankings"] = spark.createDataFrame([], SCHEMAS["rankings"])
+    tables["matchups"] = read_submission_template(
+        spark, f"{folder}/{letter}SampleSubmissionStage{phase}.csv", letter, phase
+    )
+    return tables
+
+
+def save_as_folder(tables: dict[str, DataFrame], out: str) -> str:
+    """Write tables as a folder of Parquet tables that every job can read."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(table_path(out, name))
+    return out

@@ -109,3 +109,20 @@ def test_baseline_and_boosted_trees_beat_a_coin(spark):
 def test_grid_draw_is_repeatable():
     assert models.draw_candidates(8, 42) == models.draw_candidates(8, 42)
     assert len({tuple(c.values()) for c in models.draw_candidates(8, 42)}) == 8
+
+
+def test_submission_csv_written_and_overwritten(spark, division, tmp_path):
+    import csv
+    import glob
+
+    out = str(tmp_path / "submission")
+    for _ in range(2):
+        preds = jobs.predict_matchups(spark, FOLDER, division, out=out)
+    files = glob.glob(out + "/part-*.csv")
+    assert len(files) == 1
+    with open(files[0]) as fh:
+        rows = list(csv.reader(fh))
+    assert rows[0] == ["ID", "Pred"]
+    assert len(rows) - 1 == preds.count()
+    ids = {r["ID"] for r in jobs.matchup_pairs(spark, FOLDER).filter((F.col("Division") == division) & (F.col("Stage") == 1)).collect()}
+    assert {r[0] for r in rows[1:]} == ids
