@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.operators import cleaning, forecasts, metrics, models, pairs, quadrants, rankings, records, seeds
+from bracketry.operators import cleaning, forecasts, grouped_logistic, metrics, models, pairs, quadrants, rankings, records, seeds
 from bracketry.operators import profile as profiles
 from bracketry.functions.columns import log_loss_term, split_matchup_id
 from bracketry.session import checkpoint_root
@@ -381,7 +381,7 @@ def predict_matchups(
     return preds
 
 
-def _all_division_rows(t: Tables, mirror: str) -> DataFrame:
+def _all_division_rows(t: Tables, mirror: str) -> tuple[DataFrame, DataFrame]:
     """Training and scoring rows of every division and stage, keyed by (Division, Stage).
 
     The profile is materialized once and read by both branches. Training rows
@@ -394,13 +394,9 @@ def _all_division_rows(t: Tables, mirror: str) -> DataFrame:
     train = pairs.training_frame(_clean_tourney(t), prof, 2, mirror).selectExpr(
         "*", f"explode(CASE WHEN Season < {pairs.PHASE1_BEFORE} THEN array(1, 2) ELSE array(2) END) AS Stage"
     )
-    train = train.join(stages, ["Division", "Stage"], "left_semi").selectExpr(
-        "Division", "Stage", "true AS _train", "Result", "CAST(NULL AS STRING) AS ID", *pairs.FEATURES
-    )
-    score = pairs.scoring_frame(pairs.matchup_pairs(t.matchups), prof).selectExpr(
-        "Division", "Stage", "false AS _train", "CAST(NULL AS INT) AS Result", "ID", *pairs.FEATURES
-    )
-    return train.unionByName(score)
+    train = train.join(stages, ["Division", "Stage"], "left_semi").select("Division", "Stage", "Result", *pairs.FEATURES)
+    score = pairs.scoring_frame(pairs.matchup_pairs(t.matchups), prof).select("Division", "Stage", "ID", *pairs.FEATURES)
+    return train, score
 
 
 def predict_every_division(
@@ -408,11 +404,15 @@ def predict_every_division(
 ) -> DataFrame:
     """Predictions for every division and stage of the matchups, each division fitted on its own games.
 
-    All divisions are fitted in one stage, one task per (Division, Stage).
-    With ``out`` one ``ID,Pred`` CSV per division and stage is written under it.
+    All models are fitted together: each Newton pass is one aggregation over
+    the training rows of every (Division, Stage), and scoring is one join of
+    the matchups to the fitted weights. With ``out`` one ``ID,Pred`` CSV per division and stage is written under it.
     """
-    rows = _frozen(_all_division_rows(Tables(spark, root), mirror))
-    preds = models.fit_predict_by_group(rows, ["Division", "Stage"], lambda k: pairs.model_features(k["Division"]))
+    train, score = _all_division_rows(Tables(spark, root), mirror)
+    fitted = grouped_logistic.fit_by_group(
+        _frozen(train), ["Division", "Stage"], pairs.FEATURES, lambda k: pairs.model_features(k["Division"])
+    )
+    preds = fitted.predict(score)
     if out:
         preds = _frozen(preds)
         write_submissions(preds, out)
@@ -455,15 +455,9 @@ def baseline_prediction(spark: SparkSession, root: str, division: str | None = N
     """Logistic model on season, final ranks and seed lines only, unscaled."""
     d = division or default_division(spark, root)
     train, score, feats = _baseline_rows(Tables(spark, root), d, phase)
-    train = models.require_finite(train, feats, "baseline training rows")
-    score = models.require_finite(score, feats, "baseline scoring rows")
-    rows = train.select(
-        F.lit(d).alias("Division"), F.lit(True).alias("_train"), F.col("Result"), F.lit(None).cast("string").alias("ID"), *feats
-    ).unionByName(
-        score.select(F.lit(d).alias("Division"), F.lit(False).alias("_train"), F.lit(None).cast("int").alias("Result"), "ID", *feats)
-    )
-    preds = models.fit_predict_by_group(_frozen(rows), ["Division"], lambda k: feats, scale=False)
-    return preds.select("ID", "Pred")
+    train = _frozen(train.select(F.lit(d).alias("Division"), "Result", *feats))
+    fitted = grouped_logistic.fit_by_group(train, ["Division"], feats, scale=False)
+    return fitted.predict(score.withColumn("Division", F.lit(d))).select("ID", "Pred")
 
 
 def _men(spark: SparkSession, root: str, division: str | None) -> str:

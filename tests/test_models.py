@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bracketry.operators import models, pairs
+from bracketry.operators import grouped_logistic, models, pairs
 from bracketry.plans import jobs
 from tests.conftest import sf
 
@@ -18,15 +18,57 @@ def division(spark):
     return jobs.default_division(spark, FOLDER)
 
 
-def test_newton_solver_reaches_stationary_point():
+def _grouped_rows(spark):
     rng = np.random.default_rng(3)
-    x = rng.normal(size=(300, 4))
-    y = (x @ np.array([1.0, -2.0, 0.5, 0.0]) + rng.normal(size=300) > 0).astype(float)
-    w = models.newton_logistic(x, y, l2=1.0)
-    xa = np.hstack([np.ones((300, 1)), x])
-    p = 1 / (1 + np.exp(-(xa @ w)))
-    grad = xa.T @ (p - y) + np.concatenate([[0.0], w[1:]])
-    assert np.max(np.abs(grad)) < 1e-8
+    rows = []
+    for group, n in (("A", 300), ("B", 40)):
+        x = rng.normal(size=(n, 3))
+        y = (x @ np.array([1.0, -2.0, 0.5]) + rng.normal(size=n) > 0).astype(int)
+        for i in range(n):
+            # Group B does not use feature c, which is missing on some of its rows;
+            # feature k is constant in both groups.
+            c = None if group == "B" and i % 3 == 0 else float(x[i, 2])
+            rows.append((group, int(y[i]), float(x[i, 0]), float(x[i, 1]), c, 5.0))
+    return spark.createDataFrame(rows, "G string, Result int, a double, b double, c double, k double")
+
+
+def test_grouped_newton_fit_reaches_stationary_point(spark):
+    frame = _grouped_rows(spark)
+    feats = ["a", "b", "c", "k"]
+    used = {"A": feats, "B": ["a", "b", "k"]}
+    fitted = grouped_logistic.fit_by_group(frame, ["G"], feats, lambda key: used[key["G"]])
+    data = frame.toPandas()
+    preds = {}
+    for g, key in enumerate(fitted.groups):
+        part = data[data["G"] == key[0]]
+        cols = used[key[0]]
+        x = part[cols].to_numpy(dtype=float)
+        sd = x.std(axis=0)
+        sd[sd == 0] = 1.0
+        z = np.hstack([np.ones((len(part), 1)), (x - x.mean(axis=0)) / sd])
+        w = np.concatenate([[fitted.weights[g][0]], [fitted.weights[g][1 + feats.index(c)] for c in cols]])
+        p = 1 / (1 + np.exp(-(z @ w)))
+        grad = z.T @ (p - part["Result"].to_numpy()) + np.concatenate([[0.0], w[1:]])
+        assert np.max(np.abs(grad)) < 1e-7, key
+        assert fitted.weights[g][1 + feats.index("k")] == 0.0
+        preds[key[0]] = p
+    scored = fitted.predict(frame.withColumn("ID", F.monotonically_increasing_id().cast("string")), keep=("ID", "a"))
+    got = scored.toPandas()
+    for key, p in preds.items():
+        assert np.allclose(np.sort(got[got["G"] == key]["Pred"].to_numpy()), np.sort(p), atol=1e-12)
+
+
+def test_grouped_fit_fails_on_a_missing_used_feature(spark):
+    frame = _grouped_rows(spark)
+    with pytest.raises(ValueError, match="feature c is NULL or not finite"):
+        grouped_logistic.fit_by_group(frame, ["G"], ["a", "b", "c"])
+
+
+def test_grouped_predict_fails_on_a_group_without_model(spark):
+    frame = _grouped_rows(spark)
+    fitted = grouped_logistic.fit_by_group(frame.filter("G = 'A'"), ["G"], ["a", "b"])
+    with pytest.raises(Exception, match="no model for G=B"):
+        fitted.predict(frame.withColumn("ID", F.lit("x")).filter("G = 'B'")).collect()
 
 
 def test_reference_mirroring_zeroes_box_score_weights(spark, division):
