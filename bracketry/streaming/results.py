@@ -9,9 +9,11 @@ earlier version whenever it comes.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,11 @@ from bracketry.operators.records import TEAM_SEASON
 from bracketry.sources.schemas import SEASON_RESULTS
 from bracketry.streaming import changelog
 
+# The stateful record function runs in Python workers. Pickling this module's
+# functions by value ships them with the query, so executors need only
+# pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Order that decides which valid version of a game is current: the latest
 # UpdatedAt, then the greatest remaining values (a deterministic tie-break).
 VERSION_ORDER = ["UpdatedAt", "WTeamID", "WScore", "LTeamID", "LScore", "WLoc", "NumOT"]
