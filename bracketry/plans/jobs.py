@@ -2,8 +2,10 @@
 
 Every job takes a session and the folder holding the input tables, plus its
 own parameters with defaults, and returns the result as a lazy DataFrame.
-Jobs that keep a table take ``out``: when given, the result is written there
-as Parquet and the returned DataFrame reads the written table back.
+Jobs that keep a table write it as Parquet and return a DataFrame reading
+the written table back: to ``out`` when given, else to a fresh run folder
+under the session's output root (``bracketry.session.output_root``). Models
+and submissions are kept the same way.
 """
 
 from __future__ import annotations
@@ -14,13 +16,13 @@ from pyspark.sql import functions as F
 from bracketry.operators import cleaning, forecasts, grouped_logistic, metrics, models, pairs, quadrants, rankings, records, seeds
 from bracketry.operators import profile as profiles
 from bracketry.functions.columns import log_loss_term, split_matchup_id
-from bracketry.session import checkpoint_root
+from bracketry.session import checkpoint_root, output_root, run_folder
 from bracketry.sources.sinks import write_submission, write_submissions, write_table
 from bracketry.sources.tables import Tables
 
 
-def _keep(df: DataFrame, out: str | None, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    return write_table(df, out, partition_by) if out else df
+def _keep(df: DataFrame, out: str | None, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    return write_table(df, out or run_folder(df.sparkSession, name), partition_by)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -28,23 +30,23 @@ def _keep(df: DataFrame, out: str | None, partition_by: tuple[str, ...] = ()) ->
 def clean_season_results(spark: SparkSession, root: str, out: str | None = None, rejects: str | None = None) -> DataFrame:
     """Current valid version of every regular-season game (the clean games table)."""
     t = Tables(spark, root)
-    if rejects:
-        write_table(cleaning.quarantine(t.season_results, t.teams, "season_results"), rejects)
-    return _keep(cleaning.clean_results(t.season_results, t.teams), out, ("Division", "Season"))
+    rejects = rejects or run_folder(spark, "season_results_rejects")
+    write_table(cleaning.quarantine(t.season_results, t.teams, "season_results"), rejects)
+    return _keep(cleaning.clean_results(t.season_results, t.teams), out, "clean_season_results", ("Division", "Season"))
 
 
 def clean_season_box(spark: SparkSession, root: str, out: str | None = None, rejects: str | None = None) -> DataFrame:
     """Current valid version of every box-score game (the clean box-score table)."""
     t = Tables(spark, root)
-    if rejects:
-        write_table(cleaning.quarantine(t.season_box, t.teams, "season_box"), rejects)
-    return _keep(cleaning.clean_results(t.season_box, t.teams), out, ("Division", "Season"))
+    rejects = rejects or run_folder(spark, "season_box_rejects")
+    write_table(cleaning.quarantine(t.season_box, t.teams, "season_box"), rejects)
+    return _keep(cleaning.clean_results(t.season_box, t.teams), out, "clean_season_box", ("Division", "Season"))
 
 
 def clean_tourney_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Current valid version of every tournament game, the source of training labels."""
     t = Tables(spark, root)
-    return _keep(cleaning.clean_results(t.tourney_results, t.teams), out)
+    return _keep(cleaning.clean_results(t.tourney_results, t.teams), out, "clean_tourney_results")
 
 
 def quarantine_invalid_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -54,7 +56,7 @@ def quarantine_invalid_results(spark: SparkSession, root: str, out: str | None =
         {"season_results": t.season_results, "season_box": t.season_box, "tourney_results": t.tourney_results},
         t.teams,
     )
-    return _keep(q, out)
+    return _keep(q, out, "quarantine_invalid_results")
 
 
 def corrected_games(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +88,7 @@ def team_game_log(spark: SparkSession, root: str) -> DataFrame:
 
 def team_record(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Win ratio and average margin per team-season from regular-season games."""
-    return _keep(records.team_record(_clean_games(Tables(spark, root))), out)
+    return _keep(records.team_record(_clean_games(Tables(spark, root))), out, "team_record")
 
 
 def team_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +108,7 @@ def team_universe(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_team_records(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first team records in key order, for a quick look."""
-    return records.preview(team_record(spark, root), list(records.TEAM_SEASON), n)
+    return records.preview(records.team_record(_clean_games(Tables(spark, root))), list(records.TEAM_SEASON), n)
 
 
 # ---------------------------------------------------------------- box scores
@@ -129,7 +131,7 @@ def game_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def team_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Season value of the thirteen measures per team."""
-    return _keep(metrics.team_metrics(_clean_box(Tables(spark, root))), out)
+    return _keep(metrics.team_metrics(_clean_box(Tables(spark, root))), out, "team_metrics")
 
 
 def team_efficiency_rating(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +152,7 @@ def _clean_tourney(t: Tables) -> DataFrame:
 
 def clean_tourney_seeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Normalized seed, region, seed line and play-in letter per team-season."""
-    return _keep(_clean_seeds(Tables(spark, root)), out)
+    return _keep(_clean_seeds(Tables(spark, root)), out, "clean_tourney_seeds")
 
 
 def tourney_wins(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +192,7 @@ def _clean_rankings(t: Tables) -> DataFrame:
 
 def clean_rankings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One ordinal rank per season, day, system and team."""
-    return _keep(_clean_rankings(Tables(spark, root)), out, ("Division", "Season"))
+    return _keep(_clean_rankings(Tables(spark, root)), out, "clean_rankings", ("Division", "Season"))
 
 
 def latest_ranking_day(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +257,7 @@ def _profile(t: Tables, division: str | None = None) -> DataFrame:
 
 def team_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Record, measures, seed line and final rank per team-season."""
-    return _keep(_profile(Tables(spark, root)), out, ("Division",))
+    return _keep(_profile(Tables(spark, root)), out, "team_profile", ("Division",))
 
 
 def mirror_games(spark: SparkSession, root: str) -> DataFrame:
@@ -299,7 +301,7 @@ def build_training_frame(
 ) -> DataFrame:
     """Labelled team 1 versus team 2 feature rows for the training seasons of one division."""
     d = division or default_division(spark, root)
-    return _keep(_training(Tables(spark, root), d, phase, mirror).select(*TRAINING_COLUMNS), out)
+    return _keep(_training(Tables(spark, root), d, phase, mirror).select(*TRAINING_COLUMNS), out, f"training_frame_{d}_phase{phase}")
 
 
 def build_scoring_frame(
@@ -307,7 +309,7 @@ def build_scoring_frame(
 ) -> DataFrame:
     """Team 1 minus team 2 feature rows for every matchup of one division and stage."""
     d = division or default_division(spark, root)
-    return _keep(_scoring(Tables(spark, root), d, phase).select(*SCORING_COLUMNS), out)
+    return _keep(_scoring(Tables(spark, root), d, phase).select(*SCORING_COLUMNS), out, f"scoring_frame_{d}_phase{phase}")
 
 
 def feature_gaps(spark: SparkSession, root: str, division: str | None = None, phase: int = 1) -> DataFrame:
@@ -353,12 +355,22 @@ def fit_logistic(
     spark: SparkSession, root: str, division: str | None = None, phase: int = 1, mirror: str = "reference",
     model_path: str | None = None,
 ) -> DataFrame:
-    """Coefficients of the logistic win-probability model; the model (scaler included) is saved to ``model_path``."""
+    """Coefficients of the logistic win-probability model.
+
+    The fitted pipeline, scaler included, is saved to ``model_path``, or to a
+    fresh run folder under the output root.
+    """
     d = division or default_division(spark, root)
+    model_path = model_path or run_folder(spark, f"logistic_model_{d}_phase{phase}")
     model, feats = _fit(Tables(spark, root), d, phase, mirror, model_path)
     return spark.createDataFrame(models.logistic_terms(model, feats), "Term string, Coefficient double")
 
 
+def submission_folder(spark: SparkSession, division: str, phase: int) -> str:
+    """Where a division's submission of one phase is kept when no path is given."""
+    return f"{output_root(spark)}/submissions/{division}/phase{phase}"
+
+
 def _predict(t: Tables, d: str, phase: int, mirror: str) -> DataFrame:
     model, feats = _fit(t, d, phase, mirror)
     frame = models.require_finite(_scoring(t, d, phase), feats, "scoring frame")
@@ -371,13 +383,13 @@ def predict_matchups(
 ) -> DataFrame:
     """Win probability of the first team of every matchup of one division and stage.
 
-    With ``out`` the submission is written there as one ``ID,Pred`` CSV,
-    replacing an earlier one of the same name.
+    The submission is written as one ``ID,Pred`` CSV to ``out``, or to
+    ``submissions/<division>/phase<phase>`` under the output root, replacing
+    an earlier submission of the same name.
     """
     d = division or default_division(spark, root)
     preds = _predict(Tables(spark, root), d, phase, mirror)
-    if out:
-        write_submission(preds, out)
+    write_submission(preds, out or submission_folder(spark, d, phase))
     return preds
 
 
@@ -406,16 +418,16 @@ def predict_every_division(
 
     All models are fitted together: each Newton pass is one aggregation over
     the training rows of every (Division, Stage), and scoring is one join of
-    the matchups to the fitted weights. With ``out`` one ``ID,Pred`` CSV per division and stage is written under it.
+    the matchups to the fitted weights. One ``ID,Pred`` CSV per division and
+    stage is written under ``out``, or under ``submissions/all`` in the output
+    root, replacing earlier ones.
     """
     train, score = _all_division_rows(Tables(spark, root), mirror)
     fitted = grouped_logistic.fit_by_group(
         _frozen(train), ["Division", "Stage"], pairs.FEATURES, lambda k: pairs.model_features(k["Division"])
     )
-    preds = fitted.predict(score)
-    if out:
-        preds = _frozen(preds)
-        write_submissions(preds, out)
+    preds = _frozen(fitted.predict(score))
+    write_submissions(preds, out or f"{output_root(spark)}/submissions/all")
     return preds.select("Division", "Stage", "ID", "Pred")
 
 

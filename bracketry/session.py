@@ -52,6 +52,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Session setting naming the folder where jobs keep their tables, models and
+# submissions when no path is passed.
+OUTPUT_DIR_CONF = "spark.bracketry.outputDir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder for the tables, models and submissions a job keeps when given no path.
+
+    ``spark.bracketry.outputDir`` names it; without that setting it is
+    ``tables`` under the checkpoint root, a folder every executor can reach.
+    """
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    return (root or f"{checkpoint_root(spark)}/tables").rstrip("/")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the output root for one run's copy of table ``name``."""
+    return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

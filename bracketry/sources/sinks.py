@@ -11,13 +11,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     """Write a result table as Parquet, replacing an earlier one, and read it back.
 
     Reading back the written files cuts the lineage: later steps start from
-    the stored table, not from a re-run of the plan that built it.
+    the stored table, not from a re-run of the plan that built it. The table
+    comes back with the columns in their original order, partition columns
+    included.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
 
 def write_submission(preds: DataFrame, path: str) -> None:

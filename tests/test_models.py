@@ -168,3 +168,39 @@ def test_submission_csv_written_and_overwritten(spark, division, tmp_path):
     assert len(rows) - 1 == preds.count()
     ids = {r["ID"] for r in jobs.matchup_pairs(spark, FOLDER).filter((F.col("Division") == division) & (F.col("Stage") == 1)).collect()}
     assert {r[0] for r in rows[1:]} == ids
+
+
+def test_every_division_writes_one_submission_per_division_and_stage(spark, tmp_path):
+    import csv
+    import glob
+
+    out = str(tmp_path / "all")
+    preds = {r["ID"]: r for r in jobs.predict_every_division(spark, FOLDER, out=out).collect()}
+    matchups = {r["ID"]: (r["Division"], r["Stage"]) for r in jobs.matchup_pairs(spark, FOLDER).collect()}
+    assert preds.keys() == matchups.keys()
+    assert all(0.0 < r["Pred"] < 1.0 for r in preds.values())
+    folders = sorted(glob.glob(out + "/Division=*/Stage=*"))
+    assert len(folders) == len(set(matchups.values()))
+    written = {}
+    for folder in folders:
+        files = glob.glob(folder + "/part-*.csv")
+        assert len(files) == 1
+        with open(files[0]) as fh:
+            rows = list(csv.reader(fh))
+        assert rows[0] == ["ID", "Pred"]
+        division = folder.split("Division=")[1].split("/")[0]
+        stage = int(folder.split("Stage=")[1])
+        for id_, pred in rows[1:]:
+            assert matchups[id_] == (division, stage)
+            written[id_] = float(pred)
+    assert written.keys() == preds.keys()
+
+
+def test_fit_logistic_saves_the_model_with_its_scaler(spark, division, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    path = str(tmp_path / "model")
+    terms = {r["Term"]: r["Coefficient"] for r in jobs.fit_logistic(spark, FOLDER, division, model_path=path).collect()}
+    model = PipelineModel.load(path)
+    assert type(model.stages[0]).__name__ == "SQLTransformer"
+    assert model.stages[-1].intercept == pytest.approx(terms["intercept"])

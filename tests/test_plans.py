@@ -1,6 +1,8 @@
 """Plan shape: no Python evaluation or cartesian products, one exchange for a team record."""
 
+from bracketry.operators import cleaning, metrics, records
 from bracketry.plans import jobs
+from bracketry.sources.tables import Tables
 from tests.conftest import sf
 
 FOLDER = sf("sf0.001")
@@ -10,15 +12,27 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _record(spark):
+    t = Tables(spark, FOLDER)
+    return records.team_record(cleaning.clean_results(t.season_results, t.teams))
+
+
 def test_records_plan_has_no_python_and_no_cartesian(spark):
-    for job in (jobs.team_record, jobs.team_metrics, jobs.team_profile, jobs.score_forecasts):
-        plan = _plan(job(spark, FOLDER))
+    t = Tables(spark, FOLDER)
+    frames = [
+        _record(spark),
+        metrics.team_metrics(cleaning.clean_results(t.season_box, t.teams)),
+        jobs._profile(t),
+        jobs.score_forecasts(spark, FOLDER),
+    ]
+    for frame in frames:
+        plan = _plan(frame)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "Cartesian" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_team_record_aggregates_once_after_cleaning(spark):
-    plan = jobs.team_record(spark, FOLDER)._jdf.queryExecution().sparkPlan().toString()
+    plan = _record(spark)._jdf.queryExecution().sparkPlan().toString()
     # one exchange for the latest-version pick, one for the record
     assert plan.count("Exchange hashpartitioning") <= 2
 
