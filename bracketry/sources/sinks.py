@@ -15,9 +15,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     comes back with the columns in their original order, partition columns
     included.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rows arrive hashed on another key, so every task would write a file
+        # into every folder. Rebalancing on the folder columns lets adaptive
+        # execution group small folders into one task and split a large one
+        # over several, so a hot season neither lands in one task nor
+        # shatters into a file per task.
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
