@@ -320,10 +320,19 @@ def _newton(model: GroupedLogistic, train: DataFrame, label: str, l2: float, max
                 hess[a, b] = hess[b, a] = float(r[f"_h{a}_{b}"])
             hess += np.diag(penalty)
             s = np.zeros(k)
-            s[mask] = np.linalg.solve(hess[np.ix_(mask, mask)], grad[mask])
+            sub = hess[np.ix_(mask, mask)]
+            try:
+                s[mask] = np.linalg.solve(sub, grad[mask])
+            except np.linalg.LinAlgError:
+                # Probabilities saturated to 0 or 1 leave no curvature in
+                # some direction; take the least-squares step there.
+                s[mask] = np.linalg.lstsq(sub, grad[mask], rcond=None)[0]
             step[g], t[g] = s, 1.0
             point[g] = w - s
             if np.max(np.abs(s)) < tol * max(1.0, float(np.max(np.abs(w)))):
                 done[g] = True
+    if not done.all():
+        left = [dict(zip(model.keys, model.groups[g])) for g in np.flatnonzero(~done)[:5]]
+        raise ValueError(f"logistic fit did not converge in {max_passes} passes for {left}")
     model.weights = point
     model.passes = passes

@@ -64,6 +64,11 @@ def test_grouped_fit_fails_on_a_missing_used_feature(spark):
         grouped_logistic.fit_by_group(frame, ["G"], ["a", "b", "c"])
 
 
+def test_grouped_fit_fails_when_it_does_not_converge(spark):
+    with pytest.raises(ValueError, match="did not converge in 1 passes"):
+        grouped_logistic.fit_by_group(_grouped_rows(spark), ["G"], ["a", "b"], max_passes=1)
+
+
 def test_grouped_predict_fails_on_a_group_without_model(spark):
     frame = _grouped_rows(spark)
     fitted = grouped_logistic.fit_by_group(frame.filter("G = 'A'"), ["G"], ["a", "b"])
