@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Packages shipped to applications of this process, kept until it ends because executors fetch them late.
+_shipped: dict[str, tempfile.TemporaryDirectory] = {}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors that do not have it installed.
+
+    Call it before a DataFrame with Python functions runs; later calls in the
+    same application do nothing.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.TemporaryDirectory(prefix=f"{package.name}-package-")
+    archive = Path(folder.name, f"{package.name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for source in sorted(package.rglob("*.py")):
+            z.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _shipped[context.applicationId] = folder
