@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.llm import packing, token_files
+from bracketry.llm import packing, sharding, simhash, token_files, warc
 from bracketry.session import run_folder
 
 
@@ -32,3 +32,38 @@ def packed(documents: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the smallest doc_id of its group of near copies."""
+    return simhash.near_duplicates(_table(spark, folder, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """All documents in shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    documents = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    return sharding.assign_shards(documents, "doc_id", shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, equal payloads once, and list the records the archives hold."""
+    out = run_folder(spark, "page_archives")
+    warc.archive_pages(_table(spark, folder, "pages"), out)
+    records = warc.read_warc(spark, out)
+    return records.select(
+        warc.page_key("record_id").alias("page_id"),
+        "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        warc.page_key("refers_to").alias("refers_to"),
+    )
