@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.llm import packing, sharding, simhash, token_files, warc
-from bracketry.session import run_folder
+from bracketry.llm import packing, quality_rules, rule_ensemble, sharding, simhash, token_files, toxicity, warc
+from bracketry.session import run_folder, scratch_path
+from bracketry.sources.sinks import write_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +68,32 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         warc.page_key("refers_to").alias("refers_to"),
     )
+
+
+def _held_out(folds: int, fold: int):
+    """Whether a document's labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; labels of a fifth of the ids are held out for evaluation."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fit(documents, labels.filter(~_held_out(5, 0)), "toxic")
+    return toxicity.score(documents.select("doc_id", "text"), model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_rules.judge(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; labels of a third of the ids are held out for evaluation."""
+    stats = rule_ensemble.statistics(_table(spark, folder, "documents"))
+    stats = write_table(stats, scratch_path(spark, "text-statistics"))
+    model = rule_ensemble.fit(stats, _table(spark, folder, "labels").filter(~_held_out(3, 1)), "quality")
+    return stats.withColumn("score", model.score()).select(
+        "doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
