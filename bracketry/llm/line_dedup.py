@@ -1,23 +1,23 @@
 """Removal of lines that repeat, exactly or nearly, across a corpus.
 
-Lines are compared in a normal form: small letters and digits' places, with
-anything but letters and digits as one space. Two lines are linked when their
+Lines are compared in a normal form: small letters, and anything but letters
+and digits as one space. Two lines are linked when their
 64-bit SimHash fingerprints differ in at most three bits and at least 80 % of
 the longer line survives the edits between them. One occurrence per connected
 group of lines stays: the first by document id and place.
 
 Fingerprints with at most three different bits agree on two of five bit
 blocks or more, so lines meet on every pair of blocks. Where many lines share
-a pair of blocks, the most frequent of them stands for the rest: lines close
-to it need no links among each other, unless the closer look at their texts
-undoes the link to it.
+a pair of blocks, each is first compared with the most frequent of them;
+afterwards only lines that this left in different groups are compared with
+each other. That finds the same groups as comparing all pairs.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bracketry.llm.components import connected_components
@@ -33,6 +33,7 @@ BLOCKS = [(0, 13), (13, 26), (26, 39), (39, 52), (52, 64)]
 # Bits k, k + 16, k + 32 and k + 48 of a hash are counted together, in the four 16-bit fields of a long.
 FIELDS = 0x0001000100010001
 SALTS = 32
+FEW_EDITS = 32
 
 
 def normal_line(line: Column) -> Column:
@@ -94,26 +95,30 @@ def repeated_line_places(documents: DataFrame, key: str, text: str, min_words: i
 
 
 def verified_links(documents: DataFrame, key: str, text: str, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between ids of lines that are near in bits and in text."""
+    """Links ``a``, ``b`` that connect all lines near in bits and in text."""
     spark = documents.sparkSession
-    near = candidate_links(distinct)
-    near = write_table(near, scratch_path(spark, "near-lines"))
-    wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct, "id")
-    places = wanted.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_set(F.struct("first.at", "id")).alias("places"))
-    found = documents.select(F.col(key).alias("doc"), F.split(text, "\n").alias("lines")).join(places, "doc")
-    texts = found.select(F.explode("places").alias("p"), "lines").select(
-        "p.id", normal_line(F.get("lines", F.col("p.at"))).alias("line")
-    ).dropDuplicates(["id"])
-    texts = write_table(texts, scratch_path(spark, "near-line-texts"))
-    left, right = texts.toDF("a", "x"), texts.toDF("b", "y")
-    longest = F.greatest(F.char_length("x"), F.char_length("y"))
-    allowed = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
-    # The banded edit distance gives -1 beyond the limit, which is itself a column: it is tested as one.
-    return near.join(left, "a").join(right, "b").filter(F.levenshtein("x", "y") <= allowed).select("a", "b")
-
-
-def candidate_links(distinct: DataFrame) -> DataFrame:
-    """Pairs of line ids whose fingerprints differ in at most three bits."""
+    met = write_table(lines_that_meet(distinct), scratch_path(spark, "lines-that-meet"))
+    texts = write_table(line_texts(documents, key, text, distinct, met), scratch_path(spark, "near-line-texts"))
+    to_hub = met.filter(F.col("id") != F.col("hub.id")).filter(close("fp", "hub.fp"))
+    to_hub = to_hub.select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+    links = write_table(similar(to_hub, texts, similarity), scratch_path(spark, "line-links"))
+    # What the most frequent lines have joined needs no further look; only pairs across groups do.
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    grouped = met.join(groups, "id", "left").select("key", "id", "fp", F.coalesce("component", "id").alias("group"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    grouped = write_table(grouped.join(mixed, "key", "left_semi"), scratch_path(spark, "grouped-lines"))
+    across = grouped.alias("l").join(
+        grouped.alias("r"), F.expr("l.key = r.key AND l.group < r.group") & close("l.fp", "r.fp")
+    ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    return links.unionByName(similar(across, texts, similarity))
+
+
+def close(one: str, other: str) -> Column:
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= MAX_BITS
+
+
+def lines_that_meet(distinct: DataFrame) -> DataFrame:
+    """Every line under each pair of bit blocks it shares with another, and the most frequent line there."""
 
     def block(lo: int, hi: int) -> Column:
         return F.shiftrightunsigned("fp", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1))
@@ -121,10 +126,37 @@ def candidate_links(distinct: DataFrame) -> DataFrame:
     keys = F.array(*[
         F.xxhash64(F.lit(i), block(*one), block(*other)) for i, (one, other) in enumerate(combinations(BLOCKS, 2))
     ])
-    keyed = distinct.select("id", "fp", F.explode(keys).alias("key"))
-    left, right = keyed.toDF("a", "fa", "key"), keyed.toDF("b", "fb", "key")
-    close = F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= MAX_BITS
-    return left.join(right, "key").filter((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    here = Window.partitionBy("key")
+    keyed = distinct.select("id", "fp", "n", F.explode(keys).alias("key"))
+    met = keyed.withColumns({
+        "hub": F.max(F.struct("n", "id", "fp")).over(here), "lines": F.count("*").over(here)
+    }).filter("lines > 1").drop("lines", "n")
+    met = write_table(met, scratch_path(distinct.sparkSession, "shared-blocks"))
+    # Most lines meet by chance. A line stays if at least one other is within the limit.
+    l, r = met.alias("l"), met.select("key", "id", "fp").alias("r")
+    return l.join(r, F.expr("l.key = r.key AND l.id != r.id") & close("l.fp", "r.fp"), "left_semi")
+
+
+def line_texts(documents: DataFrame, key: str, text: str, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Normal form of the lines whose ``id`` is in ``wanted``, read from the place where each occurs first."""
+    wanted = distinct.join(wanted.select("id").distinct(), "id")
+    places = wanted.groupBy(F.col("first.doc").alias("doc")).agg(
+        F.collect_set(F.struct("first.at", "id")).alias("places")
+    )
+    found = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(places, "doc")
+    picked = let(F.split("text", "\n"), lambda lines: F.transform(
+        "places", lambda p: F.struct(p["id"].alias("id"), normal_line(F.get(lines, p["at"])).alias("line"))
+    ))
+    return found.select(F.inline(picked)).dropDuplicates(["id"])
+
+
+def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose edits spare enough of the longer line."""
+    joined = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    allowed = f"cast(floor(greatest(length(x), length(y)) * {1 - similarity:.6f} + 1e-9) as int)"
+    # The distance is -1 beyond the given limit and costs time in proportion to it, so few edits are tried first.
+    few = f"levenshtein(x, y, least({FEW_EDITS}, {allowed})) >= 0"
+    return joined.filter(f"CASE WHEN {few} THEN true ELSE levenshtein(x, y, {allowed}) >= 0 END").select("a", "b")
 
 
 def drop_repeated_lines(

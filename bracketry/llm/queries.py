@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.llm import packing, quality_rules, rule_ensemble, sharding, simhash, token_files, toxicity, warc
+from bracketry.llm import (
+    decontamination, line_dedup, packing, quality_rules, rule_ensemble, sharding, simhash, token_files, toxicity, warc,
+)
 from bracketry.session import run_folder, scratch_path
 from bracketry.sources.sinks import write_table
 
@@ -97,3 +99,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return stats.withColumn("score", model.score()).select(
         "doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with lines taken out that repeat, exactly or nearly, an earlier one in the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, exactly or edited, with the item."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
