@@ -14,7 +14,7 @@ LOSS_EPSILON = 1e-15
 
 # A normalized tournament seed: region letter, two-digit seed line, optional
 # play-in letter.
-SEED_PATTERN = r"^[WXYZ][0-9]{2}[ab]?$"
+SEED_PATTERN = r"^[WXYZ][0-9]{2}[ab]?\z"
 
 
 def col_(c: Column | str) -> Column:
@@ -41,10 +41,15 @@ def ratio(numerator: str, denominator: str) -> Column:
     return F.expr(ratio_sql(numerator, denominator))
 
 
+def stripped(text: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col_(text), r"^\s+|\s+\z", "")
+
+
 def normalized_seed(seed: Column | str) -> Column:
     """Strip white space, upper-case the region letter, lower-case a play-in letter."""
-    s = F.trim(col_(seed))
-    return F.concat(F.upper(F.substring(s, 1, 3)), F.lower(F.substring(s, 4, 1000)))
+    s = stripped(seed)
+    return F.concat(F.upper(F.substring(s, 1, 3)), F.lower(F.substr(s, F.lit(4))))
 
 
 def seed_line(seed: Column | str) -> Column:

@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bracketry.functions.columns import fail_unless, key_text
-
 GAME_KEY = ["Division", "Season", "DayNum", "TeamLo", "TeamHi"]
 RESULT_COLUMNS = ["Division", "Season", "DayNum", "WTeamID", "WScore", "LTeamID", "LScore", "WLoc", "NumOT", "UpdatedAt"]
 REQUIRED = ["Season", "DayNum", "WTeamID", "LTeamID", "WScore", "LScore"]
@@ -78,13 +76,24 @@ def clean_results(results: DataFrame, teams: DataFrame, columns: list[str] | Non
 
 def quarantine(results: DataFrame, teams: DataFrame, source: str) -> DataFrame:
     """Every invalid row of one results table, repeats kept, with its reason."""
-    return (
-        validate_results(results, teams)
-        .filter(F.col("Reason").isNotNull())
-        .select(
-            F.lit(source).alias("Source"),
-            "Division", "Season", "DayNum", "WTeamID", "WScore", "LTeamID", "LScore", "UpdatedAt", "Reason",
-        )
+    return rejected(validate_results(results, teams), source)
+
+
+def rejected(checked: DataFrame, source: str) -> DataFrame:
+    """The invalid rows among validated ones, with the name of their table."""
+    return checked.filter(F.col("Reason").isNotNull()).select(
+        F.lit(source).alias("Source"),
+        "Division", "Season", "DayNum", "WTeamID", "WScore", "LTeamID", "LScore", "UpdatedAt", "Reason",
+    )
+
+
+def load_counts(checked: DataFrame) -> DataFrame:
+    """Rows read, invalid rows and games kept per division of validated rows, in one pass."""
+    invalid = F.count("Reason")
+    games = with_game_key(checked).groupBy(*GAME_KEY).agg(F.count(F.lit(1)).alias("n"), invalid.alias("invalid"))
+    return games.groupBy("Division").agg(
+        F.sum("n").alias("RowsRead"), F.sum("invalid").alias("RowsInvalid"),
+        F.count(F.when(F.col("n") > F.col("invalid"), F.lit(1))).alias("RowsKept"),
     )
 
 
@@ -141,25 +150,6 @@ def late_results(games: DataFrame, seasons: DataFrame, min_days: int = 3) -> Dat
     )
 
 
-def unique_lookup(df: DataFrame, keys: list[str], what: str) -> DataFrame:
-    """Return ``df`` with one row per key, failing the query if a key repeats.
-
-    A lookup joined to pairs must give at most one value per key, or the
-    join would multiply rows. The check is a grouping on the key, the same
-    shuffle a sort-merge join on that key needs anyway.
-    """
-    others = [c for c in df.columns if c not in keys]
-    grouped = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in others]
-    )
-    checked = fail_unless(
-        grouped,
-        F.col("_n") == 1,
-        F.concat(F.lit(f"{what}: more than one row for "), key_text(*keys)),
-    )
-    return checked.select(*df.columns)
-
-
 def sql_with(ctes: dict[str, str], body: str) -> str:
     """Compose SQL: named common table expressions, then a body that may have its own."""
     head = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in ctes.items())

@@ -187,9 +187,33 @@ def ensemble_forecasts(forecasts: DataFrame) -> DataFrame:
     return fc.groupBy("ID").agg(F.count(F.lit(1)).alias("Entries"), F.avg("Pred").alias("Pred"))
 
 
+def blend(model: DataFrame, outside: DataFrame, weight: float) -> DataFrame:
+    """Add ``Forecast`` and ``Blend`` to rows with ``ID`` and ``Model``: the weighted mean, or the model alone."""
+    mixed = weight * F.col("Model") + (1 - weight) * F.col("Forecast")
+    return model.join(outside, "ID", "left").withColumn("Blend", F.coalesce(mixed, "Model"))
+
+
+def compare_losses(blended: DataFrame, played: DataFrame) -> DataFrame:
+    """Mean log loss of ``Model``, ``Forecast`` and ``Blend`` over the played games of each division and season."""
+    scored = blended.select("Division", "Model", "Forecast", "Blend", *split_matchup_id("ID")).join(
+        played.select("Season", "t1_id", "t2_id", "y"), ["Season", "t1_id", "t2_id"]
+    )
+    return scored.groupBy("Division", "Season").agg(
+        F.count(F.lit(1)).alias("Games"),
+        F.avg(log_loss_term("y", "Model")).alias("ModelLogLoss"),
+        F.avg(F.when(F.col("Forecast").isNotNull(), log_loss_term("y", "Forecast"))).alias("ForecastLogLoss"),
+        F.avg(log_loss_term("y", "Blend")).alias("BlendLogLoss"),
+    )
+
+
 def attach_forecasts(matchups: DataFrame, forecasts: DataFrame, entry: int | F.Column) -> DataFrame:
-    """The matchups list with one entry's forecasts; unforecast matchups get NULL."""
-    chosen = unique_forecasts(forecasts).filter(F.col("EntryID") == entry).select("ID", F.col("Pred").alias("_p"))
+    """The matchups list with one entry's forecasts; unforecast matchups get NULL.
+
+    Fails if any entry has two different forecasts for one ID: the choice of
+    the entry is an aggregate, so it cannot be moved before that check.
+    """
+    own = F.max(F.when(F.col("EntryID") == entry, F.col("Pred")))
+    chosen = unique_forecasts(forecasts).groupBy("ID").agg(own.alias("_p"))
     return matchups.join(chosen, "ID", "left").select("ID", "Stage", "Division", F.col("_p").alias("Pred"))
 
 

@@ -8,70 +8,39 @@ No group's rows are gathered in one place. Every pass is one aggregation
 over the training rows, grouped by the model key: it sums the loss, the
 gradient and the upper triangle of the Hessian of every group at its
 current weights, combining map-side before the shuffle, so a hot group costs
-no more than its share of the scan. The Spark driver holds only one small
-system per group ((k+1)² numbers), solves it and sends the new weights back
-as a table with one row per group. Scoring joins that table to the rows and
+no more than its share of the scan. That leaves one row per group, and the
+executors solve those small systems, many groups to a task. Weights and step
+state live in a table with a row per group; the Spark driver only learns how
+many groups are unfinished. Scoring joins that table to the rows and
 evaluates the model as a SQL expression, inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from bracketry.functions.columns import sql_string
+from bracketry.functions.columns import fail_unless_all, sql_string
+from bracketry.session import scratch_path, ship_package
+from bracketry.sources.sinks import write_table
 
-# A table of this many groups or fewer (a few numbers per feature each) is
-# sent whole to every task; a larger one is joined by shuffle.
-BROADCAST_GROUPS = 20_000
-# Tables up to this many rows are written as SQL literals.
-INLINE_ROWS = 500
-# The driver keeps one (k+1)x(k+1) system per group; refuse a key that would
-# make that grow with the data instead of with the number of models.
-MAX_GROUPS = 1_000_000
+STATE = (
+    "_active array<boolean>, _mean array<double>, _scale array<double>, _w array<double>, "
+    "_kept array<double>, _step array<double>, _best double, _t double, _done boolean"
+)
+# Share of a Newton step below which a group that keeps getting worse is at its best point.
+LEAST_SHARE = 1e-10
 
 
 def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def _literal(value, data_type) -> str:
-    if value is None:
-        return f"CAST(NULL AS {data_type.simpleString()})"
-    if isinstance(data_type, BooleanType):
-        return "true" if value else "false"
-    if isinstance(data_type, StringType):
-        return sql_string(value)
-    if isinstance(data_type, DoubleType):
-        text = repr(float(value))
-        return f"{text}D" if text[-1].isdigit() else f"double('{text}')"
-    return f"CAST({value!r} AS {data_type.simpleString()})"
-
-
-def local_table(spark, schema: StructType, rows: list[tuple]) -> DataFrame:
-    """A small table of driver-side rows, marked for broadcast when it has few rows.
-
-    Up to ``INLINE_ROWS`` rows it is a SQL VALUES relation, planned in the
-    JVM without starting Python workers; a larger one goes through
-    ``createDataFrame`` and, past ``BROADCAST_GROUPS`` rows, is joined by
-    shuffle instead of being sent to every task.
-    """
-    if 0 < len(rows) <= INLINE_ROWS:
-        names = ", ".join(_q(f.name) for f in schema.fields)
-        values = ", ".join(
-            "(" + ", ".join(_literal(v, f.dataType) for v, f in zip(row, schema.fields)) + ")" for row in rows
-        )
-        table = spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
-    else:
-        table = spark.createDataFrame(rows, schema)
-    return F.broadcast(table) if len(rows) <= BROADCAST_GROUPS else table
-
-
 def _finite_sql(name: str) -> str:
     c = _q(name)
     return f"({c} IS NOT NULL AND NOT isnan({c}) AND abs({c}) != double('inf'))"
@@ -79,62 +48,29 @@ def _finite_sql(name: str) -> str:
 
 @dataclass
 class GroupedLogistic:
-    """Fitted weights of every group; ``predict`` scores rows of the same groups."""
+    """Fitted weights of every group; ``predict`` scores rows of the same groups.
+
+    ``table`` has one row per group: the keys, whether each feature is used,
+    its mean and scale, and the weights, intercept first.
+    """
 
     keys: list[str]
-    key_fields: list[StructField]
     features: list[str]
-    groups: list[tuple]
-    active: np.ndarray
-    mean: np.ndarray
-    scale: np.ndarray
-    weights: np.ndarray
-    passes: int
-
-    def _scaling(self, spark) -> DataFrame:
-        """Keys, used-feature flags, means and scales: one row per group."""
-        k = len(self.features)
-        fields = list(self.key_fields)
-        fields += [StructField(f"_a{j}", BooleanType()) for j in range(k)]
-        fields += [StructField(f"_m{j}", DoubleType()) for j in range(k)]
-        fields += [StructField(f"_s{j}", DoubleType()) for j in range(k)]
-        rows = [
-            (*key, *map(bool, self.active[g]), *map(float, self.mean[g]), *map(float, self.scale[g]))
-            for g, key in enumerate(self.groups)
-        ]
-        return local_table(spark, StructType(fields), rows)
-
-    def _weights(self, spark, weights: np.ndarray | None = None) -> DataFrame:
-        """Keys and weights (intercept first): one row per group."""
-        w = self.weights if weights is None else weights
-        fields = list(self.key_fields) + [StructField(f"_w{j}", DoubleType()) for j in range(len(self.features) + 1)]
-        rows = [(*key, *map(float, w[g])) for g, key in enumerate(self.groups)]
-        return local_table(spark, StructType(fields), rows)
-
-    def _wide(
-        self, spark, weights: np.ndarray | None = None, scaling: DataFrame | None = None, broadcast: bool = True
-    ) -> DataFrame:
-        """Scaling and weights of every group, marked for broadcast when there are few groups."""
-        table = self._scaling(spark) if scaling is None else scaling
-        wide = table.join(self._weights(spark, weights), self.keys)
-        return F.broadcast(wide) if broadcast and len(self.groups) <= BROADCAST_GROUPS else wide
+    table: DataFrame
+    passes: int = 0
 
     def _z_sql(self, j: int, what: str | None = None) -> str:
         f = _q(self.features[j])
         if what is None:
-            return f"CASE WHEN _a{j} THEN ({f} - _m{j}) / _s{j} ELSE 0D END"
-        message = f"concat('{what}: feature {self.features[j]} is NULL or not finite for ', {self._key_text()})"
+            return f"CASE WHEN _active[{j}] THEN ({f} - _mean[{j}]) / _scale[{j}] ELSE 0D END"
+        message = f"concat('{what}: feature {self.features[j]} is NULL or not finite for ', {key_text_sql(self.keys)})"
         return (
-            f"CASE WHEN NOT _a{j} THEN 0D WHEN {_finite_sql(self.features[j])} "
-            f"THEN ({f} - _m{j}) / _s{j} ELSE raise_error({message}) END"
+            f"CASE WHEN NOT _active[{j}] THEN 0D WHEN {_finite_sql(self.features[j])} "
+            f"THEN ({f} - _mean[{j}]) / _scale[{j}] ELSE raise_error({message}) END"
         )
 
-    def _key_text(self) -> str:
-        parts = ", ".join(f"'{k}=', coalesce(CAST({_q(k)} AS STRING), 'NULL'), ' '" for k in self.keys)
-        return f"concat({parts})"
-
     def _eta_sql(self, what: str | None = None) -> str:
-        terms = ["_w0"] + [f"_w{j + 1} * ({self._z_sql(j, what)})" for j in range(len(self.features))]
+        terms = ["_w[0]"] + [f"_w[{j + 1}] * ({self._z_sql(j, what)})" for j in range(len(self.features))]
         return " + ".join(terms)
 
     def predict(self, frame: DataFrame, keep: Sequence[str] = ("ID",)) -> DataFrame:
@@ -143,50 +79,63 @@ class GroupedLogistic:
         A row of a group without a model makes the query fail, as does a
         NULL or non-finite value of a feature the group's model uses.
         """
-        spark = frame.sparkSession
-        joined = frame.join(self._wide(spark), self.keys, "left")
-        fitted = "_w0 IS NOT NULL"
-        missing = f"raise_error(concat('no model for ', {self._key_text()}))"
+        joined = frame.join(self.table, self.keys, "left")
+        missing = f"raise_error(concat('no model for ', {key_text_sql(self.keys)}))"
         eta = self._eta_sql("scoring frame")
-        pred = f"CASE WHEN {fitted} THEN 1D / (1D + exp(-({eta}))) ELSE {missing} END AS Pred"
+        pred = f"CASE WHEN _w IS NOT NULL THEN 1D / (1D + exp(-({eta}))) ELSE {missing} END AS Pred"
         out = [_q(k) for k in self.keys] + [_q(c) for c in keep if c not in self.keys]
         return joined.selectExpr(*out, pred)
 
-    def terms(self, spark) -> DataFrame:
+    def terms(self) -> DataFrame:
         """One row per group and term: keys, Term, Mean, Scale and Coefficient on the standardized scale."""
-        rows = []
-        for g, key in enumerate(self.groups):
-            rows.append((*key, "intercept", None, None, float(self.weights[g][0])))
-            for j, f in enumerate(self.features):
-                if self.active[g][j]:
-                    rows.append((*key, f, float(self.mean[g][j]), float(self.scale[g][j]), float(self.weights[g][j + 1])))
-        schema = StructType(
-            list(self.key_fields)
-            + [
-                StructField("Term", StringType()),
-                StructField("Mean", DoubleType()),
-                StructField("Scale", DoubleType()),
-                StructField("Coefficient", DoubleType()),
-            ]
+        names = ", ".join(sql_string(f) for f in self.features)
+        rows = self.table.selectExpr(
+            *map(_q, self.keys), "_active", "_mean", "_scale", "_w", f"posexplode(array('intercept', {names})) AS (_j, Term)"
         )
-        return spark.createDataFrame(rows, schema)
+        return rows.filter("_j = 0 OR _active[_j - 1]").selectExpr(
+            *map(_q, self.keys), "Term", "get(_mean, _j - 1) AS Mean", "get(_scale, _j - 1) AS Scale", "_w[_j] AS Coefficient"
+        )
+
+
+def key_text_sql(keys: Sequence[str]) -> str:
+    parts = ", ".join(f"'{k}=', coalesce(CAST({_q(k)} AS STRING), 'NULL'), ' '" for k in keys)
+    return f"concat({parts})"
 
 
-def _group_stats(train: DataFrame, keys: list[str], features: list[str], label: str) -> list:
-    aggs = [F.count(F.lit(1)).alias("_n")]
+def _starting_state(
+    train: DataFrame, keys: list[str], features: list[str], used_when: Mapping[str, str], label: str, scale: bool
+) -> DataFrame:
+    """One row per group with its scaling and zero weights; fails on unusable labels, keys and features."""
+    aggs = [F.count(F.when(~F.col(label).isin(0, 1) | F.col(label).isNull(), F.lit(1))).alias("_badlabel")]
     for j, f in enumerate(features):
         aggs.append(F.avg(F.col(f).cast("double")).alias(f"_m{j}"))
         aggs.append(F.stddev_pop(F.col(f).cast("double")).alias(f"_s{j}"))
         aggs.append(F.count(F.when(~F.expr(_finite_sql(f)), F.lit(1))).alias(f"_bad{j}"))
-    aggs.append(F.count(F.when(~F.col(label).isin(0, 1) | F.col(label).isNull(), F.lit(1))).alias("_badlabel"))
-    return train.groupBy(*keys).agg(*aggs).limit(MAX_GROUPS + 1).collect()
+    used = [f"({used_when.get(f, 'true')})" for f in features]
+    where = key_text_sql(keys)
+    checks = [(f"{_q(k)} IS NOT NULL", sql_string(f"a training row has a NULL in the model key {k}")) for k in keys]
+    checks.append(("_badlabel = 0", f"concat('training frame: label {label} is not 0 or 1 for ', {where})"))
+    checks += [
+        (f"NOT {use} OR _bad{j} = 0", f"concat('training frame: feature {f} is NULL or not finite for ', {where})")
+        for j, (f, use) in enumerate(zip(features, used))
+    ]
+    stats = fail_unless_all(train.groupBy(*keys).agg(*aggs), checks)
+    n = len(features)
+    means = [f"IF({use}, _m{j}, 0D)" if scale else "0D" for j, use in enumerate(used)]
+    scales = [f"IF({use} AND _s{j} > 0, _s{j}, 1D)" if scale else "1D" for j, use in enumerate(used)]
+    zeros = f"array_repeat(0D, {n + 1})"
+    return stats.selectExpr(
+        *map(_q, keys), f"array({', '.join(used)}) AS _active", f"array({', '.join(means)}) AS _mean",
+        f"array({', '.join(scales)}) AS _scale", f"{zeros} AS _w", f"{zeros} AS _kept", f"{zeros} AS _step",
+        "double('inf') AS _best", "1D AS _t", "false AS _done",
+    )
 
 
 def fit_by_group(
     train: DataFrame,
     keys: Sequence[str],
     features: Sequence[str],
-    features_of: Callable[[dict], Sequence[str]] | None = None,
+    used_when: Mapping[str, str] | None = None,
     label: str = "Result",
     scale: bool = True,
     l2: float = 1.0,
@@ -195,144 +144,108 @@ def fit_by_group(
 ) -> GroupedLogistic:
     """Fit one logistic model per group of ``keys`` over the training rows.
 
-    ``features`` lists every feature column; ``features_of(key_values)``
-    names the ones a group's model uses (by default all). A used feature that
-    is NULL or not finite on a training row fails the fit. ``train`` is read
-    once per Newton pass, so it should be a materialized table.
+    ``features`` lists every feature column; ``used_when`` restricts a feature
+    to the groups whose keys meet a SQL condition. A used feature that is NULL
+    or not finite on a training row fails the fit. ``train`` is read once per
+    Newton pass, so it should be a materialized table.
+
+    A step that raises a group's objective is halved on the next pass. A group
+    is done when its full step is below ``tol`` (relative to the weights);
+    that last step is taken without another pass, since Newton steps converge
+    quadratically and the error left is of order ``tol``².
     """
+    spark = train.sparkSession
+    ship_package(spark)
     keys, features = list(keys), list(features)
-    k = len(features)
-    stats = _group_stats(train, keys, features, label)
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} model groups; choose a coarser key")
-    if not stats:
+    start = _starting_state(train, keys, features, used_when or {}, label, scale)
+    model = GroupedLogistic(keys, features, write_table(start, scratch_path(spark, "logistic-state")))
+    if model.table.isEmpty():
         raise ValueError("no training rows")
-    if any(r[c] is None for r in stats for c in keys):
-        raise ValueError(f"a training row has a NULL in the model key {keys}")
-    stats.sort(key=lambda r: tuple(r[c] for c in keys))
-    groups = [tuple(r[c] for c in keys) for r in stats]
-    active = np.zeros((len(groups), k), dtype=bool)
-    mean = np.zeros((len(groups), k))
-    sd = np.ones((len(groups), k))
-    for g, r in enumerate(stats):
-        used = set(features_of({c: r[c] for c in keys}) if features_of else features)
-        if r["_badlabel"]:
-            raise ValueError(f"training frame of {dict(zip(keys, groups[g]))}: label {label} is not 0 or 1")
-        for j, f in enumerate(features):
-            if f not in used:
-                continue
-            if r[f"_bad{j}"]:
-                raise ValueError(f"training frame of {dict(zip(keys, groups[g]))}: feature {f} is NULL or not finite")
-            active[g, j] = True
-            if scale:
-                mean[g, j] = r[f"_m{j}"]
-                s = r[f"_s{j}"]
-                sd[g, j] = s if s else 1.0
-    model = GroupedLogistic(
-        keys=keys,
-        key_fields=[train.schema[c] for c in keys],
-        features=features,
-        groups=groups,
-        active=active,
-        mean=mean,
-        scale=sd,
-        weights=np.zeros((len(groups), k + 1)),
-        passes=0,
-    )
-    _newton(model, train, label, l2, max_passes, tol)
+    sums = _pass_sums(model, label)
+    columns = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in model.table.schema if f.name in keys)
+    left = None
+    while left != 0:
+        if model.passes == max_passes:
+            some = [r.asDict() for r in model.table.filter("NOT _done").select(*keys).take(5)]
+            raise ValueError(f"logistic fit did not converge in {max_passes} passes for {some}")
+        model.passes += 1
+        stepped = model.table.join(sums(train, model.table), keys, "left").mapInPandas(
+            _step_task(keys, l2, tol), f"{columns}, {STATE}"
+        )
+        unfinished = Observation()
+        stepped = stepped.observe(unfinished, F.count(F.when(~F.col("_done"), 1)).alias("left"))
+        model.table = write_table(stepped, scratch_path(spark, "logistic-state"))
+        left = unfinished.get["left"]
     return model
 
 
-def _pass_sql(model: GroupedLogistic, label: str):
-    """Projections and sums of one Newton pass: loss, gradient and Hessian upper triangle.
+def _pass_sums(model: GroupedLogistic, label: str):
+    """The sums of one Newton pass per unfinished group: loss, gradient and Hessian upper triangle.
 
     Each row's loss, residual p - y and weight p(1 - p) are computed once in
     a projection, so every sum is a plain product of projected columns.
     """
     k = len(model.features) + 1
+    keys = [_q(c) for c in model.keys]
     z = ["1D"] + [f"({model._z_sql(j)})" for j in range(len(model.features))]
-    proj = [_q(c) for c in model.keys]
-    proj += [f"{z[j]} AS _z{j}" for j in range(k)]
-    proj.append(f"CAST({_q(label)} AS DOUBLE) AS _y")
-    proj.append(f"{model._eta_sql()} AS _eta")
-    terms = [_q(c) for c in model.keys] + [f"_z{j}" for j in range(k)]
+    proj = keys + [f"{z[j]} AS _z{j}" for j in range(k)]
+    proj += [f"CAST({_q(label)} AS DOUBLE) AS _y", f"{model._eta_sql()} AS _eta"]
+    terms = keys + [f"_z{j}" for j in range(k)]
     terms.append("log1p(exp(-abs(_eta))) + greatest(_eta, 0D) - _y * _eta AS _l")
     terms.append("1D / (1D + exp(-_eta)) - _y AS _r")
     terms.append("exp(-abs(_eta)) / ((1D + exp(-abs(_eta))) * (1D + exp(-abs(_eta)))) AS _v")
     pairs = [(a, b) for a in range(k) for b in range(a, k)]
-    sums = ["sum(_l) AS _loss"]
-    sums += [f"sum(_r * _z{j}) AS _g{j}" for j in range(k)]
-    sums += [f"sum(_v * _z{a} * _z{b}) AS _h{a}_{b}" for a, b in pairs]
-    return proj, terms, sums, pairs
+    aggs = [F.expr("sum(_l)").alias("_loss")]
+    aggs += [F.expr(f"sum(_r * _z{j})").alias(f"_g{j}") for j in range(k)]
+    aggs += [F.expr(f"sum(_v * _z{a} * _z{b})").alias(f"_h{a}_{b}") for a, b in pairs]
+    gradient = ", ".join(f"_g{j}" for j in range(k))
+    hessian = ", ".join(f"_h{a}_{b}" for a, b in pairs)
+
+    def sums(train: DataFrame, state: DataFrame) -> DataFrame:
+        weights = state.filter("NOT _done").select(*model.keys, "_active", "_mean", "_scale", "_w")
+        rows = train.join(weights, model.keys).selectExpr(*proj).selectExpr(*terms)
+        return rows.groupBy(*model.keys).agg(*aggs).selectExpr(
+            *keys, "_loss", f"array({gradient}) AS _gradient", f"array({hessian}) AS _hessian"
+        )
 
+    return sums
 
-def _newton(model: GroupedLogistic, train: DataFrame, label: str, l2: float, max_passes: int, tol: float) -> None:
-    """Damped Newton iterations; a step that raises a group's objective is halved on the next pass.
 
-    A group is done when its full Newton step is below ``tol`` (relative to
-    the weights); that last step is taken without another pass, since Newton
-    steps converge quadratically and the error left is of order ``tol``².
-    """
-    spark = train.sparkSession
-    n_groups, k = len(model.groups), len(model.features) + 1
-    index = {key: g for g, key in enumerate(model.groups)}
-    penalty = np.full(k, l2)
+def _step_task(keys: list[str], l2: float, tol: float):
+    """Move every unfinished group of a batch by its Newton step."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            moved = [row if row["_done"] else newton_step(row, l2, tol) for row in rows.to_dict("records")]
+            columns = [*keys, *(part.split()[0] for part in STATE.split(", "))]
+            yield pd.DataFrame(moved, columns=columns)
+
+    return run
+
+
+def newton_step(row: dict, l2: float, tol: float) -> dict:
+    """The state of one group after the sums at its current weights are known."""
+    w, kept, step = (np.array(row[c], dtype=float) for c in ("_w", "_kept", "_step"))
+    penalty = np.full(len(w), l2)
     penalty[0] = 0.0
-    proj, terms, sums, pairs = _pass_sql(model, label)
-    scaling = model._scaling(spark)
-    aggs = [F.expr(x) for x in sums]
-    point = np.zeros((n_groups, k))
-    accepted = np.full((n_groups, k), np.nan)
-    best = np.full(n_groups, np.inf)
-    step = np.zeros((n_groups, k))
-    t = np.ones(n_groups)
-    done = np.zeros(n_groups, dtype=bool)
-    passes = 0
-    while not done.all() and passes < max_passes:
-        passes += 1
-        rows = (
-            train.join(model._wide(spark, point, scaling, broadcast=True), model.keys, "inner")
-            .selectExpr(*proj)
-            .selectExpr(*terms)
-            .groupBy(*model.keys)
-            .agg(*aggs)
-            .collect()
-        )
-        for r in rows:
-            g = index[tuple(r[c] for c in model.keys)]
-            if done[g]:
-                continue
-            w = point[g]
-            mask = np.concatenate([[True], model.active[g]])
-            value = float(r["_loss"]) + 0.5 * float(np.sum(penalty * w * w))
-            if np.isfinite(best[g]) and value > best[g] + 1e-12 * abs(best[g]):
-                t[g] *= 0.5
-                if t[g] < 1e-10:
-                    point[g] = accepted[g]
-                    done[g] = True
-                else:
-                    point[g] = accepted[g] - t[g] * step[g]
-                continue
-            accepted[g], best[g] = w, value
-            grad = np.array([float(r[f"_g{j}"]) for j in range(k)]) + penalty * w
-            hess = np.zeros((k, k))
-            for a, b in pairs:
-                hess[a, b] = hess[b, a] = float(r[f"_h{a}_{b}"])
-            hess += np.diag(penalty)
-            s = np.zeros(k)
-            sub = hess[np.ix_(mask, mask)]
-            try:
-                s[mask] = np.linalg.solve(sub, grad[mask])
-            except np.linalg.LinAlgError:
-                # Probabilities saturated to 0 or 1 leave no curvature in
-                # some direction; take the least-squares step there.
-                s[mask] = np.linalg.lstsq(sub, grad[mask], rcond=None)[0]
-            step[g], t[g] = s, 1.0
-            point[g] = w - s
-            if np.max(np.abs(s)) < tol * max(1.0, float(np.max(np.abs(w)))):
-                done[g] = True
-    if not done.all():
-        left = [dict(zip(model.keys, model.groups[g])) for g in np.flatnonzero(~done)[:5]]
-        raise ValueError(f"logistic fit did not converge in {max_passes} passes for {left}")
-    model.weights = point
-    model.passes = passes
+    value = row["_loss"] + 0.5 * float(np.sum(penalty * w * w))
+    best = row["_best"]
+    if np.isfinite(best) and value > best + 1e-12 * abs(best):
+        share = row["_t"] / 2
+        done = share < LEAST_SHARE
+        return row | {"_t": share, "_done": done, "_w": kept if done else kept - share * step}
+    gradient = np.array(row["_gradient"], dtype=float) + penalty * w
+    hessian = np.zeros((len(w), len(w)))
+    hessian[np.triu_indices(len(w))] = row["_hessian"]
+    hessian = hessian + np.triu(hessian, 1).T + np.diag(penalty)
+    mask = np.concatenate([[True], np.array(row["_active"], dtype=bool)])
+    system, right = hessian[np.ix_(mask, mask)], gradient[mask]
+    step = np.zeros(len(w))
+    try:
+        step[mask] = np.linalg.solve(system, right)
+    except np.linalg.LinAlgError:
+        # Probabilities saturated to 0 or 1 leave no curvature in some
+        # direction; take the least-squares step there.
+        step[mask] = np.linalg.lstsq(system, right, rcond=None)[0]
+    done = bool(np.max(np.abs(step)) < tol * max(1.0, float(np.max(np.abs(w)))))
+    return row | {"_kept": w, "_best": value, "_step": step, "_t": 1.0, "_w": w - step, "_done": done}

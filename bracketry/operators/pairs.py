@@ -27,6 +27,9 @@ FIRST_SEASON_AFTER = {"M": 2002, "W": 2010}
 # Phase 1 trains strictly before this season; phase 2 on every season.
 PHASE1_BEFORE = 2016
 
+# Features that only some divisions' models use, as a condition on the division.
+USED_WHEN = {"dkpom": "startswith(upper(Division), 'M')"}
+
 MIRROR_MODES = ("reference", "symmetric")
 
 
@@ -81,7 +84,8 @@ def _require_profile(df: DataFrame, tags: tuple[str, str], teams: tuple[str, str
 
 
 def _diff_sql(a: str, b: str, col: str) -> str:
-    return f"CAST({a}_{col} AS DOUBLE) - CAST({b}_{col} AS DOUBLE)"
+    """Difference of two profile values; unknown (NULL) between two infinities of one sign."""
+    return f"nanvl(CAST({a}_{col} AS DOUBLE) - CAST({b}_{col} AS DOUBLE), CAST(NULL AS DOUBLE))"
 
 
 def training_frame(tourney_games: DataFrame, profile: DataFrame, phase: int, mirror: str = "reference") -> DataFrame:

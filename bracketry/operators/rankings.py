@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bracketry.functions.columns import fail_unless, key_text
+from bracketry.functions.columns import fail_unless, key_text, stripped
 
 RANK_KEY = ["Division", "Season", "RankingDayNum", "SystemName", "TeamID"]
 
@@ -104,7 +104,7 @@ def system_tourney_accuracy(clean: DataFrame, tourney_games: DataFrame) -> DataF
 
 def conflicting_lookup_keys(seeds: DataFrame, rankings: DataFrame) -> DataFrame:
     """Keys of the seed and rank lookups that hold two or more different values."""
-    seed_value = F.upper(F.trim(F.col("Seed")))
+    seed_value = F.upper(stripped("Seed"))
     s = (
         seeds.groupBy("Division", "Season", "TeamID")
         .agg(F.count_distinct(seed_value).alias("DistinctValues"))

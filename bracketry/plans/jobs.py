@@ -16,13 +16,29 @@ from pyspark.sql import functions as F
 from bracketry.operators import cleaning, forecasts, grouped_logistic, metrics, models, pairs, quadrants, rankings, records, seeds
 from bracketry.operators import profile as profiles
 from bracketry.functions.columns import log_loss_term, split_matchup_id
-from bracketry.session import checkpoint_root, output_root, run_folder
+from bracketry.session import checkpoint_root, output_root, run_folder, scratch_path
 from bracketry.sources.sinks import write_submission, write_submissions, write_table
 from bracketry.sources.tables import Tables
 
 
-def _keep(df: DataFrame, out: str | None, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    return write_table(df, out or run_folder(df.sparkSession, name), partition_by)
+def _keep(
+    df: DataFrame, out: str | None, name: str, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()
+) -> DataFrame:
+    return write_table(df, out or run_folder(df.sparkSession, name), partition_by, sort_by)
+
+
+def _clean_and_set_aside(
+    results: DataFrame, teams: DataFrame, source: str, out: str | None, rejects: str | None
+) -> DataFrame:
+    """Write the clean games and the invalid rows of one results table, read and validated once.
+
+    Folders go by season, whose number does not grow with the divisions.
+    """
+    spark = results.sparkSession
+    checked = write_table(cleaning.validate_results(results, teams), scratch_path(spark, f"{source}-checked"))
+    write_table(cleaning.rejected(checked, source), rejects or run_folder(spark, f"{source}_rejects"))
+    games = cleaning.latest_versions(checked.filter("Reason IS NULL"), results.columns)
+    return _keep(games, out, f"clean_{source}", ("Season",), ("Division",))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -30,17 +46,13 @@ def _keep(df: DataFrame, out: str | None, name: str, partition_by: tuple[str, ..
 def clean_season_results(spark: SparkSession, root: str, out: str | None = None, rejects: str | None = None) -> DataFrame:
     """Current valid version of every regular-season game (the clean games table)."""
     t = Tables(spark, root)
-    rejects = rejects or run_folder(spark, "season_results_rejects")
-    write_table(cleaning.quarantine(t.season_results, t.teams, "season_results"), rejects)
-    return _keep(cleaning.clean_results(t.season_results, t.teams), out, "clean_season_results", ("Division", "Season"))
+    return _clean_and_set_aside(t.season_results, t.teams, "season_results", out, rejects)
 
 
 def clean_season_box(spark: SparkSession, root: str, out: str | None = None, rejects: str | None = None) -> DataFrame:
     """Current valid version of every box-score game (the clean box-score table)."""
     t = Tables(spark, root)
-    rejects = rejects or run_folder(spark, "season_box_rejects")
-    write_table(cleaning.quarantine(t.season_box, t.teams, "season_box"), rejects)
-    return _keep(cleaning.clean_results(t.season_box, t.teams), out, "clean_season_box", ("Division", "Season"))
+    return _clean_and_set_aside(t.season_box, t.teams, "season_box", out, rejects)
 
 
 def clean_tourney_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -192,7 +204,7 @@ def _clean_rankings(t: Tables) -> DataFrame:
 
 def clean_rankings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One ordinal rank per season, day, system and team."""
-    return _keep(_clean_rankings(Tables(spark, root)), out, "clean_rankings", ("Division", "Season"))
+    return _keep(_clean_rankings(Tables(spark, root)), out, "clean_rankings", ("Season",), ("Division", "SystemName"))
 
 
 def latest_ranking_day(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +269,7 @@ def _profile(t: Tables, division: str | None = None) -> DataFrame:
 
 def team_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Record, measures, seed line and final rank per team-season."""
-    return _keep(_profile(Tables(spark, root)), out, "team_profile", ("Division",))
+    return _keep(_profile(Tables(spark, root)), out, "team_profile", ("Season",), ("Division",))
 
 
 def mirror_games(spark: SparkSession, root: str) -> DataFrame:
@@ -285,14 +297,14 @@ TRAINING_COLUMNS = ["Season", "TeamID_1", "TeamID_2", "Result", *pairs.FEATURES]
 SCORING_COLUMNS = ["ID", "Season", "t1_id", "t2_id", *pairs.FEATURES]
 
 
-def _training(t: Tables, division: str, phase: int, mirror: str) -> DataFrame:
+def _training(t: Tables, division: str, phase: int, mirror: str, profile: DataFrame | None = None) -> DataFrame:
     games = _clean_tourney(t).filter(F.col("Division") == division)
-    return pairs.training_frame(games, _profile(t, division), phase, mirror)
+    return pairs.training_frame(games, profile or _profile(t, division), phase, mirror)
 
 
-def _scoring(t: Tables, division: str, phase: int) -> DataFrame:
+def _scoring(t: Tables, division: str, phase: int, profile: DataFrame | None = None) -> DataFrame:
     m = t.matchups.filter((F.col("Division") == division) & (F.col("Stage") == phase))
-    return pairs.scoring_frame(pairs.matchup_pairs(m), _profile(t, division))
+    return pairs.scoring_frame(pairs.matchup_pairs(m), profile or _profile(t, division))
 
 
 def build_training_frame(
@@ -342,8 +354,10 @@ def standardize_features(
     return models.standardize_table(_training(Tables(spark, root), d, phase, mirror), pairs.model_features(d))
 
 
-def _fit(t: Tables, d: str, phase: int, mirror: str, model_path: str | None = None):
-    train = _frozen(_training(t, d, phase, mirror))
+def _fit(
+    t: Tables, d: str, phase: int, mirror: str, model_path: str | None = None, profile: DataFrame | None = None
+):
+    train = _frozen(_training(t, d, phase, mirror, profile))
     feats = pairs.model_features(d)
     model, scaler = models.fit_logistic(train, feats)
     if model_path:
@@ -372,9 +386,11 @@ def submission_folder(spark: SparkSession, division: str, phase: int) -> str:
 
 
 def _predict(t: Tables, d: str, phase: int, mirror: str) -> DataFrame:
-    model, feats = _fit(t, d, phase, mirror)
-    frame = models.require_finite(_scoring(t, d, phase), feats, "scoring frame")
-    return models.predict_probability(model, frame)
+    """Predictions of one division and phase, computed once; the fit and the scoring share one profile."""
+    profile = _frozen(_profile(t, d))
+    model, feats = _fit(t, d, phase, mirror, profile=profile)
+    frame = models.require_finite(_scoring(t, d, phase, profile), feats, "scoring frame")
+    return _frozen(models.predict_probability(model, frame))
 
 
 def predict_matchups(
@@ -423,14 +439,47 @@ def predict_every_division(
     root, replacing earlier ones.
     """
     train, score = _all_division_rows(Tables(spark, root), mirror)
-    fitted = grouped_logistic.fit_by_group(
-        _frozen(train), ["Division", "Stage"], pairs.FEATURES, lambda k: pairs.model_features(k["Division"])
-    )
-    preds = _frozen(fitted.predict(score))
+    preds = _frozen(_fit_every_division(train).predict(score))
     write_submissions(preds, out or f"{output_root(spark)}/submissions/all")
     return preds.select("Division", "Stage", "ID", "Pred")
 
 
+def _fit_every_division(train: DataFrame) -> grouped_logistic.GroupedLogistic:
+    return grouped_logistic.fit_by_group(_frozen(train), ["Division", "Stage"], pairs.FEATURES, pairs.USED_WHEN)
+
+
+def division_model_terms(spark: SparkSession, root: str, mirror: str = "reference") -> DataFrame:
+    """Coefficient of every standardized feature in each division and stage's model, to compare what drives predictions.
+
+    The models are those of ``predict_every_division``; magnitudes below 1e-6 count as 0.
+    """
+    train, _ = _all_division_rows(Tables(spark, root), mirror)
+    size = F.col("Coefficient")
+    return _fit_every_division(train).terms().select(
+        "Division", "Stage", "Term", F.when(F.abs(size) < 1e-6, 0.0).otherwise(size).alias("Coefficient")
+    )
+
+
+def ensemble_prediction(
+    spark: SparkSession, root: str, mirror: str = "reference", weight: float = 0.5, out: str | None = None
+) -> DataFrame:
+    """Log loss of the model, of the outside forecasters' mean and of their blend, per division and season.
+
+    The blend gives the model ``weight``, or stands for the model alone where
+    nobody forecast a matchup. It is written as one ``ID,Pred`` submission per
+    division under ``out``, or under ``submissions/blend`` in the output root.
+    """
+    t = Tables(spark, root)
+    train, score = _all_division_rows(t, mirror)
+    model = _fit_every_division(train.filter("Stage = 1")).predict(score.filter("Stage = 1"))
+    outside = forecasts.ensemble_forecasts(t.forecasts).select("ID", F.col("Pred").alias("Forecast"))
+    blended = _frozen(forecasts.blend(model.withColumnRenamed("Pred", "Model"), outside, weight))
+    write_submissions(
+        blended.withColumnRenamed("Blend", "Pred"), out or f"{output_root(spark)}/submissions/blend", ("Division",)
+    )
+    return forecasts.compare_losses(blended, _results(t))
+
+
 def submission_log_loss(
     spark: SparkSession, root: str, division: str | None = None, mirror: str = "reference"
 ) -> DataFrame:
@@ -606,26 +655,20 @@ def division_load_report(spark: SparkSession, root: str) -> DataFrame:
     def counts(df: DataFrame, name: str, col: str) -> DataFrame:
         return df.groupBy("Division").agg(F.count(F.lit(1)).alias(col)).withColumn("TableName", F.lit(name))
 
-    tables = {
-        "season_results": (t.season_results, cleaning.clean_results(t.season_results, t.teams)),
-        "season_box": (t.season_box, cleaning.clean_results(t.season_box, t.teams)),
-        "tourney_results": (t.tourney_results, cleaning.clean_results(t.tourney_results, t.teams)),
+    out = None
+    for name, raw in {
+        "season_results": t.season_results, "season_box": t.season_box, "tourney_results": t.tourney_results
+    }.items():
+        part = cleaning.load_counts(cleaning.validate_results(raw, t.teams)).withColumn("TableName", F.lit(name))
+        out = part if out is None else out.unionByName(part)
+    for name, (raw, kept) in {
         "tourney_seeds": (t.tourney_seeds, _clean_seeds(t)),
         "rankings": (t.rankings, _clean_rankings(t)),
         "matchups": (t.matchups, t.matchups),
-    }
-    invalid = cleaning.quarantine_all(
-        {"season_results": t.season_results, "season_box": t.season_box, "tourney_results": t.tourney_results}, t.teams
-    ).groupBy("Division", F.col("Source").alias("TableName")).agg(F.count(F.lit(1)).alias("RowsInvalid"))
-    out = None
-    for name, (raw, kept) in tables.items():
+    }.items():
         part = counts(raw, name, "RowsRead").join(counts(kept, name, "RowsKept"), ["Division", "TableName"], "left")
-        out = part if out is None else out.unionByName(part)
-    return out.join(invalid, ["Division", "TableName"], "left").select(
-        "Division", "TableName", "RowsRead",
-        F.coalesce("RowsInvalid", F.lit(0)).cast("bigint").alias("RowsInvalid"),
-        F.coalesce("RowsKept", F.lit(0)).cast("bigint").alias("RowsKept"),
-    )
+        out = out.unionByName(part.withColumn("RowsInvalid", F.lit(0).cast("bigint")))
+    return out.select("Division", "TableName", "RowsRead", "RowsInvalid", F.coalesce("RowsKept", F.lit(0)).cast("bigint").alias("RowsKept"))
 
 
 def quadrant_records(spark: SparkSession, root: str, system: str = rankings.DEFAULT_SYSTEM) -> DataFrame:

@@ -9,12 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for. The plans are wide (dozens of aliased
-# measure columns), where inferring constraints through every alias costs more
-# planning time than it saves; the filters that matter (division, season,
-# system) are written explicitly in the jobs and still reach the scans.
+# Settings the jobs are tuned for.
 DEFAULT_CONF = {
-    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

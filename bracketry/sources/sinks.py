@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
     """Write a result table as Parquet, replacing an earlier one, and read it back.
 
     Reading back the written files cuts the lineage: later steps start from
     the stored table, not from a re-run of the plan that built it. The table
     comes back with the columns in their original order, partition columns
-    included.
+    included. Rows of a partitioned table are sorted by ``sort_by`` within each
+    file, so a filter on those columns skips most of it.
     """
     if partition_by:
         # Rows arrive hashed on another key, so every task would write a file
@@ -21,7 +22,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
         # execution group small folders into one task and split a large one
         # over several, so a hot season neither lands in one task nor
         # shatters into a file per task.
-        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        dealt = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+        writer = dealt.write.mode("overwrite").partitionBy(*partition_by)
     else:
         writer = df.write.mode("overwrite")
     writer.parquet(path)
@@ -32,11 +34,12 @@ def write_submission(preds: DataFrame, path: str) -> None:
     """Write ``ID,Pred`` as one CSV file with a header, replacing an earlier one.
 
     A submission holds the matchups of one division and stage, which the
-    bracket size bounds, so one output file is cheap.
+    bracket size bounds, so one output file is cheap. The rows are brought
+    together only after the steps before have run side by side.
     """
     (
         preds.select("ID", "Pred")
-        .coalesce(1)
+        .repartition(1)
         .sortWithinPartitions("ID")
         .write.mode("overwrite")
         .option("header", True)
@@ -59,7 +62,3 @@ def write_submissions(preds: DataFrame, path: str, by: Sequence[str] = ("Divisio
         .option("header", True)
         .csv(path)
     )
-
-
-def read_table_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

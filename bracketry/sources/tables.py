@@ -48,12 +48,17 @@ CSV_FILE_NAMES = {
 }
 
 
+# Columns that competition folders are known to lack; any other missing column is an error.
+OPTIONAL_CSV_COLUMNS = {"UpdatedAt", "FirstD1Season", "LastD1Season"}
+
+
 def read_competition_csv(spark: SparkSession, folder: str, division: str, name: str) -> DataFrame:
     """Read one table of a competition CSV folder into the table's schema.
 
-    Columns are matched by header name, cast to the declared types, and the
-    columns the folder lacks (Division, UpdatedAt, FirstD1Season ...) are
-    added: Division from the argument, everything else NULL.
+    Columns are matched by header name and cast to the declared types.
+    Division comes from the argument; UpdatedAt and a team's first and last
+    season are NULL where the file lacks them. Any other column that is
+    missing, or misspelt, is an error.
     """
     schema = SCHEMAS[name]
     letter = division[0].upper()
@@ -66,8 +71,10 @@ def read_competition_csv(spark: SparkSession, folder: str, division: str, name:
             cols.append(F.lit(division).alias("Division"))
         elif field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
+        elif field.name in OPTIONAL_CSV_COLUMNS:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        else:
+            raise ValueError(f"{path} has no column {field.name}")
     return raw.select(*cols)
 
 

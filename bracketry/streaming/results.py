@@ -8,27 +8,21 @@ earlier version whenever it comes.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from bracketry.operators import cleaning, forecasts
+from bracketry.operators import cleaning, forecasts, records
 from bracketry.operators.records import TEAM_SEASON
 from bracketry.sources.schemas import SEASON_RESULTS
 from bracketry.streaming import changelog
 
-# The stateful record function runs in Python workers. Pickling this module's
-# functions by value ships them with the query, so executors need only
-# pandas, not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Change logs are folded into a new base after this many batches, so that a
+# batch never reads more than a base and a few changes.
+COMPACT_EVERY = 20
 
 # Order that decides which valid version of a game is current: the latest
 # UpdatedAt, then the greatest remaining values (a deterministic tie-break).
@@ -106,6 +100,8 @@ def start_games_stream(
         changed = merge_results(batch, batch_id, teams, table, rejects)
         if after_batch is not None:
             after_batch(changed, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_games(batch.sparkSession, table)
 
     writer = deliveries.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -123,92 +119,42 @@ def upsert_games(
 ) -> StreamingQuery:
     """Build the clean games table from ``initial`` rows, then merge later deliveries by game key.
 
-    The base is rebuilt only when it is missing, so a restarted job goes on
-    from its checkpoint without rewriting what it already holds.
+    The base of the games is written last and marks the initial load as
+    complete: a job stopped before it repeats the load, and one restarted
+    after it goes on from its checkpoint.
     """
     if not changelog.has_base(spark, table):
-        base = cleaning.with_game_key(cleaning.clean_results(initial.select(*cleaning.RESULT_COLUMNS), teams))
-        changelog.write_base(base, table)
+        checked = cleaning.validate_results(initial.select(*cleaning.RESULT_COLUMNS), teams)
         if rejects:
-            q = cleaning.validate_results(initial.select(*cleaning.RESULT_COLUMNS), teams)
-            changelog.write_base(q.filter(F.col("Reason").isNotNull()), rejects)
+            changelog.write_base(checked.filter(F.col("Reason").isNotNull()), rejects)
+        games = cleaning.latest_versions(checked.filter(F.col("Reason").isNull()), cleaning.RESULT_COLUMNS)
+        changelog.write_base(cleaning.with_game_key(games), table)
     return start_games_stream(deliveries, teams, table, checkpoint, rejects)
 
 
 # ---------------------------------------------------------------- team records
 
-def _version_key(v: list) -> list:
-    return [[0, None] if x is None else [1, x] for x in v]
-
-
-def _update_record(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new game versions into a team-season's games and emit its record.
-
-    State is the team's games in the season (bounded by the schedule): per
-    game its current version, whether the team won and its margin.
-    """
-    games = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            version = _version_key(
-                [int(row.UpdatedAtMicros), row.WTeamID, row.WScore, row.LTeamID, row.LScore, row.WLoc,
-                 None if pd.isna(row.NumOT) else int(row.NumOT)]
-            )
-            old = games.get(row.GameKey)
-            if old is None or version > old[0]:
-                games[row.GameKey] = [version, bool(row.Won), int(row.Margin)]
-    state.update((json.dumps(games),))
-    n = len(games)
-    wins = sum(1 for g in games.values() if g[1])
-    gap = sum(g[2] for g in games.values()) / n
-    yield pd.DataFrame(
-        {"Division": [key[0]], "Season": [key[1]], "TeamID": [key[2]], "WinRatio": [wins / n], "GapAvg": [gap]}
-    )
-
-
-def team_record_updates(deliveries: DataFrame, teams: DataFrame) -> DataFrame:
-    """Streaming record of every team-season touched by new valid rows (update mode).
+def start_team_records_stream(
+    deliveries: DataFrame, teams: DataFrame, games_table: str, table: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep a team-record change-log current: each batch writes the records it changed.
 
-    Each valid delivered row becomes two team rows keyed by team-season; a
-    stateful operator keeps each team's games and their current versions, so
-    a correction replaces its game rather than adding to it.
+    A batch's games name the team-seasons it touched; their records are
+    computed anew from the current games, so a correction replaces its game.
     """
-    valid = cleaning.validate_results(deliveries.select(*cleaning.RESULT_COLUMNS), teams).filter(F.col("Reason").isNull())
-    game_key = F.concat_ws(":", F.col("DayNum"), F.least("WTeamID", "LTeamID"), F.greatest("WTeamID", "LTeamID"))
-    base = valid.withColumns({"GameKey": game_key, "UpdatedAtMicros": F.unix_micros("UpdatedAt")})
-    common = ["GameKey", "UpdatedAtMicros", "WTeamID", "WScore", "LTeamID", "LScore", "WLoc", "NumOT"]
-    sides = base.select(
-        "Division", "Season", *common,
-        F.inline(
-            F.array(
-                F.struct(F.col("WTeamID").alias("TeamID"), F.lit(True).alias("Won"), (F.col("WScore") - F.col("LScore")).alias("Margin")),
-                F.struct(F.col("LTeamID").alias("TeamID"), F.lit(False).alias("Won"), (F.col("LScore") - F.col("WScore")).alias("Margin")),
-            )
-        ),
-    )
-    return sides.groupBy(*TEAM_SEASON).applyInPandasWithState(
-        _update_record,
-        RECORD_SCHEMA,
-        StructType([StructField("games", StringType())]),
-        "Update",
-        GroupStateTimeout.NoTimeout,
-    )
 
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        touched = changed.select(
+            "Division", "Season", F.explode(F.array("WTeamID", "LTeamID")).alias("TeamID")
+        ).distinct()
+        games = read_games(spark, games_table).join(touched.select("Division", "Season").distinct(), ["Division", "Season"], "left_semi")
+        record = records.team_record(games).join(touched, TEAM_SEASON, "left_semi")
+        changelog.write_batch(record.select(*[f.name for f in RECORD_SCHEMA.fields]), table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            changelog.compact(spark, table, RECORD_SCHEMA, TEAM_SEASON, [changelog.BATCH_COLUMN])
 
-def start_team_records_stream(deliveries: DataFrame, teams: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a team-record change-log current: each batch writes the records it changed."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, table, batch_id)
-
-    writer = (
-        team_record_updates(deliveries, teams)
-        .writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_games_stream(deliveries, teams, games_table, checkpoint, after_batch=refresh, available_now=available_now)
 
 
 def read_team_records(spark: SparkSession, table: str) -> DataFrame:
@@ -255,6 +201,8 @@ def start_leaderboard_stream(
         games = read_games(spark, games_table).join(seasons, "Season", "left_semi")
         board = forecasts.forecast_leaderboard(outside, forecasts.outcomes(games), matchups)
         changelog.write_batch(board.select(*[f.name for f in LEADERBOARD_SCHEMA.fields]), board_table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            changelog.compact(spark, board_table, LEADERBOARD_SCHEMA, LEADERBOARD_KEY, [changelog.BATCH_COLUMN])
 
     return start_games_stream(deliveries, teams, games_table, checkpoint, after_batch=refresh, available_now=available_now)
 

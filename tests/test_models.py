@@ -36,22 +36,22 @@ def test_grouped_newton_fit_reaches_stationary_point(spark):
     frame = _grouped_rows(spark)
     feats = ["a", "b", "c", "k"]
     used = {"A": feats, "B": ["a", "b", "k"]}
-    fitted = grouped_logistic.fit_by_group(frame, ["G"], feats, lambda key: used[key["G"]])
+    fitted = grouped_logistic.fit_by_group(frame, ["G"], feats, {"c": "G = 'A'"})
     data = frame.toPandas()
     preds = {}
-    for g, key in enumerate(fitted.groups):
-        part = data[data["G"] == key[0]]
-        cols = used[key[0]]
+    for row in fitted.table.collect():
+        part = data[data["G"] == row["G"]]
+        cols = used[row["G"]]
         x = part[cols].to_numpy(dtype=float)
         sd = x.std(axis=0)
         sd[sd == 0] = 1.0
         z = np.hstack([np.ones((len(part), 1)), (x - x.mean(axis=0)) / sd])
-        w = np.concatenate([[fitted.weights[g][0]], [fitted.weights[g][1 + feats.index(c)] for c in cols]])
+        w = np.concatenate([[row['_w'][0]], [row['_w'][1 + feats.index(c)] for c in cols]])
         p = 1 / (1 + np.exp(-(z @ w)))
         grad = z.T @ (p - part["Result"].to_numpy()) + np.concatenate([[0.0], w[1:]])
-        assert np.max(np.abs(grad)) < 1e-7, key
-        assert fitted.weights[g][1 + feats.index("k")] == 0.0
-        preds[key[0]] = p
+        assert np.max(np.abs(grad)) < 1e-7, row['G']
+        assert row['_w'][1 + feats.index("k")] == 0.0
+        preds[row['G']] = p
     scored = fitted.predict(frame.withColumn("ID", F.monotonically_increasing_id().cast("string")), keep=("ID", "a"))
     got = scored.toPandas()
     for key, p in preds.items():
@@ -60,10 +60,28 @@ def test_grouped_newton_fit_reaches_stationary_point(spark):
 
 def test_grouped_fit_fails_on_a_missing_used_feature(spark):
     frame = _grouped_rows(spark)
-    with pytest.raises(ValueError, match="feature c is NULL or not finite"):
+    with pytest.raises(Exception, match="feature c is NULL or not finite"):
         grouped_logistic.fit_by_group(frame, ["G"], ["a", "b", "c"])
 
 
+def test_thousands_of_small_groups_are_fitted_at_once(spark):
+    # Group g has its label turned on x with a strength that grows with g; all rows are made up.
+    rows = spark.range(3000 * 12).selectExpr(
+        "id % 3000 AS G", "cast(pmod(xxhash64(id, 1), 100) AS double) / 50 - 1 AS x",
+        "CASE WHEN pmod(xxhash64(id, 2), 3) = 0 THEN 1 ELSE 0 END AS y",
+    ).selectExpr("G", "x", "CASE WHEN x > 0 AND y = 0 THEN 1 ELSE y END AS Result")
+    fitted = grouped_logistic.fit_by_group(rows, ["G"], ["x"])
+    assert fitted.table.count() == 3000
+    some = fitted.table.filter("G IN (0, 1234, 2999)").collect()
+    data = rows.filter("G IN (0, 1234, 2999)").toPandas()
+    for row in some:
+        part = data[data["G"] == row["G"]]
+        sd = part["x"].std(ddof=0)
+        z = np.stack([np.ones(len(part)), (part["x"] - part["x"].mean()) / sd], axis=1)
+        p = 1 / (1 + np.exp(-(z @ np.array(row["_w"]))))
+        assert np.max(np.abs(z.T @ (p - part["Result"]) + np.array([0, row["_w"][1]]))) < 1e-6
+
+
 def test_grouped_fit_fails_when_it_does_not_converge(spark):
     with pytest.raises(ValueError, match="did not converge in 1 passes"):
         grouped_logistic.fit_by_group(_grouped_rows(spark), ["G"], ["a", "b"], max_passes=1)

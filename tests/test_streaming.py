@@ -59,7 +59,7 @@ def test_team_records_stream_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="bracketry-records-")
     for df, landing in _land(t.season_results, f"{base}/landing", 3):
         df.write.mode("append").parquet(landing)
-    q = results.start_team_records_stream(results.read_deliveries(spark, f"{base}/landing"), t.teams, f"{base}/rec", f"{base}/ckpt")
+    q = results.start_team_records_stream(results.read_deliveries(spark, f"{base}/landing"), t.teams, f"{base}/games", f"{base}/rec", f"{base}/ckpt")
     q.awaitTermination()
     got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in results.read_team_records(spark, f"{base}/rec").collect()}
     want = {(r[0], r[1], r[2]): (r[3], r[4]) for r in jobs.team_record(spark, FOLDER).collect()}
