@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.operators import cleaning, forecasts, grouped_logistic, metrics, models, pairs, quadrants, rankings, records, seeds
+from bracketry.operators import cleaning, forecasts, grouped_logistic, metrics, models, pairs, quadrants, rankings, records, seeds, teams
 from bracketry.operators import profile as profiles
 from bracketry.functions.columns import log_loss_term, split_matchup_id
 from bracketry.session import checkpoint_root, output_root, run_folder, scratch_path
@@ -521,6 +521,15 @@ def baseline_prediction(spark: SparkSession, root: str, division: str | None = N
     return fitted.predict(score.withColumn("Division", F.lit(d))).select("ID", "Pred")
 
 
+def _tree_rows(train: DataFrame, feats: list[str]) -> DataFrame:
+    """Training rows of the boosted trees in one partition.
+
+    One division's tournament games are bounded by its bracket, and growing a
+    tree takes a Spark job per level, whose cost is that of its tasks.
+    """
+    return _frozen(models.require_finite(train, feats, "training rows").repartition(1))
+
+
 def _men(spark: SparkSession, root: str, division: str | None) -> str:
     return division or default_division(spark, root, mens=True)
 
@@ -532,7 +541,7 @@ def fit_boosted_trees(
     """Gradient-boosted trees on the baseline features; win probability of every matchup."""
     d = _men(spark, root, division)
     train, score, feats = _baseline_rows(Tables(spark, root), d, phase)
-    model = models.fit_gbt(_frozen(models.require_finite(train, feats, "training rows")), feats, depth, trees, learning_rate)
+    model = models.fit_gbt(_tree_rows(train, feats), feats, depth, trees, learning_rate)
     return models.predict_probability(model, models.require_finite(score, feats, "scoring rows"))
 
 
@@ -540,7 +549,7 @@ def feature_importances(spark: SparkSession, root: str, division: str | None = N
     """Importance of each baseline feature in the fitted boosted-tree model."""
     d = _men(spark, root, division)
     train, _, feats = _baseline_rows(Tables(spark, root), d, 1)
-    model = models.fit_gbt(_frozen(models.require_finite(train, feats, "training rows")), feats)
+    model = models.fit_gbt(_tree_rows(train, feats), feats)
     values = model.stages[-1].featureImportances.toArray().tolist()
     return spark.createDataFrame(list(zip(feats, map(float, values))), "Feature string, Importance double")
 
@@ -573,7 +582,7 @@ def tune_boosted_trees(
     """Random search over boosted-tree settings scored by five-fold cross-validated log loss."""
     d = _men(spark, root, division)
     train, _, feats = _baseline_rows(Tables(spark, root), d, 1)
-    rows, _ = _tune(_frozen(models.require_finite(train, feats, "training rows")), feats, seed, model_path)
+    rows, _ = _tune(_tree_rows(train, feats), feats, seed, model_path)
     return spark.createDataFrame(rows, CANDIDATE_SCHEMA)
 
 
@@ -583,7 +592,7 @@ def evaluate_holdout(
     """Hold out a share of games, tune and refit on the rest, report hold-out log loss."""
     d = _men(spark, root, division)
     train, _, feats = _baseline_rows(Tables(spark, root), d, 1)
-    split = _frozen(models.require_finite(train, feats, "training rows").withColumn("_holdout", models.holdout_flag(fraction)))
+    split = _tree_rows(train, feats).withColumn("_holdout", models.holdout_flag(fraction))
     _, best = _tune(split.filter(~F.col("_holdout")), feats, seed)
     return models.holdout_log_loss(best, split.filter(F.col("_holdout")))
 
@@ -677,3 +686,14 @@ def quadrant_records(spark: SparkSession, root: str, system: str = rankings.DEFA
     ranks = _clean_rankings(t)
     final = profiles.final_system_rank(ranks, rankings.latest_ranking_day(t.rankings), system)
     return quadrants.quadrant_records(_clean_games(t), final)
+
+
+def team_conference_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each team-season's record against every conference, to compare schedules of different strength."""
+    t = Tables(spark, root)
+    return teams.conference_records(_clean_games(t), t.conferences)
+
+
+def depth_features(spark: SparkSession, root: str) -> DataFrame:
+    """Roster depth of each team-season: class year and games per player, weighted by playing time."""
+    return teams.roster_depth(Tables(spark, root).players)

@@ -104,6 +104,27 @@ FORECASTS = StructType(
     ]
 )
 
+CONFERENCES = StructType(
+    [
+        StructField("Division", StringType()),
+        StructField("Season", IntegerType()),
+        StructField("TeamID", LongType()),
+        StructField("ConfAbbrev", StringType()),
+    ]
+)
+
+PLAYERS = StructType(
+    [
+        StructField("Division", StringType()),
+        StructField("Season", IntegerType()),
+        StructField("TeamID", LongType()),
+        StructField("PlayerID", LongType()),
+        StructField("ClassYear", IntegerType()),
+        StructField("Games", IntegerType()),
+        StructField("Minutes", IntegerType()),
+    ]
+)
+
 SCHEMAS: dict[str, StructType] = {
     "teams": TEAMS,
     "seasons": SEASONS,
@@ -114,5 +135,7 @@ SCHEMAS: dict[str, StructType] = {
     "rankings": RANKINGS,
     "matchups": MATCHUPS,
     "forecasts": FORECASTS,
+    "conferences": CONFERENCES,
+    "players": PLAYERS,
 }
 

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bracketry.operators import grouped_logistic, models, pairs
+from bracketry.functions.columns import log_loss_term, split_matchup_id
+from bracketry.operators import forecasts, grouped_logistic, models, pairs
 from bracketry.plans import jobs
 from tests.conftest import sf
 
@@ -162,13 +163,29 @@ def test_standardize_uses_population_deviation(spark, division):
         assert r["Scale"] == pytest.approx(sd if sd > 0 else 1.0)
 
 
-def test_baseline_and_boosted_trees_beat_a_coin(spark):
-    d = jobs.default_division(spark, FOLDER, mens=True)
-    train, score, feats = jobs._baseline_rows(jobs.Tables(spark, FOLDER), d, 1)
-    model = models.fit_gbt(train, feats, depth=3, trees=10)
-    assert models.holdout_log_loss(model, train).first()["LogLoss"] < math.log(2)
-    imp = dict((r["Feature"], r["Importance"]) for r in jobs.feature_importances(spark, FOLDER, d).collect())
-    assert sum(imp.values()) == pytest.approx(1.0) and min(imp.values()) >= 0
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_boosted_trees_beat_a_coin_on_played_matchups(spark, folder):
+    d = jobs.default_division(spark, sf(folder), mens=True)
+    preds = jobs.fit_boosted_trees(spark, sf(folder), d).select("ID", "Pred", *split_matchup_id("ID"))
+    played = forecasts.outcomes(jobs.clean_tourney_results(spark, sf(folder)))
+    loss = preds.join(played, ["Season", "t1_id", "t2_id"]).agg(F.avg(log_loss_term("y", "Pred"))).first()[0]
+    assert loss < math.log(2)
+
+
+def test_importances_are_shares(spark):
+    shares = [r["Importance"] for r in jobs.feature_importances(spark, FOLDER).collect()]
+    assert sum(shares) == pytest.approx(1.0) and min(shares) >= 0
+
+
+def test_model_terms_give_the_predictions_laws(spark):
+    rows = jobs.division_model_terms(spark, FOLDER).collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault((r["Division"], r["Stage"]), {})[r["Term"]] = r["Coefficient"]
+    for (division, _), terms in by_model.items():
+        assert len(terms) == (17 if pairs.is_mens(division) else 16)
+        assert terms["intercept"] == 0 and all(terms[f] == 0 for f in pairs.DIFF12)
+        assert abs(terms["dseed"]) > 1e-3
 
 
 def test_grid_draw_is_repeatable():

@@ -80,3 +80,34 @@ def test_compaction_keeps_the_current_state(spark):
     results.merge_results(pieces[2][0], 2, t.teams, f"{base}/games", None)
     got = sorted(map(tuple, results.read_games(spark, f"{base}/games").collect()))
     assert got == sorted(map(tuple, jobs.clean_season_results(spark, FOLDER).collect()))
+
+
+def test_initial_load_stopped_between_its_writes_loses_nothing(spark, monkeypatch):
+    t = Tables(spark, FOLDER)
+    base = tempfile.mkdtemp(prefix="bracketry-upsert-")
+    t.season_results.limit(0).write.parquet(f"{base}/landing")
+    write, calls = results.changelog.write_base, []
+
+    def stop_at_second(df, table, *rest):
+        calls.append(table)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(df, table, *rest)
+
+    def load():
+        deliveries = results.read_deliveries(spark, f"{base}/landing")
+        results.upsert_games(
+            spark, t.season_results, deliveries, t.teams, f"{base}/games", f"{base}/ckpt", rejects=f"{base}/rejects"
+        ).awaitTermination()
+
+    monkeypatch.setattr(results.changelog, "write_base", stop_at_second)
+    try:
+        load()
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(results.changelog, "write_base", write)
+    load()
+    games = jobs.clean_season_results(spark, FOLDER).count()
+    invalid = jobs.quarantine_invalid_results(spark, FOLDER).filter("Source = 'season_results'").count()
+    assert results.read_games(spark, f"{base}/games").count() == games
+    assert results.changelog.read_all(spark, f"{base}/rejects", results.REJECTS_SCHEMA).count() == invalid > 0
