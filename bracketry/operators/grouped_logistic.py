@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bracketry.functions.columns import fail_unless_all, sql_string
@@ -172,10 +172,8 @@ def fit_by_group(
         stepped = model.table.join(sums(train, model.table), keys, "left").mapInPandas(
             _step_task(keys, l2, tol), f"{columns}, {STATE}"
         )
-        unfinished = Observation()
-        stepped = stepped.observe(unfinished, F.count(F.when(~F.col("_done"), 1)).alias("left"))
         model.table = write_table(stepped, scratch_path(spark, "logistic-state"))
-        left = unfinished.get["left"]
+        left = model.table.filter("NOT _done").count()
     return model
 
 

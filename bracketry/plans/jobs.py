@@ -390,7 +390,7 @@ def _predict(t: Tables, d: str, phase: int, mirror: str) -> DataFrame:
     profile = _frozen(_profile(t, d))
     model, feats = _fit(t, d, phase, mirror, profile=profile)
     frame = models.require_finite(_scoring(t, d, phase, profile), feats, "scoring frame")
-    return _frozen(models.predict_probability(model, frame))
+    return write_table(models.predict_probability(model, frame), scratch_path(t.spark, f"predictions-{d}-{phase}"))
 
 
 def predict_matchups(
