@@ -1,16 +1,16 @@
 """Removal of lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared in a normal form: small letters, and anything but letters
-and digits as one space. Two lines are linked when their
-64-bit SimHash fingerprints differ in at most three bits and at least 80 % of
-the longer line survives the edits between them. One occurrence per connected
+and digits as one space. Two lines are linked when their 64-bit SimHash
+fingerprints differ in at most three bits and at least 80 % of the longer
+line's words survive the edits between them. One occurrence per connected
 group of lines stays: the first by document id and place.
 
 Fingerprints with at most three different bits agree on two of five bit
 blocks or more, so lines meet on every pair of blocks. Where many lines share
-a pair of blocks, each is first compared with the most frequent of them;
-afterwards only lines that this left in different groups are compared with
-each other. That finds the same groups as comparing all pairs.
+a pair of blocks, each is first compared with the most frequent ones of its
+length; afterwards only lines that this left in different groups are compared
+with each other. That finds the same groups as comparing all pairs.
 """
 
 from __future__ import annotations
@@ -33,53 +33,49 @@ BLOCKS = [(0, 13), (13, 26), (26, 39), (39, 52), (52, 64)]
 # Bits k, k + 16, k + 32 and k + 48 of a hash are counted together, in the four 16-bit fields of a long.
 FIELDS = 0x0001000100010001
 SALTS = 32
-FEW_EDITS = 32
 
 
 def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def simhash(words: Column) -> Column:
-    """64-bit SimHash of a list of words, as a long. Counts hold for up to 65,535 words; beyond, equal lists still agree."""
-    counts = F.aggregate(
-        F.transform(words, lambda w: F.xxhash64(w)),
-        F.array(*[F.lit(0).cast("long")] * 16),
-        lambda acc, h: F.array(*[
-            F.get(acc, F.lit(k)) + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(FIELDS)) for k in range(16)
-        ]),
+def fingerprinted_lines(documents: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
+    """Every line of ``min_words`` words or more: doc, at (from 0), id (hash of its normal form), size (words) and fp.
+
+    The bits of the words' hashes are counted in sixteen sums. Counts hold for
+    lines of up to 65,535 words; beyond, equal lines still agree.
+    """
+    lines = documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    lines = lines.select("doc", "at", normal_line(F.col("line")).alias("line"))
+    lines = lines.select(
+        "doc", "at", F.xxhash64("line").alias("id"), F.split("line", " ").alias("words")
+    ).withColumn("size", F.size("words")).filter(F.col("size") >= min_words)
+    words = lines.select("doc", "at", "id", "size", F.explode("words").alias("word"))
+    words = words.select("doc", "at", "id", "size", F.xxhash64("word").alias("h"))
+    counted = words.groupBy("doc", "at", "id", "size").agg(
+        *[F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(FIELDS))).alias(f"s{k}") for k in range(16)],
     )
-    half = F.floor(F.size(words) / 2).cast("long")
 
-    def bit(count: Column, k: int, field: int) -> Column:
-        many = F.shiftrightunsigned(count, 16 * field).bitwiseAND(F.lit(0xFFFF)) > half
+    def bit(k: int, field: int) -> str:
         value = 1 << (k + 16 * field)
-        return F.when(many, F.lit(value - (1 << 64) if value >> 63 else value)).otherwise(F.lit(0).cast("long"))
-
-    def bits(counts: Column) -> Column:
-        out = None
-        for k in range(16):
-            for field in range(4):
-                one = bit(F.get(counts, F.lit(k)), k, field)
-                out = one if out is None else out.bitwiseOR(one)
-        return out
+        signed = value - (1 << 64) if value >> 63 else value
+        return f"IF(2 * (shiftrightunsigned(s{k}, {16 * field}) & 65535) > size, {signed}L, 0L)"
 
-    return let(counts, bits)
+    # The lowest long has no literal of its own.
+    bits = " | ".join(bit(k, f) for k in range(16) for f in range(4)).replace(f"{-(1 << 63)}L", "shiftleft(1L, 63)")
+    return counted.select("doc", "at", "id", "size", F.expr(bits).alias("fp"))
 
 
 def repeated_line_places(documents: DataFrame, key: str, text: str, min_words: int, similarity: float) -> DataFrame:
     """Key and place (from 0) of every line that repeats an earlier one."""
     spark = documents.sparkSession
-    lines = documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    normal = lines.select("doc", "at", normal_line(F.col("line")).alias("line"))
-    split = normal.select("doc", "at", F.xxhash64("line").alias("id"), F.split("line", " ").alias("words"))
-    split = split.filter(F.size("words") >= min_words)
     occurrences = write_table(
-        split.select("doc", "at", "id", simhash(F.col("words")).alias("fp")), scratch_path(spark, "lines")
+        fingerprinted_lines(documents, key, text, min_words), scratch_path(spark, "lines")
     )
     distinct = write_table(
         occurrences.groupBy("id").agg(
-            F.min(F.struct("doc", "at")).alias("first"), F.min("fp").alias("fp"), F.count("*").alias("n")
+            F.min(F.struct("doc", "at")).alias("first"), F.min("fp").alias("fp"), F.min("size").alias("size"),
+            F.count("*").alias("n"),
         ),
         scratch_path(spark, "distinct-lines"),
     )
@@ -97,28 +93,29 @@ def repeated_line_places(documents: DataFrame, key: str, text: str, min_words: i
 def verified_links(documents: DataFrame, key: str, text: str, distinct: DataFrame, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all lines near in bits and in text."""
     spark = documents.sparkSession
-    met = write_table(lines_that_meet(distinct), scratch_path(spark, "lines-that-meet"))
+    met = write_table(lines_that_meet(distinct, similarity), scratch_path(spark, "lines-that-meet"))
     texts = write_table(line_texts(documents, key, text, distinct, met), scratch_path(spark, "near-line-texts"))
-    to_hub = met.filter(F.col("id") != F.col("hub.id")).filter(close("fp", "hub.fp"))
-    to_hub = to_hub.select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
-    links = write_table(similar(to_hub, texts, similarity), scratch_path(spark, "line-links"))
+    links = write_table(similar(links_to_hubs(met, similarity), texts, similarity), scratch_path(spark, "line-links"))
     # What the most frequent lines have joined needs no further look; only pairs across groups do.
     groups = connected_components(links).withColumnRenamed("node", "id")
-    grouped = met.join(groups, "id", "left").select("key", "id", "fp", F.coalesce("component", "id").alias("group"))
+    grouped = met.join(groups, "id", "left").select("key", "id", "fp", "size", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     grouped = write_table(grouped.join(mixed, "key", "left_semi"), scratch_path(spark, "grouped-lines"))
     across = grouped.alias("l").join(
-        grouped.alias("r"), F.expr("l.key = r.key AND l.group < r.group") & close("l.fp", "r.fp")
+        grouped.alias("r"), F.expr("l.key = r.key AND l.group < r.group") & close("l.", "r.", similarity)
     ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     return links.unionByName(similar(across, texts, similarity))
 
 
-def close(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= MAX_BITS
+def close(one: str, other: str, similarity: float) -> Column:
+    """Whether two lines are within the bit limit and near enough in length to be similar."""
+    bits = F.bit_count(F.col(f"{one}fp").bitwiseXOR(F.col(f"{other}fp"))) <= MAX_BITS
+    shorter, longer = (f(f"{one}size", f"{other}size") for f in (F.least, F.greatest))
+    return bits & (shorter >= longer * (similarity - 1e-9))
 
 
-def lines_that_meet(distinct: DataFrame) -> DataFrame:
-    """Every line under each pair of bit blocks it shares with another, and the most frequent line there."""
+def lines_that_meet(distinct: DataFrame, similarity: float) -> DataFrame:
+    """Every line under each pair of bit blocks it shares with a line close to it."""
 
     def block(lo: int, hi: int) -> Column:
         return F.shiftrightunsigned("fp", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1))
@@ -126,37 +123,57 @@ def lines_that_meet(distinct: DataFrame) -> DataFrame:
     keys = F.array(*[
         F.xxhash64(F.lit(i), block(*one), block(*other)) for i, (one, other) in enumerate(combinations(BLOCKS, 2))
     ])
-    here = Window.partitionBy("key")
-    keyed = distinct.select("id", "fp", "n", F.explode(keys).alias("key"))
-    met = keyed.withColumns({
-        "hub": F.max(F.struct("n", "id", "fp")).over(here), "lines": F.count("*").over(here)
-    }).filter("lines > 1").drop("lines", "n")
+    keyed = distinct.select("id", "fp", "size", "n", F.explode(keys).alias("key"))
+    met = keyed.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).filter("lines > 1").drop("lines")
     met = write_table(met, scratch_path(distinct.sparkSession, "shared-blocks"))
-    # Most lines meet by chance. A line stays if at least one other is within the limit.
-    l, r = met.alias("l"), met.select("key", "id", "fp").alias("r")
-    return l.join(r, F.expr("l.key = r.key AND l.id != r.id") & close("l.fp", "r.fp"), "left_semi")
+    # Many lines meet by chance. A line stays if at least one other is close.
+    return met.alias("l").join(
+        met.alias("r"), F.expr("l.key = r.key AND l.id != r.id") & close("l.", "r.", similarity), "left_semi"
+    )
+
+
+def links_to_hubs(met: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of each line and the most frequent line of its length, or of the next, under a key.
+
+    Lengths are classed so that neighbouring classes hold lines that may be similar.
+    """
+    step = F.log(F.lit(1 + (1 - similarity) / 2))
+    classed = met.withColumn("class", F.floor(F.log(F.col("size") + 1) / step))
+    hubs = classed.groupBy("key", "class").agg(F.max(F.struct("n", "id", "fp", "size")).alias("hub"))
+    either = classed.withColumn("class", F.explode(F.array("class", F.col("class") + 1)))
+    return either.alias("l").join(
+        hubs.select("key", "class", "hub.*").alias("h"), F.expr("l.key = h.key AND l.class = h.class AND l.id != h.id") & close("l.", "h.", similarity)
+    ).select(F.col("l.id").alias("a"), F.col("h.id").alias("b")).distinct()
 
 
 def line_texts(documents: DataFrame, key: str, text: str, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Normal form of the lines whose ``id`` is in ``wanted``, read from the place where each occurs first."""
+    """Words of the lines whose ``id`` is in ``wanted``, a character for each, read where each line occurs first."""
     wanted = distinct.join(wanted.select("id").distinct(), "id")
     places = wanted.groupBy(F.col("first.doc").alias("doc")).agg(
         F.collect_set(F.struct("first.at", "id")).alias("places")
     )
     found = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(places, "doc")
     picked = let(F.split("text", "\n"), lambda lines: F.transform(
-        "places", lambda p: F.struct(p["id"].alias("id"), normal_line(F.get(lines, p["at"])).alias("line"))
+        "places", lambda p: F.struct(p["id"].alias("id"), word_codes(normal_line(F.get(lines, p["at"]))).alias("line"))
     ))
     return found.select(F.inline(picked)).dropDuplicates(["id"])
 
 
+def word_codes(line: Column) -> Column:
+    """A string with one character per word, so that edits of words are edits of characters.
+
+    Different words share one of 32,000 characters by rare chance only.
+    """
+    code = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(32_000)) + 256), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+
+
 def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose edits spare enough of the longer line."""
+    """The pairs whose edits spare enough words of the longer line."""
     joined = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     allowed = f"cast(floor(greatest(length(x), length(y)) * {1 - similarity:.6f} + 1e-9) as int)"
-    # The distance is -1 beyond the given limit and costs time in proportion to it, so few edits are tried first.
-    few = f"levenshtein(x, y, least({FEW_EDITS}, {allowed})) >= 0"
-    return joined.filter(f"CASE WHEN {few} THEN true ELSE levenshtein(x, y, {allowed}) >= 0 END").select("a", "b")
+    # The distance is -1 beyond the allowed number of edits.
+    return joined.filter(f"levenshtein(x, y, {allowed}) >= 0").select("a", "b")
 
 
 def drop_repeated_lines(
