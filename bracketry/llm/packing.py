@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bracketry.llm.tokens import encoder, tokenizer_file
@@ -83,12 +83,16 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-def token_pieces(documents: DataFrame, text: str, key: str, tokenizer: str | None, capacity: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, text: str = "text", key: str = "doc_id",
+    tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS,
+) -> DataFrame:
     """Token ids of every document, cut only where it exceeds ``capacity``.
 
     A long document's first piece takes the remainder, the others are full.
     ``part`` and ``nth`` number the pieces of each length within a task.
     """
+    ship_package(documents.sparkSession)
     path = tokenizer_file(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,18 +142,27 @@ def pack_documents(
     one id. Repeated rows are packed as often as they occur; a NULL key stays
     NULL; other columns are ignored; an empty table gives no sequence.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    return place_pieces(token_pieces(documents, text, key, tokenizer, capacity), capacity)
+
+
+def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Add sequence_id and offset to pieces made by ``token_pieces``, with whatever columns they carry.
+
+    The pieces are stored and joined once on the way, so columns that are not
+    needed afterwards, such as the ids themselves, are best dropped before.
+    """
+    spark = pieces.sparkSession
+    columns = [c for c in pieces.columns if c not in ("part", "nth")]
     # Kept as a table: ranks must not change between planning and placing.
-    pieces = write_table(token_pieces(documents, text, key, tokenizer, capacity), scratch_path(spark, "token-pieces"))
+    pieces = write_table(pieces, scratch_path(spark, "token-pieces"))
     # One row per task and length. The running sum over a length's tasks turns ranks in a task into ranks overall.
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(_tasks_before())
     bases = counts.select("length", "part", F.coalesce(before, F.lit(0)).alias("base"))
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = sorted(plan_best_fit(histogram, capacity))
-    columns = [np.array(c, dtype=np.int64) for c in zip(*runs)] if runs else [np.empty(0, np.int64)] * 6
-    plan = spark.sparkContext.broadcast(columns)
+    plan_columns = [np.array(c, dtype=np.int64) for c in zip(*runs)] if runs else [np.empty(0, np.int64)] * 6
+    plan = spark.sparkContext.broadcast(plan_columns)
 
     @F.pandas_udf("sequence_id long, offset long")
     def slot(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -164,12 +177,10 @@ def pack_documents(
         return pd.DataFrame({"sequence_id": sequence[run] + nth, "offset": offset[run] + place * size})
 
     placed = pieces.join(bases, ["length", "part"]).withColumn("slot", slot("length", F.col("base") + F.col("nth")))
-    return placed.select("doc_id", "piece", "start", "length", "token_ids", "slot.sequence_id", "slot.offset")
-
+    return placed.select(*columns, "slot.sequence_id", "slot.offset")
 
-def _tasks_before():
-    from pyspark.sql import Window
 
+def _tasks_before() -> WindowSpec:
     return Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -27,8 +27,9 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed(documents: DataFrame) -> DataFrame:
     """Place of every document, or piece of a long one, in sequences of 2048 tokens."""
-    return packing.pack_documents(documents).select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
+    pieces = packing.token_pieces(documents).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.place_pieces(pieces).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
 
 
