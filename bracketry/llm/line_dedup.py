@@ -1,7 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, across a corpus.
 
-Lines are compared in a normal form: small letters, and anything but letters
-and digits as one space. Two lines are linked when their 64-bit SimHash
+Lines are compared in a normal form: small letters, and ASCII marks and white
+space as one space. Two lines are linked when their 64-bit SimHash
 fingerprints differ in at most three bits and at least 80 % of the longer
 line's words survive the edits between them. One occurrence per connected
 group of lines stays: the first by document id and place.
@@ -33,10 +33,12 @@ BLOCKS = [(0, 13), (13, 26), (26, 39), (39, 52), (52, 64)]
 # Bits k, k + 16, k + 32 and k + 48 of a hash are counted together, in the four 16-bit fields of a long.
 FIELDS = 0x0001000100010001
 SALTS = 32
+# ASCII characters other than letters and digits.
+MARKS = r"[\x00-/:-@\[-`{-\x7F]+"
 
 
 def normal_line(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), MARKS, " "))
 
 
 def fingerprinted_lines(documents: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
