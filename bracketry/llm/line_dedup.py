@@ -1,22 +1,21 @@
 """Removal of lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared in a normal form: small letters, and ASCII marks and white
-space as one space. Two lines are linked when their 64-bit SimHash
-fingerprints differ in at most three bits and at least 80 % of the longer
+space as one space. Two lines are linked when at least 80 % of the longer
 line's words survive the edits between them. One occurrence per connected
 group of lines stays: the first by document id and place.
 
-Fingerprints with at most three different bits agree on two of five bit
-blocks or more, so lines meet on every pair of blocks. Where many lines share
-a pair of blocks, each is first compared with the most frequent ones of its
-length; afterwards only lines that this left in different groups are compared
-with each other. That finds the same groups as comparing all pairs.
+Similar lines share runs of three words, since an edit breaks three runs at
+most. Every line is entered under a few of its runs, picked in an order that
+is the same for all lines, so that similar lines nearly always pick a common
+one; lines of up to 14 words always do. Where many lines share a run, each is
+first compared with the most frequent ones of its length; afterwards only
+lines that this left in different groups are compared with each other. That
+finds the same groups as comparing all pairs.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +25,11 @@ from bracketry.session import scratch_path
 from bracketry.sources.sinks import write_table
 
 MIN_WORDS = 5
-MAX_BITS = 3
 SIMILARITY = 0.8
-# Bit ranges of the five blocks.
-BLOCKS = [(0, 13), (13, 26), (26, 39), (39, 52), (52, 64)]
-# Bits k, k + 16, k + 32 and k + 48 of a hash are counted together, in the four 16-bit fields of a long.
-FIELDS = 0x0001000100010001
+# Runs under which a line is entered.
+RUNS = 8
+# Runs of three words with fewer letters in all are picked last: short words are common.
+RUN_LETTERS = 18
 SALTS = 32
 # ASCII characters other than letters and digits.
 MARKS = r"[\x00-/:-@\[-`{-\x7F]+"
@@ -41,44 +39,54 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), MARKS, " "))
 
 
-def fingerprinted_lines(documents: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """Every line of ``min_words`` words or more: doc, at (from 0), id (hash of its normal form), size (words) and fp.
+def word_hash(word: Column) -> Column:
+    """Hash of a word, with its length (15 at most) in the lowest four bits."""
+    return F.xxhash64(word).bitwiseAND(F.lit(-16)).bitwiseOR(F.least(F.char_length(word), F.lit(15)).cast("long"))
 
-    The bits of the words' hashes are counted in sixteen sums. Counts hold for
-    lines of up to 65,535 words; beyond, equal lines still agree.
-    """
+
+def odd_words(hashes: Column) -> Column:
+    """64 bits, each telling whether an odd number of words falls on it. An edit of one word changes two at most."""
+    place = lambda h: F.shiftright(h, 4).bitwiseAND(F.lit(63)).cast("int")
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, place(h)))
+    )
+
+
+def picked_runs(hashes: Column) -> Column:
+    """Hashes of the first ``RUNS`` runs of three words; the line's end runs on into its start."""
+
+    def run(one: Column, at: Column) -> Column:
+        two, three = (F.get(hashes, (at + i) % F.size(hashes)) for i in (1, 2))
+        letters = sum((h.bitwiseAND(F.lit(15)) for h in (two, three)), one.bitwiseAND(F.lit(15)))
+        last = F.when(letters < RUN_LETTERS, F.lit(1 << 62)).otherwise(F.lit(0).cast("long"))
+        return F.shiftrightunsigned(F.xxhash64(one, two, three), 2).bitwiseOR(last)
+
+    return F.slice(F.sort_array(F.array_distinct(F.transform(hashes, run))), 1, RUNS)
+
+
+def sketched_lines(documents: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
+    """Every line of ``min_words`` words or more: doc, at (from 0), id (hash of its normal form), size (words), odd and runs."""
     lines = documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = lines.select("doc", "at", normal_line(F.col("line")).alias("line"))
+    # As a generated column the normal form is made once, not again in the filter.
+    lines = lines.select("doc", "at", F.explode(F.array(normal_line(F.col("line")))).alias("line"))
     lines = lines.select(
         "doc", "at", F.xxhash64("line").alias("id"), F.split("line", " ").alias("words")
     ).withColumn("size", F.size("words")).filter(F.col("size") >= min_words)
-    words = lines.select("doc", "at", "id", "size", F.explode("words").alias("word"))
-    words = words.select("doc", "at", "id", "size", F.xxhash64("word").alias("h"))
-    counted = words.groupBy("doc", "at", "id", "size").agg(
-        *[F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(FIELDS))).alias(f"s{k}") for k in range(16)],
-    )
-
-    def bit(k: int, field: int) -> str:
-        value = 1 << (k + 16 * field)
-        signed = value - (1 << 64) if value >> 63 else value
-        return f"IF(2 * (shiftrightunsigned(s{k}, {16 * field}) & 65535) > size, {signed}L, 0L)"
-
-    # The lowest long has no literal of its own.
-    bits = " | ".join(bit(k, f) for k in range(16) for f in range(4)).replace(f"{-(1 << 63)}L", "shiftleft(1L, 63)")
-    return counted.select("doc", "at", "id", "size", F.expr(bits).alias("fp"))
+    sketch = F.transform(F.array(F.transform("words", word_hash)), lambda hashes: F.struct(
+        odd_words(hashes).alias("odd"), picked_runs(hashes).alias("runs")
+    ))
+    return lines.select("doc", "at", "id", "size", F.inline(sketch))
 
 
 def repeated_line_places(documents: DataFrame, key: str, text: str, min_words: int, similarity: float) -> DataFrame:
     """Key and place (from 0) of every line that repeats an earlier one."""
     spark = documents.sparkSession
-    occurrences = write_table(
-        fingerprinted_lines(documents, key, text, min_words), scratch_path(spark, "lines")
-    )
+    occurrences = write_table(sketched_lines(documents, key, text, min_words), scratch_path(spark, "lines"))
     distinct = write_table(
         occurrences.groupBy("id").agg(
-            F.min(F.struct("doc", "at")).alias("first"), F.min("fp").alias("fp"), F.min("size").alias("size"),
-            F.count("*").alias("n"),
-        ),
+            F.min(F.struct("doc", "at", "size", "odd", "runs")).alias("first"), F.count("*").alias("n")
+        ).select("id", F.struct("first.doc", "first.at").alias("first"), "first.size", "first.odd", "first.runs", "n"),
         scratch_path(spark, "distinct-lines"),
     )
     groups = connected_components(verified_links(documents, key, text, distinct, similarity))
@@ -88,19 +96,19 @@ def repeated_line_places(documents: DataFrame, key: str, text: str, min_words: i
     again = named.filter("n > 1 OR component IS NOT NULL")
     first = again.groupBy("group").agg(F.min("first").alias("kept"))
     again = again.join(first, "group").select("id", "kept", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    salted = occurrences.withColumn("salt", F.pmod(F.xxhash64("doc", "at"), F.lit(SALTS)).cast("int"))
+    salted = occurrences.select("doc", "at", "id").withColumn("salt", F.pmod(F.xxhash64("doc", "at"), F.lit(SALTS)).cast("int"))
     return salted.join(again, ["id", "salt"]).filter(F.struct("doc", "at") != F.col("kept")).select("doc", "at")
 
 
 def verified_links(documents: DataFrame, key: str, text: str, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect all lines near in bits and in text."""
+    """Links ``a``, ``b`` that connect all similar lines that share a picked run."""
     spark = documents.sparkSession
     met = write_table(lines_that_meet(distinct, similarity), scratch_path(spark, "lines-that-meet"))
     texts = write_table(line_texts(documents, key, text, distinct, met), scratch_path(spark, "near-line-texts"))
     links = write_table(similar(links_to_hubs(met, similarity), texts, similarity), scratch_path(spark, "line-links"))
     # What the most frequent lines have joined needs no further look; only pairs across groups do.
     groups = connected_components(links).withColumnRenamed("node", "id")
-    grouped = met.join(groups, "id", "left").select("key", "id", "fp", "size", F.coalesce("component", "id").alias("group"))
+    grouped = met.join(groups, "id", "left").select("key", "id", "odd", "size", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     grouped = write_table(grouped.join(mixed, "key", "left_semi"), scratch_path(spark, "grouped-lines"))
     across = grouped.alias("l").join(
@@ -110,24 +118,18 @@ def verified_links(documents: DataFrame, key: str, text: str, distinct: DataFram
 
 
 def close(one: str, other: str, similarity: float) -> Column:
-    """Whether two lines are within the bit limit and near enough in length to be similar."""
-    bits = F.bit_count(F.col(f"{one}fp").bitwiseXOR(F.col(f"{other}fp"))) <= MAX_BITS
+    """Whether two lines may be similar, by their lengths and the bits of their words. Similar lines always pass."""
     shorter, longer = (f(f"{one}size", f"{other}size") for f in (F.least, F.greatest))
-    return bits & (shorter >= longer * (similarity - 1e-9))
+    edits = F.floor(longer * (1 - similarity) + 1e-9)
+    bits = F.bit_count(F.col(f"{one}odd").bitwiseXOR(F.col(f"{other}odd")))
+    return (bits <= 2 * edits) & (shorter >= longer - edits)
 
 
 def lines_that_meet(distinct: DataFrame, similarity: float) -> DataFrame:
-    """Every line under each pair of bit blocks it shares with a line close to it."""
-
-    def block(lo: int, hi: int) -> Column:
-        return F.shiftrightunsigned("fp", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1))
-
-    keys = F.array(*[
-        F.xxhash64(F.lit(i), block(*one), block(*other)) for i, (one, other) in enumerate(combinations(BLOCKS, 2))
-    ])
-    keyed = distinct.select("id", "fp", "size", "n", F.explode(keys).alias("key"))
+    """Every line under each picked run it shares with a line close to it."""
+    keyed = distinct.select("id", "odd", "size", "n", F.explode("runs").alias("key"))
     met = keyed.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).filter("lines > 1").drop("lines")
-    met = write_table(met, scratch_path(distinct.sparkSession, "shared-blocks"))
+    met = write_table(met, scratch_path(distinct.sparkSession, "shared-runs"))
     # Many lines meet by chance. A line stays if at least one other is close.
     return met.alias("l").join(
         met.alias("r"), F.expr("l.key = r.key AND l.id != r.id") & close("l.", "r.", similarity), "left_semi"
@@ -141,7 +143,7 @@ def links_to_hubs(met: DataFrame, similarity: float) -> DataFrame:
     """
     step = F.log(F.lit(1 + (1 - similarity) / 2))
     classed = met.withColumn("class", F.floor(F.log(F.col("size") + 1) / step))
-    hubs = classed.groupBy("key", "class").agg(F.max(F.struct("n", "id", "fp", "size")).alias("hub"))
+    hubs = classed.groupBy("key", "class").agg(F.max(F.struct("n", "id", "odd", "size")).alias("hub"))
     either = classed.withColumn("class", F.explode(F.array("class", F.col("class") + 1)))
     return either.alias("l").join(
         hubs.select("key", "class", "hub.*").alias("h"), F.expr("l.key = h.key AND l.class = h.class AND l.id != h.id") & close("l.", "h.", similarity)

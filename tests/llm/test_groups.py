@@ -1,10 +1,12 @@
 """Near copies, connected components and repeated lines against brute force."""
 
+import random
+
 import numpy as np
 
 from bracketry.llm import line_dedup, simhash
 from bracketry.llm.components import connected_components
-from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
+from tests.llm.rows import ODD_TEXTS, SCHEMA, WORDS, documents, prose
 
 
 def test_components_of_chains_stars_and_loops(spark):
@@ -62,11 +64,28 @@ def test_repeated_lines_leave_their_first_place(spark):
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got[1].text == texts[0] and got[2].text == "Second.\nshort line" and got[3].text == texts[2]
     assert (got[4].text, got[5].text) == (None, "")
-    assert [got[i].n_lines_removed for i in range(1, 6)] == [0, 1, 0, 0, 0]
-    assert got[6].text in ("", changed)
+    assert [got[i].n_lines_removed for i in range(1, 7)] == [0, 1, 0, 0, 0, 1]
+    assert got[6].text == ""
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_edited_lines_are_found_whatever_their_length(spark):
+    # Made-up lines, each followed by a copy with a tenth or a fifth of its words replaced, left out or doubled.
+    rng = random.Random(11)
+    lines = []
+    for i in range(300):
+        words = [rng.choice(WORDS) + str(rng.randrange(400)) for _ in range(rng.randint(5, 120))]
+        edited = list(words)
+        for at in sorted(rng.sample(range(len(words)), len(words) // (5, 10)[i % 2]), reverse=True):
+            edited[at : at + 1] = rng.choice([[f"new{at}"], [], [words[at]] * 2])
+        lines += [" ".join(words), " ".join(edited)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, lines)).collect()}
+    assert all(got[i] == lines[i - 1] for i in range(1, 601, 2))
+    assert sum(got[i] == "" for i in range(2, 601, 2) if len(lines[i - 1].split()) >= 5) >= 0.98 * sum(
+        len(line.split()) >= 5 for line in lines[1::2]
+    )
+
+
 def test_similar_lines_are_linked_by_their_words(spark):
     lines = {1: "a b c d e f g h i j", 2: "a b c X e f g h i j", 3: "a b X Y Z f g h i j"}
     texts = spark.createDataFrame(list(lines.items()), "id long, line string").select("id", line_dedup.word_codes("line").alias("line"))
