@@ -66,15 +66,19 @@ def picked_runs(hashes: Column) -> Column:
 
 
 def sketched_lines(documents: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """Every line of ``min_words`` words or more: doc, at (from 0), id (hash of its normal form), size (words), odd and runs."""
+    """Every line that has a word: doc, at (from 0), id (hash of its normal form), size (words), odd and runs.
+
+    Lines of fewer than ``min_words`` words have no runs, so they meet no similar line.
+    """
     lines = documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     # As a generated column the normal form is made once, not again in the filter.
     lines = lines.select("doc", "at", F.explode(F.array(normal_line(F.col("line")))).alias("line"))
-    lines = lines.select(
+    lines = lines.filter("line != ''").select(
         "doc", "at", F.xxhash64("line").alias("id"), F.split("line", " ").alias("words")
-    ).withColumn("size", F.size("words")).filter(F.col("size") >= min_words)
+    ).withColumn("size", F.size("words"))
     sketch = F.transform(F.array(F.transform("words", word_hash)), lambda hashes: F.struct(
-        odd_words(hashes).alias("odd"), picked_runs(hashes).alias("runs")
+        odd_words(hashes).alias("odd"),
+        F.when(F.size(hashes) >= min_words, picked_runs(hashes)).otherwise(F.array().cast("array<bigint>")).alias("runs"),
     ))
     return lines.select("doc", "at", "id", "size", F.inline(sketch))
 
@@ -186,7 +190,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """The documents with repeated lines taken out of their texts; all columns stay, ``n_lines_removed`` is added.
 
-    Lines of fewer than ``min_words`` words always stay: they recur by chance.
+    Lines of fewer than ``min_words`` words go only where they repeat exactly,
+    and lines without a word always stay.
     A document may end up with an empty text; NULL and empty texts stay as they
     are, and so do rows with a NULL key. Rows that share a key are treated
     alike. An empty table stays empty. An existing ``n_lines_removed`` is

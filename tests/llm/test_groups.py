@@ -56,15 +56,15 @@ def test_near_copies_of_odd_documents(spark):
 
 
 def test_repeated_lines_leave_their_first_place(spark):
-    # Made-up lines: a footer with one word changed in a long line, and one too short to count.
+    # Made-up lines: a footer with one word changed in a long line, and one too short for near repeats.
     footer = " ".join(f"word{i}" for i in range(60))
     changed = footer.replace("word30", "word30 more")
-    texts = [f"first text here\n{footer}", f"Second.\n{footer.upper()}!\nshort line", "short line\nthird", None, "", changed]
+    texts = [f"first text here\n{footer}", f"Second.\n{footer.upper()}!\n\nshort line", "Short line.\n\nthird", None, "", changed]
     docs = documents(spark, texts, extra="n_lines_removed")
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert got[1].text == texts[0] and got[2].text == "Second.\nshort line" and got[3].text == texts[2]
+    assert got[1].text == texts[0] and got[2].text == "Second.\n\nshort line" and got[3].text == "\nthird"
     assert (got[4].text, got[5].text) == (None, "")
-    assert [got[i].n_lines_removed for i in range(1, 7)] == [0, 1, 0, 0, 0, 1]
+    assert [got[i].n_lines_removed for i in range(1, 7)] == [0, 1, 1, 0, 0, 1]
     assert got[6].text == ""
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
