@@ -26,16 +26,15 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """Place of every document, or piece of a long one, in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(documents).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.place_pieces(pieces).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
-    )
+    """Token ids of every document, or piece of a long one, with their place in sequences of 2048 tokens."""
+    return packing.pack_documents(documents).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packed(_table(spark, folder, "documents"))
+    """All documents packed into training sequences; a checksum stands for the ids of each piece."""
+    return packed(_table(spark, folder, "documents")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its place in sequences of 2048 tokens."""
+    """Turn every document into token ids with their place in sequences of 2048 tokens."""
     return queries.packed(docs)
 
 

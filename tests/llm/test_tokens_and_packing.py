@@ -1,11 +1,14 @@
 """Token files and packed sequences hold exactly what the tokenizer gives."""
 
+import zlib
+
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from bracketry.llm import packing, token_files
 from bracketry.llm.tokens import encoder, tokenizer_file
-from tests.llm.rows import ODD_TEXTS, SCHEMA, documents
+from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
 
 
 def whole_text_ids(text):
@@ -71,3 +74,10 @@ def test_best_fit_fills_sequences():
     runs = packing.plan_best_fit({7: 3, 3: 3, 5: 4, 10: 1}, 10)
     assert max(r.sequence + -(-r.count // r.per) for r in runs) == 6
     assert sum(r.count for r in runs) == 11
+
+
+def test_the_packed_corpus_holds_its_token_ids(spark):
+    docs = documents(spark, [prose(7, 3000), "one", None])
+    rows = corpus_pipeline.pack(spark, docs, "").collect()
+    assert len(rows) > 3 and all(len(r.token_ids) == 4 * r.length for r in rows)
+    assert all(r.ids_crc32 == zlib.crc32(r.token_ids) for r in rows)
