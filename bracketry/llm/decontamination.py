@@ -25,15 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bracketry.session import ship_package
+from bracketry.session import scratch_path, ship_package
+from bracketry.sources.sinks import write_table
 
 MAX_EDITS = 0.2
 MIN_WORDS = 8
 WALKS = 5
 SAMPLES = 8
 SAMPLED_PLACES = 2
-# Items searched in one pass over the documents; more items take more passes.
+# Items searched in one pass over the documents, and bytes of their texts; more take more passes.
 PASS_ITEMS = 20_000
+PASS_BYTES = 16 << 20
 STEP_WORDS = 1 << 20
 STEP_WINDOWS = 1 << 14
 PAIR_BUCKETS = 1 << 20
@@ -206,19 +208,27 @@ def find_leaks(
     contains them by chance. NULL and empty texts contain nothing. Repeated
     documents and items give repeated rows; a NULL id is passed on. Without
     documents or items there are no rows. Other columns are ignored.
+
+    Each pass keeps its rows as a table before the next one fetches its items,
+    so the items of one pass are all that the driver and the tasks hold.
     """
     spark = documents.sparkSession
     ship_package(spark)
     wanted = items.select(F.col(item_key).cast("long").alias("id"), F.col(item_text).cast("string").cast("binary").alias("text"))
-    passes = max(1, -(-wanted.count() // PASS_ITEMS))
+    count, size = wanted.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = max(1, -(-count // PASS_ITEMS), -(-size // PASS_BYTES))
     rows = documents.select(F.col(key).cast("long"), F.col(text).cast("string").cast("binary"))
     found = None
     for turn in range(passes):
         part = wanted.filter(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == turn).collect()
-        leaks = rows.mapInArrow(
-            _search_task(spark.sparkContext.broadcast([(r.id, bytes(r.text or b"")) for r in part]), max_edits, min_words),
-            "doc_id long, item_id long, edits int, item_words int",
+        shared = spark.sparkContext.broadcast([(r.id, bytes(r.text or b"")) for r in part])
+        leaks = write_table(
+            rows.mapInArrow(
+                _search_task(shared, max_edits, min_words), "doc_id long, item_id long, edits int, item_words int"
+            ),
+            scratch_path(spark, "leaks"),
         )
+        shared.destroy()
         found = leaks if found is None else found.unionByName(leaks)
     return found
 

@@ -4,6 +4,9 @@ import gzip
 import hashlib
 import random
 
+from pyspark import SparkContext
+from pyspark.core.broadcast import Broadcast
+
 from bracketry.llm import decontamination, sharding, warc
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
 
@@ -74,3 +77,27 @@ def test_edited_items_are_found_and_clean_texts_left(spark):
     assert decontamination.drop_leaks(docs, leaks).count() == docs.count() - len(found)
     assert decontamination.find_leaks(docs, table.limit(0)).count() == 0
     assert decontamination.find_leaks(spark.createDataFrame([], SCHEMA), table).count() == 0
+
+
+def test_one_pass_of_benchmark_items_is_held_at_a_time(spark, monkeypatch):
+    texts = [prose(seed, 12) for seed in range(20, 32)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    held, most = [], []
+    share, destroy = SparkContext.broadcast, Broadcast.destroy
+
+    def shared(context, value):
+        held.append(share(context, value))
+        most.append(len(held))
+        return held[-1]
+
+    def destroyed(broadcast, blocking=False):
+        held.remove(broadcast)
+        destroy(broadcast, blocking)
+
+    monkeypatch.setattr(SparkContext, "broadcast", shared)
+    monkeypatch.setattr(Broadcast, "destroy", destroyed)
+    monkeypatch.setattr(decontamination, "PASS_ITEMS", 6)
+    monkeypatch.setattr(decontamination, "PASS_BYTES", 300)
+    found = decontamination.find_leaks(documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(i + 1, i, 0) for i in range(12)]
+    assert len(most) > 2 and max(most) == 1 and not held
