@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketry.llm import (
-    decontamination, line_dedup, packing, quality_rules, rule_ensemble, sharding, simhash, token_files, toxicity, warc,
+    decontamination, fill_in_middle, line_dedup, packing, quality_rules, rule_ensemble, sharding, shingle_join, simhash, token_files, toxicity, warc,
 )
 from bracketry.session import run_folder, scratch_path
 from bracketry.sources.sinks import write_table
@@ -109,3 +109,18 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, exactly or edited, with the item."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example; checksums stand for the example and the text restored from it."""
+    cut = fill_in_middle.transform(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "fim.*")
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def similar_shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of shingles of every document and the smallest doc_id of its group of similar ones."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))
