@@ -30,7 +30,7 @@ def quadrant_records(games: DataFrame, final_rank: DataFrame) -> DataFrame:
     opp = final_rank.select("Division", "Season", F.col("TeamID").alias("OppTeamID"), F.col("FinalRank").alias("_opp_rank"))
     log = team_game_log(games).join(opp, ["Division", "Season", "OppTeamID"], "left").join(field, ["Division", "Season"], "left")
     share = F.col("_opp_rank") * F.lit(float(REFERENCE_FIELD)) / F.col("_field")
-    loc = F.coalesce(F.col("Loc"), F.lit("N"))
+    loc = F.when(F.col("Loc").isin("H", "A"), F.col("Loc")).otherwise("N")
     quadrant = None
     for place, limits in QUADRANT_LIMITS.items():
         at = loc == place

@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.operators import cleaning, forecasts, grouped_logistic, metrics, models, pairs, quadrants, rankings, records, seeds, teams
+from bracketry.operators import (
+    brackets, cleaning, extended, forecast_skill, forecasts, grouped_logistic, metrics, models, pairs, quadrants, rankings, ratings, records,
+    seeds, teams,
+)
 from bracketry.operators import profile as profiles
 from bracketry.functions.columns import log_loss_term, split_matchup_id
 from bracketry.session import checkpoint_root, output_root, run_folder, scratch_path
@@ -697,3 +700,88 @@ def team_conference_records(spark: SparkSession, root: str) -> DataFrame:
 def depth_features(spark: SparkSession, root: str) -> DataFrame:
     """Roster depth of each team-season: class year and games per player, weighted by playing time."""
     return teams.roster_depth(Tables(spark, root).players)
+
+
+# ---------------------------------------------------------------- ratings and odds
+
+def adjusted_efficiency(spark: SparkSession, root: str, k: float = 1.0) -> DataFrame:
+    """Points per possession each team-season scores and allows, adjusted for its opponents."""
+    return ratings.adjusted_efficiency(_clean_box(Tables(spark, root)), k)
+
+
+def win_network_ratings(spark: SparkSession, root: str, damping: float = ratings.DAMPING) -> DataFrame:
+    """Rating of each team-season by whom it beat, wins over strong teams counting more."""
+    return ratings.win_network(_clean_games(Tables(spark, root)), damping)
+
+
+def elo_ratings(spark: SparkSession, root: str, start: float = ratings.ELO_START, k: float = ratings.ELO_K) -> DataFrame:
+    """Ratings carried from game to game, with the forecast they gave for every game."""
+    t = Tables(spark, root)
+    return ratings.elo_ratings(_clean_games(t), _clean_tourney(t), start, k)
+
+
+def ranks_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Both teams' ranks in each rating system on the day of every regular-season game."""
+    t = Tables(spark, root)
+    return rankings.ranks_in_force(_clean_rankings(t), _clean_games(t))
+
+
+def tournament_odds(spark: SparkSession, root: str, mirror: str = "reference") -> DataFrame:
+    """Chance of every seeded team to win through each round of its bracket, by the predictions of all divisions."""
+    return brackets.tournament_odds(predict_every_division(spark, root, mirror), _clean_seeds(Tables(spark, root)))
+
+
+def leaderboard_confidence(spark: SparkSession, root: str, draws: int = forecast_skill.DRAWS) -> DataFrame:
+    """The forecasters' leaderboard with an interval for each log loss and the chance of truly being first."""
+    t = Tables(spark, root)
+    return forecast_skill.leaderboard_confidence(t.forecasts, _results(t), t.matchups, draws)
+
+
+def recalibrated_forecasts(spark: SparkSession, root: str, limit: float = forecasts.DEFAULT_LIMIT) -> DataFrame:
+    """The forecasters' mean per matchup, corrected by how such forecasts came true in earlier tournaments."""
+    t = Tables(spark, root)
+    return forecast_skill.recalibrated_forecasts(t.forecasts, _results(t), t.matchups, limit)
+
+
+# ---------------------------------------------------------------- extended models
+
+def _extended_profile(t: Tables, profile: DataFrame) -> DataFrame:
+    return extended.extended_profile(profile, _clean_games(t), t.conferences, t.players)
+
+
+def extended_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Quadrant 1 wins, quadrant 4 losses, conference and roster depth of every team-season."""
+    t = Tables(spark, root)
+    return _extended_profile(t, _frozen(_profile(t)))
+
+
+def predict_extended(spark: SparkSession, root: str, mirror: str = "reference", out: str | None = None) -> DataFrame:
+    """Predictions of every division and stage by models that also know quadrants, roster depth and conferences.
+
+    One ``ID,Pred`` CSV per division and stage is written under ``out``, or
+    under ``submissions/extended`` in the output root, replacing earlier ones.
+    """
+    t = Tables(spark, root)
+    profile = _frozen(_profile(t))
+    more = _frozen(_extended_profile(t, profile))
+    stages = t.matchups.select("Division", "Stage").distinct()
+    train = pairs.training_frame(_clean_tourney(t), profile, 2, mirror).selectExpr(
+        "*", f"explode(CASE WHEN Season < {pairs.PHASE1_BEFORE} THEN array(1, 2) ELSE array(2) END) AS Stage"
+    ).join(stages, ["Division", "Stage"], "left_semi")
+    score = pairs.scoring_frame(pairs.matchup_pairs(t.matchups), profile)
+    columns = ["Division", "Stage", *pairs.FEATURES, *extended.EXTENSION]
+    preds = _frozen(extended.predict_extended(
+        extended.with_extension(train, more, "TeamID_1", "TeamID_2").select("Result", *columns),
+        extended.with_extension(score, more, "t1_id", "t2_id").select("ID", *columns),
+    ))
+    write_submissions(preds, out or f"{output_root(spark)}/submissions/extended")
+    return preds
+
+
+def season_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Log loss of every past tournament by models trained on earlier ones only, per kind of model."""
+    t = Tables(spark, root)
+    profile = _frozen(_profile(t))
+    games = pairs.training_frame(_clean_tourney(t), profile, 2, "symmetric")
+    games = extended.with_extension(games, _extended_profile(t, profile), "TeamID_1", "TeamID_2")
+    return extended.season_backtest(games)
