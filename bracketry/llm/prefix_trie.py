@@ -21,29 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bracketry.functions.batches import batches_of, rows_of
 from bracketry.session import scratch_path, ship_package
 from bracketry.sources.sinks import write_table
 
 BLOCK_TURNS = 4
 # Id of the node before the first turn.
 ROOT = bytes(16)
-# Block rows, or node digests, that a task hands on at a time.
-BATCH_ROWS = 10_000
 
 BLOCKS = "conv long, level int, before binary, path array<binary>, sizes array<long>, last boolean"
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    held = []
-    for row in rows:
-        held.append(row)
-        if len(held) == BATCH_ROWS:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-            held = []
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-
-
 def conversation_blocks(turns: DataFrame, conv: str, turn: str, role: str, text: str, block_turns: int) -> DataFrame:
     """One row per conversation and block: the node ids of its turns, their text sizes, and whether it ends there."""
     schema = pa.schema([
@@ -53,17 +41,16 @@ def conversation_blocks(turns: DataFrame, conv: str, turn: str, role: str, text:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         now, level, before, path, sizes = None, 0, ROOT, [], []
-        for batch in batches:
-            for c, digest, size in zip(*(column.to_pylist() for column in batch.columns)):
-                if c != now:
-                    if path:
-                        yield now, level, before, path, sizes, True
-                    now, level, before, path, sizes = c, 0, ROOT, [], []
-                elif len(path) == block_turns:
-                    yield now, level, before, path, sizes, False
-                    level, before, path, sizes = level + 1, path[-1], [], []
-                path.append(hashlib.blake2b((path[-1] if path else before) + digest, digest_size=16).digest())
-                sizes.append(size)
+        for c, digest, size in rows_of(batches):
+            if c != now:
+                if path:
+                    yield now, level, before, path, sizes, True
+                now, level, before, path, sizes = c, 0, ROOT, [], []
+            elif len(path) == block_turns:
+                yield now, level, before, path, sizes, False
+                level, before, path, sizes = level + 1, path[-1], [], []
+            path.append(hashlib.blake2b((path[-1] if path else before) + digest, digest_size=16).digest())
+            sizes.append(size)
         if path:
             yield now, level, before, path, sizes, True
 
@@ -74,7 +61,7 @@ def conversation_blocks(turns: DataFrame, conv: str, turn: str, role: str, text:
         F.octet_length(said).cast("long").alias("size"),
     )
     ordered = rows.repartition("conv").sortWithinPartitions("conv", F.asc_nulls_first("turn"), "digest")
-    return ordered.select("conv", "digest", "size").mapInArrow(lambda batches: _batches(blocks(batches), schema), BLOCKS)
+    return ordered.select("conv", "digest", "size").mapInArrow(lambda batches: batches_of(blocks(batches), schema), BLOCKS)
 
 
 def build(
@@ -188,16 +175,15 @@ def id_list_digests(ends: DataFrame) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         now = digest = None
-        for batch in batches:
-            for node, conv in zip(*(column.to_pylist() for column in batch.columns)):
-                if node != now:
-                    if digest:
-                        yield now, digest.hexdigest()
-                    now, digest = node, hashlib.sha256(b"%d" % conv)
-                else:
-                    digest.update(b",%d" % conv)
+        for node, conv in rows_of(batches):
+            if node != now:
+                if digest:
+                    yield now, digest.hexdigest()
+                now, digest = node, hashlib.sha256(b"%d" % conv)
+            else:
+                digest.update(b",%d" % conv)
         if digest:
             yield now, digest.hexdigest()
 
     ordered = ends.select("node", "conv_id").repartition("node").sortWithinPartitions("node", "conv_id")
-    return ordered.mapInArrow(lambda batches: _batches(digests(batches), schema), "node binary, ends_sha256 string")
+    return ordered.mapInArrow(lambda batches: batches_of(digests(batches), schema), "node binary, ends_sha256 string")

@@ -69,6 +69,13 @@ def test_repeated_lines_leave_their_first_place(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rows_that_share_a_key_keep_their_own_lines(spark):
+    # Made-up rows: two different texts under one key.
+    rows = [(1, "a line found once"), (2, "seen before"), (2, "found nowhere else"), (3, "seen before")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, "a line found once"), (2, "found nowhere else"), (2, "seen before"), (3, "")]
+
+
 def test_edited_lines_are_found_whatever_their_length(spark):
     # Made-up lines, each followed by a copy with a tenth or a fifth of its words replaced, left out or doubled.
     rng = random.Random(11)

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bracketry.llm import packing, token_files
@@ -11,12 +12,14 @@ from bracketry.llm.tokens import encoder, tokenizer_file
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
 
 
+TOKENIZER = Tokenizer.from_file(tokenizer_file())
+
+
 def whole_text_ids(text):
-    e = encoder(tokenizer_file())
-    return [*e.tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-@pytest.mark.parametrize("text", ["a \n b\t\tc", "don't 'tis x's.", "a.b,c;d!!", "\x1cfoo bar\x1c", "3.5,a  ", " .,a . ,b", "<|endoftext|>x"])
+@pytest.mark.parametrize("text", ["a \n b\t\tc", "don't 'tis x's.", "a.b,c;d!!", "\x1cfoo bar\x1c", "3.5,a  ", " .,a . ,b", "<|endoftext|>x", "a  <|endoftext|> <|endoftext|>b", "a\t \nb c", "a \u3000b"])
 def test_pieces_encode_like_the_whole_text(text):
     assert np.frombuffer(encoder(tokenizer_file()).encode(text), "<u4").tolist() == whole_text_ids(text)
 
