@@ -5,14 +5,14 @@ white space that follows other characters, nor across the point between an
 ASCII word and the punctuation after it. Encoding the pieces between such
 points therefore gives the same ids as encoding the text at once. Pieces
 repeat far more often than texts do, so each task encodes a piece once and
-looks its ids up afterwards.
+looks its ids up afterwards, mostly by whole words.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from array import array
 
 import numpy as np
 
@@ -23,9 +23,9 @@ WHITE_SPACE = "".join(
 PIECE = re.compile(
     rf"[{WHITE_SPACE}]*[A-Za-z]+(?=[.,;:!?{WHITE_SPACE}]|\Z)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
 )
-# Pieces remembered by one Python worker, about 200 bytes each, and the longest piece worth remembering.
-REMEMBERED_PIECES = 1_000_000
-LONGEST_PIECE = 64
+# Words and pieces remembered by one Python worker, about 200 bytes each, and the length of the longest one worth it.
+REMEMBERED = 1_500_000
+LONGEST = 64
 # Id appended to every document.
 END_ID = np.array([0], dtype="<u4").tobytes()
 
@@ -38,7 +38,7 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, with a bounded memory of pieces."""
+    """Encodes texts to little-endian unsigned 32-bit ids, with a bounded memory of words and pieces."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -46,31 +46,42 @@ class Encoder:
         # One thread per task: Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, pieces: list[str]) -> Iterable[bytes]:
-        for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield np.array(e.ids, dtype="<u4").tobytes()
+        self.pieces: dict[str, bytes] = {}
+        # What stands between two spaces, with the space before it.
+        self.words: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text, then the end id. NULL counts as empty."""
         if not text:
             return END_ID
-        pieces = PIECE.findall(text)
-        known = self.known
-        fresh = [p for p in set(pieces) if p not in known]
-        if fresh:
-            if len(known) + len(fresh) > REMEMBERED_PIECES:
-                known.clear()
-                fresh = list(set(pieces))
-            known.update(zip(fresh, self._ids(fresh)))
-        out = b"".join(map(known.__getitem__, pieces)) + END_ID
-        for p in fresh:
-            if len(p) > LONGEST_PIECE:
-                del known[p]
+        if len(self.pieces) + len(self.words) > REMEMBERED:
+            self.pieces.clear()
+            self.words.clear()
+        first, *words = text.split(" ")
+        fresh = set(words).difference(self.words)
+        if any(w[:1] in WHITE_SPACE for w in fresh):
+            # White space after a space belongs to one run with it, and an empty word stands for another space.
+            return self._encode_pieces([text])[0] + END_ID
+        self.words.update(zip(fresh, self._encode_pieces([" " + w for w in fresh])))
+        out = self._encode_pieces([first])[0] + b"".join(map(self.words.__getitem__, words)) + END_ID
+        for w in fresh:
+            if len(w) > LONGEST:
+                del self.words[w]
         return out
 
+    def _encode_pieces(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part, put together from those of its pieces."""
+        known, cut = self.pieces, [PIECE.findall(part) for part in parts]
+        fresh = list({piece for pieces in cut for piece in pieces if piece not in known})
+        if fresh:
+            for piece, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+                known[piece] = array("I", e.ids).tobytes()
+        ids = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        for piece in fresh:
+            if len(piece) > LONGEST:
+                del known[piece]
+        return ids
+
 
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a vocabulary file, kept over its tasks."""
