@@ -65,12 +65,17 @@ def picked_runs(hashes: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.transform(hashes, run))), 1, RUNS)
 
 
+def row_name(key: str, text: str) -> Column:
+    """Tells rows apart that share a key but not their text."""
+    return F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text")).alias("doc")
+
+
 def sketched_lines(documents: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
     """Every line that has a word: doc, at (from 0), id (hash of its normal form), size (words), odd and runs.
 
     Lines of fewer than ``min_words`` words have no runs, so they meet no similar line.
     """
-    lines = documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    lines = documents.select(row_name(key, text), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     # As a generated column the normal form is made once, not again in the filter.
     lines = lines.select("doc", "at", F.explode(F.array(normal_line(F.col("line")))).alias("line"))
     lines = lines.filter("line != ''").select(
@@ -114,11 +119,15 @@ def verified_links(documents: DataFrame, key: str, text: str, distinct: DataFram
     groups = connected_components(links).withColumnRenamed("node", "id")
     grouped = met.join(groups, "id", "left").select("key", "id", "odd", "size", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    grouped = write_table(grouped.join(mixed, "key", "left_semi"), scratch_path(spark, "grouped-lines"))
+    grouped = grouped.join(mixed, "key", "left_semi").join(texts, "id")
+    grouped = write_table(grouped, scratch_path(spark, "grouped-lines"))
+    # The words are compared within the join, at the first run that two lines share, so only similar lines come out of it.
     across = grouped.alias("l").join(
-        grouped.alias("r"), F.expr("l.key = r.key AND l.group < r.group") & close("l.", "r.", similarity)
-    ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-    return links.unionByName(similar(across, texts, similarity))
+        grouped.alias("r"),
+        F.expr("l.key = r.key AND l.group < r.group") & close("l.", "r.", similarity)
+        & F.expr("array_min(array_intersect(l.runs, r.runs)) = l.key") & spared("l.line", "r.line", similarity),
+    ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    return links.unionByName(across)
 
 
 def close(one: str, other: str, similarity: float) -> Column:
@@ -155,14 +164,16 @@ def links_to_hubs(met: DataFrame, similarity: float) -> DataFrame:
 
 
 def line_texts(documents: DataFrame, key: str, text: str, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Words of the lines whose ``id`` is in ``wanted``, a character for each, read where each line occurs first."""
+    """Runs and words of the lines whose ``id`` is in ``wanted``, a character for each word, read where each line occurs first."""
     wanted = distinct.join(wanted.select("id").distinct(), "id")
     places = wanted.groupBy(F.col("first.doc").alias("doc")).agg(
-        F.collect_set(F.struct("first.at", "id")).alias("places")
+        F.collect_set(F.struct("first.at", "id", "runs")).alias("places")
     )
-    found = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(places, "doc")
+    found = documents.select(row_name(key, text), F.col(text).alias("text")).join(places, "doc")
     picked = let(F.split("text", "\n"), lambda lines: F.transform(
-        "places", lambda p: F.struct(p["id"].alias("id"), word_codes(normal_line(F.get(lines, p["at"]))).alias("line"))
+        "places", lambda p: F.struct(
+            p["id"].alias("id"), p["runs"].alias("runs"), word_codes(normal_line(F.get(lines, p["at"]))).alias("line")
+        )
     ))
     return found.select(F.inline(picked)).dropDuplicates(["id"])
 
@@ -176,12 +187,17 @@ def word_codes(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
 
 
-def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose edits spare enough words of the longer line."""
-    joined = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    allowed = f"cast(floor(greatest(length(x), length(y)) * {1 - similarity:.6f} + 1e-9) as int)"
+def spared(one: str, other: str, similarity: float) -> Column:
+    """Whether the edits between two lines spare enough words of the longer one."""
+    allowed = f"cast(floor(greatest(length({one}), length({other})) * {1 - similarity:.6f} + 1e-9) as int)"
     # The distance is -1 beyond the allowed number of edits.
-    return joined.filter(f"levenshtein(x, y, {allowed}) >= 0").select("a", "b")
+    return F.expr(f"levenshtein({one}, {other}, {allowed}) >= 0")
+
+
+def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose lines are similar."""
+    of_a, of_b = (texts.select(F.col("id").alias(side), F.col("line").alias(line)) for side, line in (("a", "x"), ("b", "y")))
+    return pairs.join(of_a, "a").join(of_b, "b").filter(spared("x", "y", similarity)).select("a", "b")
 
 
 def drop_repeated_lines(
@@ -193,14 +209,14 @@ def drop_repeated_lines(
     Lines of fewer than ``min_words`` words go only where they repeat exactly,
     and lines without a word always stay.
     A document may end up with an empty text; NULL and empty texts stay as they
-    are, and so do rows with a NULL key. Rows that share a key are treated
-    alike. An empty table stays empty. An existing ``n_lines_removed`` is
+    are, and so do rows with a NULL key. Of rows that share a key, those with
+    the same text are treated alike. An empty table stays empty. An existing ``n_lines_removed`` is
     replaced.
     """
     documents = documents.drop("n_lines_removed")
     places = repeated_line_places(documents.filter(F.col(key).isNotNull()), key, text, min_words, similarity)
-    gone = places.groupBy(F.col("doc").alias(key)).agg(F.collect_set("at").alias("gone_lines"))
-    joined = documents.join(gone, key, "left")
+    gone = places.groupBy(F.col("doc").alias("gone_from")).agg(F.collect_set("at").alias("gone_lines"))
+    joined = documents.join(gone, row_name(key, text) == F.col("gone_from"), "left")
     kept = let(F.split(text, "\n"), lambda lines: F.array_join(
         F.transform(
             F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone_lines")), lambda i: F.get(lines, i)
