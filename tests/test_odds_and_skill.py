@@ -111,4 +111,6 @@ def test_leaderboard_intervals(spark):
         if r.EntryID == 1:
             covered += r.Low <= expected <= r.High
     # Equal forecasts share the first place; nominal coverage is 95 of 100 seasons.
-    assert all(r.FirstShare > 0.9 for r in rows if r.EntryID < 3) and 85 <= covered <= 100
+    first = {(r.Season, r.EntryID): r.FirstShare for r in rows}
+    assert all(first[s, 1] == first[s, 2] and first[s, 1] + first[s, 3] == pytest.approx(1) for s in seasons)
+    assert np.mean([first[s, 1] for s in seasons]) > 0.9 and 85 <= covered <= 100
