@@ -23,7 +23,7 @@ WHITE_SPACE = "".join(
 PIECE = re.compile(
     rf"[{WHITE_SPACE}]*[A-Za-z]+(?=[.,;:!?{WHITE_SPACE}]|\Z)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
 )
-# Words and pieces remembered by one Python worker, about 200 bytes each, and the length of the longest one worth it.
+# Pieces remembered by one Python worker, about 200 bytes each, and the length of the longest one worth it.
 REMEMBERED = 1_500_000
 LONGEST = 64
 # Id appended to every document.
@@ -38,7 +38,7 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, with a bounded memory of words and pieces."""
+    """Encodes texts to little-endian unsigned 32-bit ids, with a bounded memory of pieces."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -46,41 +46,52 @@ class Encoder:
         # One thread per task: Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.pieces: dict[str, bytes] = {}
-        # What stands between two spaces, with the space before it.
+        # Ids of what follows a space, the space included, and of all other pieces.
         self.words: dict[str, bytes] = {}
+        self.others: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text, then the end id. NULL counts as empty."""
         if not text:
             return END_ID
-        if len(self.pieces) + len(self.words) > REMEMBERED:
-            self.pieces.clear()
+        if len(self.words) + len(self.others) > REMEMBERED:
             self.words.clear()
+            self.others.clear()
         first, *words = text.split(" ")
-        fresh = set(words).difference(self.words)
-        if any(w[:1] in WHITE_SPACE for w in fresh):
+        unknown = set(words).difference(self.words)
+        if any(w[:1] in WHITE_SPACE for w in unknown):
             # White space after a space belongs to one run with it, and an empty word stands for another space.
-            return self._encode_pieces([text])[0] + END_ID
-        self.words.update(zip(fresh, self._encode_pieces([" " + w for w in fresh])))
-        out = self._encode_pieces([first])[0] + b"".join(map(self.words.__getitem__, words)) + END_ID
-        for w in fresh:
-            if len(w) > LONGEST:
-                del self.words[w]
+            first, words, unknown = text, [], ()
+        cut = {w: PIECE.findall(" " + w) for w in unknown}
+        opening = PIECE.findall(first)
+        fresh = {p for pieces in (opening, *cut.values()) for p in pieces if not self._knows(p)}
+        passing = self._learn(list(fresh))
+        for w, pieces in cut.items():
+            if len(pieces) > 1:
+                self.words[w] = b"".join(map(self._ids, pieces))
+                # A word with a new piece is rare; its pieces are remembered, but not their combination.
+                if len(w) > LONGEST or not fresh.isdisjoint(pieces):
+                    passing.append((self.words, w))
+        out = b"".join(map(self._ids, opening)) + b"".join(map(self.words.__getitem__, words)) + END_ID
+        for known, piece in passing:
+            known.pop(piece, None)
         return out
 
-    def _encode_pieces(self, parts: list[str]) -> list[bytes]:
-        """Ids of each part, put together from those of its pieces."""
-        known, cut = self.pieces, [PIECE.findall(part) for part in parts]
-        fresh = list({piece for pieces in cut for piece in pieces if piece not in known})
-        if fresh:
-            for piece, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                known[piece] = array("I", e.ids).tobytes()
-        ids = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
-        for piece in fresh:
+    def _knows(self, piece: str) -> bool:
+        return piece[1:] in self.words if piece[0] == " " else piece in self.others
+
+    def _ids(self, piece: str) -> bytes:
+        return self.words[piece[1:]] if piece[0] == " " else self.others[piece]
+
+    def _learn(self, fresh: list[str]) -> list[tuple[dict[str, bytes], str]]:
+        """Encode new pieces; returns those too long to be worth remembering, with where they are kept meanwhile."""
+        long = []
+        for piece, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+            known, name = (self.words, piece[1:]) if piece[0] == " " else (self.others, piece)
+            known[name] = array("I", e.ids).tobytes()
             if len(piece) > LONGEST:
-                del known[piece]
-        return ids
+                long.append((known, name))
+        return long
 
 
 def encoder(path: str) -> Encoder:
