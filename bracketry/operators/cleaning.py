@@ -57,14 +57,15 @@ def latest_versions(valid: DataFrame, columns: list[str]) -> DataFrame:
     Ties on UpdatedAt go to the greatest row by the remaining columns, so the
     pick is deterministic. The result keeps ``columns`` unchanged.
     """
-    fixed = ("Division", "Season", "DayNum")
-    others = [c for c in columns if c not in fixed and c != "UpdatedAt"]
-    latest = (
-        with_game_key(valid)
-        .groupBy(*GAME_KEY)
-        .agg(F.expr("max(struct(" + ", ".join(f"`{c}`" for c in ["UpdatedAt", *others]) + ")) AS _v"))
-    )
-    return latest.selectExpr(*[f"`{c}`" if c in fixed else f"_v.`{c}` AS `{c}`" for c in columns])
+    latest = latest_by_game(valid, columns, "_v")
+    return latest.selectExpr(*[f"`{c}`" if c in GAME_KEY else f"_v.`{c}` AS `{c}`" for c in columns])
+
+
+def latest_by_game(valid: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """The game key, and a struct ``name`` of the other ``columns`` in the version that ``latest_versions`` picks."""
+    others = [c for c in columns if c not in GAME_KEY and c != "UpdatedAt"]
+    version = ", ".join(f"`{c}`" for c in ["UpdatedAt", *others])
+    return with_game_key(valid).groupBy(*GAME_KEY).agg(F.expr(f"max(struct({version})) AS {name}"))
 
 
 def clean_results(results: DataFrame, teams: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -130,6 +130,56 @@ def predict_extended(train: DataFrame, score: DataFrame) -> DataFrame:
     )
 
 
+def candidate_models(division: str, conferences: Sequence[str]) -> dict[str, list[str]]:
+    """Features of every kind of model that is compared; two of them differ only in their training rows."""
+    quadrants = {"quadrants": list(QUADRANTS)} if is_mens(division) else {}
+    own = quadrants | {"depth": list(DEPTH), "conference": list(conferences)}
+    more = {"reference": [], "symmetric": []} | own | {"extended": [f for features in own.values() for f in features]}
+    return {name: [*model_features(division), *features] for name, features in more.items()}
+
+
+class PastGames:
+    """A division's tournament games as rows of numbers, two per game, from which every kind of model is fitted."""
+
+    def __init__(self, division: str, rows: pd.DataFrame):
+        rows = rows.sort_values(["Season", "TeamID_1", "TeamID_2", "Result"], ignore_index=True)
+        features, conferences = all_features(division), _conferences(rows)
+        self.division, self.conferences, self.names = division, conferences, [*features, *conferences]
+        self.models = candidate_models(division, conferences)
+        self.x = feature_matrix(rows, features, conferences)
+        self.y, self.season = rows["Result"].to_numpy(float), rows["Season"].to_numpy()
+        # Both rows of a game hold the box-score differences of winner and loser.
+        self.same = np.where((self.y == 0)[:, None] & np.isin(self.names, DIFF12), -self.x, self.x)
+        self.once = (rows["TeamID_1"] < rows["TeamID_2"]).to_numpy()
+
+    def columns(self, model: str) -> list[int]:
+        return [self.names.index(f) for f in self.models[model]]
+
+    def fit(self, model: str, rows: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
+        known = self.x if model == "symmetric" else self.same
+        return fit(known[rows][:, self.columns(model)], self.y[rows])
+
+    def backtest(self) -> pd.DataFrame:
+        """Log loss of every tournament but the first by every kind of model, fitted on the earlier ones."""
+        out = []
+        for now in np.unique(self.season)[1:]:
+            before, test = self.season < now, (self.season == now) & self.once
+            for name in self.models:
+                p = win_chance(self.fit(name, before), self.x[test][:, self.columns(name)])
+                p = np.clip(p, LOSS_EPSILON, 1 - LOSS_EPSILON)
+                loss = -np.mean(self.y[test] * np.log(p) + (1 - self.y[test]) * np.log(1 - p))
+                out.append((self.division, now, name, before.sum() // 2, test.sum(), loss))
+        return pd.DataFrame(out, columns=["Division", "Season", "Model", "TrainGames", "Games", "LogLoss"])
+
+    def best_model(self) -> str:
+        """The kind with the least mean loss over all past games, to six decimals; the first by name of equal ones."""
+        past = self.backtest()
+        if past.empty:
+            return "reference"
+        sums = past.assign(Loss=past["LogLoss"] * past["Games"]).groupby("Model")[["Loss", "Games"]].sum()
+        return (sums["Loss"] / sums["Games"]).round(6).sort_index().idxmin()
+
+
 def season_backtest(games: DataFrame) -> DataFrame:
     """Log loss of every tournament by models that know only earlier ones: with other mirroring, and with further features.
 
@@ -138,31 +188,33 @@ def season_backtest(games: DataFrame) -> DataFrame:
     fits all of its seasons and models on ever longer parts of them.
     """
     ship_package(games.sparkSession)
+    return games.groupBy("Division").applyInPandas(
+        lambda key, rows: PastGames(key[0], rows).backtest(),
+        "Division string, Season int, Model string, TrainGames long, Games long, LogLoss double",
+    )
 
-    def replay(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        division = key[0]
-        rows = rows.sort_values(["Season", "TeamID_1", "TeamID_2", "Result"], ignore_index=True)
-        base, features, conferences = model_features(division), all_features(division), _conferences(rows)
-        own = {"depth": list(DEPTH), "conference": conferences}
-        own |= {"quadrants": list(QUADRANTS)} if is_mens(division) else {}
-        models = {"reference": [], "symmetric": []} | own | {"extended": [f for more in own.values() for f in more]}
-        x, names = feature_matrix(rows, features, conferences), [*features, *conferences]
-        y, season = rows["Result"].to_numpy(float), rows["Season"].to_numpy()
-        # Both rows of a game hold the box-score differences of winner and loser.
-        same = np.where((y == 0)[:, None] & np.isin(names, DIFF12), -x, x)
-        once = (rows["TeamID_1"] < rows["TeamID_2"]).to_numpy()
-        out = []
-        for now in np.unique(season)[1:]:
-            before, test = season < now, (season == now) & once
-            for name, more in models.items():
-                used = [names.index(f) for f in (*base, *more)]
-                known = x if name == "symmetric" else same
-                p = win_chance(fit(known[before][:, used], y[before]), x[test][:, used])
-                p = np.clip(p, LOSS_EPSILON, 1 - LOSS_EPSILON)
-                loss = -np.mean(y[test] * np.log(p) + (1 - y[test]) * np.log(1 - p))
-                out.append((division, now, name, before.sum() // 2, test.sum(), loss))
-        return pd.DataFrame(out, columns=["Division", "Season", "Model", "TrainGames", "Games", "LogLoss"])
 
-    return games.groupBy("Division").applyInPandas(
-        replay, "Division string, Season int, Model string, TrainGames long, Games long, LogLoss double"
+def predict_by_best_model(games: DataFrame, score: DataFrame, limit: float) -> DataFrame:
+    """Division, Model, ID and Pred of every row to score, by the kind of model that did best on the division's past games.
+
+    ``games`` is as in ``season_backtest``. Predictions are kept within
+    ``limit``. Fails on a missing or infinite feature that a model uses, and
+    where a division to score has no past games.
+    """
+    ship_package(games.sparkSession)
+
+    def predict(key: tuple, known: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame({"Division": [], "Model": [], "ID": [], "Pred": []})
+        if known.empty:
+            raise ValueError(f"no training rows for {key[0]}")
+        past = PastGames(key[0], known)
+        best = past.best_model()
+        used = past.models[best]
+        x = feature_matrix(rows, [f for f in used if f not in past.conferences], [f for f in used if f in past.conferences])
+        chance = np.clip(win_chance(past.fit(best), x), 1 - limit, limit)
+        return pd.DataFrame({"Division": key[0], "Model": best, "ID": rows["ID"], "Pred": chance})
+
+    return games.groupBy("Division").cogroup(score.groupBy("Division")).applyInPandas(
+        predict, "Division string, Model string, ID string, Pred double"
     )

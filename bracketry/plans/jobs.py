@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketry.operators import (
-    brackets, cleaning, extended, forecast_skill, forecasts, grouped_logistic, metrics, models, pairs, quadrants, rankings, ratings, records,
+    brackets, cleaning, conflicts, extended, forecast_skill, forecasts, grouped_logistic, metrics, models, pairs, quadrants, rankings, ratings, records,
     seeds, teams,
 )
 from bracketry.operators import profile as profiles
@@ -80,6 +80,12 @@ def corrected_games(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.corrected_games(t.season_results, t.teams)
 
 
+def box_score_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Games on which the delivered scores and box scores disagree, one row per game and problem."""
+    t = Tables(spark, root)
+    return conflicts.box_score_conflicts(t.season_results, t.season_box, t.teams)
+
+
 def late_results(spark: SparkSession, root: str, min_days: int = 3) -> DataFrame:
     """Clean games whose current version was delivered at least ``min_days`` after play."""
     t = Tables(spark, root)
@@ -778,10 +784,32 @@ def predict_extended(spark: SparkSession, root: str, mirror: str = "reference",
     return preds
 
 
+def _past_games(t: Tables, profile: DataFrame, more: DataFrame) -> DataFrame:
+    """Two rows per tournament game with every feature, each changing sign between them."""
+    games = pairs.training_frame(_clean_tourney(t), profile, 2, "symmetric")
+    return extended.with_extension(games, more, "TeamID_1", "TeamID_2")
+
+
 def season_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Log loss of every past tournament by models trained on earlier ones only, per kind of model."""
     t = Tables(spark, root)
     profile = _frozen(_profile(t))
-    games = pairs.training_frame(_clean_tourney(t), profile, 2, "symmetric")
-    games = extended.with_extension(games, _extended_profile(t, profile), "TeamID_1", "TeamID_2")
-    return extended.season_backtest(games)
+    return extended.season_backtest(_past_games(t, profile, _extended_profile(t, profile)))
+
+
+def best_model_submission(
+    spark: SparkSession, root: str, limit: float = forecasts.DEFAULT_LIMIT, out: str | None = None
+) -> DataFrame:
+    """Predictions of the current season by the kind of model that did best on each division's past tournaments.
+
+    One ``ID,Pred`` CSV per division is written under ``out``, or under
+    ``submissions/best`` in the output root, replacing earlier ones.
+    """
+    t = Tables(spark, root)
+    profile = _frozen(_profile(t))
+    more = _frozen(_extended_profile(t, profile))
+    current = pairs.scoring_frame(pairs.matchup_pairs(t.matchups.filter("Stage = 2")), profile)
+    current = extended.with_extension(current, more, "t1_id", "t2_id")
+    preds = _frozen(extended.predict_by_best_model(_past_games(t, profile, more), current, limit))
+    write_submissions(preds, out or f"{output_root(spark)}/submissions/best", ["Division"])
+    return preds

@@ -6,7 +6,9 @@ import pytest
 
 from bracketry.operators import extended, grouped_logistic, pairs
 from bracketry.plans import jobs
+from bracketry.sources.tables import Tables
 from tests.builders import HAND_GAMES, hand_folder, result_row
+from tests.conftest import sf
 
 
 def games(division, seasons, seed, per_season=16):
@@ -60,6 +62,43 @@ def test_later_seasons_do_not_change_a_backtest(spark):
     assert all(again[k] != v for k, v in by_key.items() if k[1] == 2013)
 
 
+def test_the_best_model_of_the_past_predicts_the_present(spark):
+    # A third division has a single season, so nothing to compare models on.
+    known = pd.concat([games("M", range(2010, 2014), 5), games("W", range(2011, 2014), 6), games("X", [2013], 7)])
+    score = pd.concat([games(d, [2014], seed) for seed, d in enumerate("MWX", 8)])
+    score["ID"] = [f"{i}" for i in range(len(score))]
+    past = spark.createDataFrame(known)
+    got = extended.predict_by_best_model(past, spark.createDataFrame(score), 0.9).toPandas().set_index("ID")
+    replayed = extended.season_backtest(past).toPandas()
+    assert len(got) == len(score) and got["Pred"].between(0.1 - 1e-12, 0.9 + 1e-12).all()
+    for division in "MWX":
+        own = replayed[replayed["Division"] == division]
+        losses = {m: round(np.average(g["LogLoss"], weights=g["Games"]), 6) for m, g in own.groupby("Model")}
+        best = min(losses, key=lambda m: (losses[m], m)) if losses else "reference"
+        rows, new = known[known["Division"] == division], score[score["Division"] == division]
+        assert set(got.loc[new["ID"], "Model"]) == {best}
+        conferences = ["a", "b", "c"]
+        features, sides = extended.candidate_models(division, conferences)[best], []
+        for frame in (rows, new):
+            frame = frame.assign(**{c: (frame["Conference_1"] == c) * 1.0 - (frame["Conference_2"] == c) * 1.0 for c in conferences})
+            sides.append(frame)
+        if best != "symmetric":
+            lost = sides[0]["Result"] == 0
+            sides[0][pairs.DIFF12] = sides[0][pairs.DIFF12].where(~lost, -sides[0][pairs.DIFF12])
+        model = extended.fit(sides[0][features].to_numpy(float), sides[0]["Result"].to_numpy(float))
+        want = np.clip(extended.win_chance(model, sides[1][features].to_numpy(float)), 0.1, 0.9)
+        assert got.loc[new["ID"], "Pred"].to_numpy() == pytest.approx(want, abs=1e-6)
+
+
+def test_best_model_keeps_the_predictions_of_its_kind(spark):
+    folder = sf("sf0.001")
+    best = {r.ID: r for r in jobs.best_model_submission(spark, folder).collect()}
+    assert best.keys() == {r.ID for r in Tables(spark, folder).matchups.filter("Stage = 2").collect()}
+    for kind, job in {"reference": jobs.predict_every_division, "extended": jobs.predict_extended}.items():
+        own = {r.ID: r.Pred for r in job(spark, folder).collect()}
+        assert all(r.Pred == pytest.approx(min(max(own[i], 0.02), 0.98), abs=1e-6) for i, r in best.items() if r.Model == kind)
+
+
 def test_extended_profile_of_hand_made_games(spark):
     ranks = [("M", 2015, 133, "POM", team, rank) for rank, team in enumerate([1102, 1103, *range(1, 11)], 1)]
     folder = hand_folder(spark, {

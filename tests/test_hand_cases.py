@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from bracketry.plans import jobs
-from tests.builders import hand_folder, result_row, teams_rows, ts, write_folder
+from tests.builders import HAND_GAMES, box_row, hand_folder, result_row, teams_rows, ts, write_folder
 
 ERRORS = (PySparkException, Py4JJavaError)
 
@@ -198,3 +198,15 @@ def test_tourney_consistency_problems(spark):
     folder = write_folder(spark, {"teams": teams_rows([1101, 1102, 1103]), "tourney_seeds": seeds, "tourney_results": games})
     got = sorted((r["TeamID"], r["Problem"]) for r in jobs.tourney_consistency(spark, folder).collect())
     assert got == [(1102, "lost_twice"), (1102, "played_after_loss"), (1103, "played_after_loss"), (1103, "unseeded")]
+
+
+def test_every_kind_of_conflict_between_scores_and_box_scores(spark):
+    one, two, three, four = HAND_GAMES
+    swapped = (two[0], two[1], two[4], two[3], two[2], two[5], *two[6:])
+    # Game 1: other loser's score, and points that no longer add up; 2: other winner; 3: no box score; 4: no result.
+    results = [result_row(one), result_row(swapped), result_row(three), result_row((2014, *three[1:]))]
+    boxes = [box_row((*one[:5], 69, *one[6:])), box_row(two), box_row(four)]
+    folder = hand_folder(spark, {"season_results": results, "season_box": boxes})
+    got = {(r.DayNum, r.Problem) for r in jobs.box_score_conflicts(spark, folder).collect()}
+    points = {(g[1], "points") for g in (two, four) if g[3] != 2 * g[8] + g[10] + g[12] or g[5] != 2 * g[21] + g[23] + g[25]}
+    assert got == {(10, "score"), (10, "points"), (20, "winner"), (30, "no_box"), (40, "no_result")} | points

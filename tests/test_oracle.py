@@ -2,7 +2,7 @@
 
 import pytest
 
-from bracketry.operators import cleaning, forecasts, metrics, pairs, rankings, records, seeds
+from bracketry.operators import cleaning, conflicts, forecasts, metrics, pairs, rankings, records, seeds
 from bracketry.plans import jobs
 from tests.conftest import sf
 from tests.oracle import assert_same, duck
@@ -12,6 +12,7 @@ CASES = {
     "clean_tourney_results": (jobs.clean_tourney_results, cleaning.CLEAN_TOURNEY_RESULTS_SQL),
     "quarantine_invalid_results": (jobs.quarantine_invalid_results, cleaning.QUARANTINE_SQL),
     "corrected_games": (jobs.corrected_games, cleaning.CORRECTED_GAMES_SQL),
+    "box_score_conflicts": (jobs.box_score_conflicts, conflicts.BOX_SCORE_CONFLICTS_SQL),
     "late_results": (jobs.late_results, cleaning.LATE_RESULTS_SQL),
     "team_record": (jobs.team_record, records.TEAM_RECORD_SQL),
     "team_game_log": (jobs.team_game_log, records.TEAM_GAME_LOG_SQL),
