@@ -28,41 +28,50 @@ MIN_WORDS = 5
 SIMILARITY = 0.8
 # Runs under which a line is entered.
 RUNS = 8
-# Runs of three words with fewer letters in all are picked last: short words are common.
-RUN_LETTERS = 18
+# Runs that start with a word of fewer letters are picked last: short words are common.
+START_LETTERS = 6
 SALTS = 32
 # ASCII characters other than letters and digits.
-MARKS = r"[\x00-/:-@\[-`{-\x7F]+"
+MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+MARK = r"[\x00-/:-@\[-`{-\x7F]+"
+# Bits of a number that hold the place of a word; the rest hold its hash.
+PLACE = (1 << 24) - 1
 
 
 def normal_line(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), MARKS, " "))
+    """The line in small letters, without marks and white space at its ends."""
+    return F.btrim(F.lower(line), F.lit(MARKS))
 
 
-def word_hash(word: Column) -> Column:
-    """Hash of a word, with its length (15 at most) in the lowest four bits."""
-    return F.xxhash64(word).bitwiseAND(F.lit(-16)).bitwiseOR(F.least(F.char_length(word), F.lit(15)).cast("long"))
+def words_of_line(line: Column) -> Column:
+    """Words of a line that ``normal_line`` returned. Lines with equal words are the same line."""
+    return F.split(line, MARK)
 
 
-def odd_words(hashes: Column) -> Column:
+def odd_words(words: Column) -> Column:
     """64 bits, each telling whether an odd number of words falls on it. An edit of one word changes two at most."""
-    place = lambda h: F.shiftright(h, 4).bitwiseAND(F.lit(63)).cast("int")
     one = F.lit(1).cast("long")
     return F.aggregate(
-        hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, place(h)))
+        words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(w)))
     )
 
 
-def picked_runs(hashes: Column) -> Column:
-    """Hashes of the first ``RUNS`` runs of three words; the line's end runs on into its start."""
+def picked_runs(words: Column) -> Column:
+    """Hashes of ``RUNS`` runs of three words: those whose first words come first in the order of their hashes.
 
-    def run(one: Column, at: Column) -> Column:
-        two, three = (F.get(hashes, (at + i) % F.size(hashes)) for i in (1, 2))
-        letters = sum((h.bitwiseAND(F.lit(15)) for h in (two, three)), one.bitwiseAND(F.lit(15)))
-        last = F.when(letters < RUN_LETTERS, F.lit(1 << 62)).otherwise(F.lit(0).cast("long"))
-        return F.shiftrightunsigned(F.xxhash64(one, two, three), 2).bitwiseOR(last)
+    The line's end runs on into its start.
+    """
+
+    def rank(word: Column, at: Column) -> Column:
+        """Place of the word under its hash; negative, and so first, for longer words."""
+        number = F.xxhash64(word).bitwiseAND(F.lit((1 << 63) - 1 - PLACE)).bitwiseOR(at.cast("long"))
+        return F.when(F.octet_length(word) < START_LETTERS, number).otherwise(-number)
+
+    def run(number: Column) -> Column:
+        at = F.abs(number).bitwiseAND(F.lit(PLACE)).cast("int")
+        return F.xxhash64(*[F.get(words, (at + i) % F.size(words)) for i in range(3)])
 
-    return F.slice(F.sort_array(F.array_distinct(F.transform(hashes, run))), 1, RUNS)
+    return F.array_distinct(F.transform(F.slice(F.sort_array(F.transform(words, rank)), 1, RUNS), run))
 
 
 def row_name(key: str, text: str) -> Column:
@@ -76,16 +85,13 @@ def sketched_lines(documents: DataFrame, key: str, text: str, min_words: int) ->
     Lines of fewer than ``min_words`` words have no runs, so they meet no similar line.
     """
     lines = documents.select(row_name(key, text), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    # As a generated column the normal form is made once, not again in the filter.
-    lines = lines.select("doc", "at", F.explode(F.array(normal_line(F.col("line")))).alias("line"))
-    lines = lines.filter("line != ''").select(
-        "doc", "at", F.xxhash64("line").alias("id"), F.split("line", " ").alias("words")
-    ).withColumn("size", F.size("words"))
-    sketch = F.transform(F.array(F.transform("words", word_hash)), lambda hashes: F.struct(
-        odd_words(hashes).alias("odd"),
-        F.when(F.size(hashes) >= min_words, picked_runs(hashes)).otherwise(F.array().cast("array<bigint>")).alias("runs"),
-    ))
-    return lines.select("doc", "at", "id", "size", F.inline(sketch))
+    # As generated columns the normal form and the words are made once, not again in what follows.
+    lines = lines.select("doc", "at", F.explode(F.array(normal_line(F.col("line")))).alias("line")).filter("line != ''")
+    lines = lines.select("doc", "at", F.explode(F.array(words_of_line(F.col("line")))).alias("words"))
+    runs = F.when(F.size("words") >= min_words, picked_runs(F.col("words"))).otherwise(F.array().cast("array<bigint>"))
+    return lines.select(
+        "doc", "at", F.xxhash64("words").alias("id"), F.size("words").alias("size"), odd_words(F.col("words")).alias("odd"), runs.alias("runs")
+    )
 
 
 def repeated_line_places(documents: DataFrame, key: str, text: str, min_words: int, similarity: float) -> DataFrame:
@@ -184,7 +190,7 @@ def word_codes(line: Column) -> Column:
     Different words share one of 32,000 characters by rare chance only.
     """
     code = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(32_000)) + 256), 4, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(words_of_line(line), code), "")), "UTF-16BE")
 
 
 def spared(one: str, other: str, similarity: float) -> Column:
