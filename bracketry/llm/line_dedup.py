@@ -31,6 +31,8 @@ RUNS = 8
 # Runs that start with a word of fewer letters are picked last: short words are common.
 START_LETTERS = 6
 SALTS = 32
+# Lines under one run that a task compares with all others under it.
+PART_LINES = 512
 # ASCII characters other than letters and digits.
 MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 MARK = r"[\x00-/:-@\[-`{-\x7F]+"
@@ -124,13 +126,16 @@ def verified_links(documents: DataFrame, key: str, text: str, distinct: DataFram
     # What the most frequent lines have joined needs no further look; only pairs across groups do.
     groups = connected_components(links).withColumnRenamed("node", "id")
     grouped = met.join(groups, "id", "left").select("key", "id", "odd", "size", F.coalesce("component", "id").alias("group"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    grouped = grouped.join(mixed, "key", "left_semi").join(texts, "id")
-    grouped = write_table(grouped, scratch_path(spark, "grouped-lines"))
+    mixed = grouped.groupBy("key").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count("*") / PART_LINES).cast("int").alias("parts")
+    ).filter("low < high").select("key", "parts")
+    grouped = write_table(grouped.join(mixed, "key").join(texts, "id"), scratch_path(spark, "grouped-lines"))
+    # The lines of a common run are dealt over tasks, each of which compares its part with all of them.
+    part, every = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     # The words are compared within the join, at the first run that two lines share, so only similar lines come out of it.
-    across = grouped.alias("l").join(
-        grouped.alias("r"),
-        F.expr("l.key = r.key AND l.group < r.group") & close("l.", "r.", similarity)
+    across = grouped.withColumn("part", part).alias("l").join(
+        grouped.withColumn("part", every).alias("r"),
+        F.expr("l.key = r.key AND l.part = r.part AND l.group < r.group") & close("l.", "r.", similarity)
         & F.expr("array_min(array_intersect(l.runs, r.runs)) = l.key") & spared("l.line", "r.line", similarity),
     ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
     return links.unionByName(across)
