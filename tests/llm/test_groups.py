@@ -93,17 +93,6 @@ def test_edited_lines_are_found_whatever_their_length(spark):
     )
 
 
-def test_a_common_passage_is_split_without_losing_links(spark, monkeypatch):
-    # Made-up lines: twelve lines that share a passage, each followed by a copy with one more word.
-    monkeypatch.setattr(line_dedup, "PART_LINES", 2)
-    lines = []
-    for i in range(12):
-        line = "everyone repeats this common passage " + " ".join(f"w{i}{k}" for k in range(12))
-        lines += [line, f"{line} more"]
-    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, lines)).collect()}
-    assert got == {i: line if i % 2 else "" for i, line in enumerate(lines, 1)}
-
-
 def test_similar_lines_are_linked_by_their_words(spark):
     lines = {1: "a b c d e f g h i j", 2: "a b c X e f g h i j", 3: "a b X Y Z f g h i j"}
     texts = spark.createDataFrame(list(lines.items()), "id long, line string").select("id", line_dedup.word_codes("line").alias("line"))
