@@ -56,8 +56,12 @@ def outcomes(tourney_games: DataFrame) -> DataFrame:
 
 def played(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     """Unique forecasts of played IDs with their outcome y and loss (NULL where Pred is NULL)."""
-    f = forecasts.select("EntryID", "ID", "Pred", *split_matchup_id("ID"))
-    return f.join(results, ["Season", "t1_id", "t2_id"], "inner").withColumn(
+    return with_loss(forecasts.select("EntryID", "ID", "Pred", *split_matchup_id("ID")), results)
+
+
+def with_loss(forecasts: DataFrame, results: DataFrame) -> DataFrame:
+    """Forecasts with the parts of their ID, of played IDs only, with outcome y and loss."""
+    return forecasts.join(results, ["Season", "t1_id", "t2_id"], "inner").withColumn(
         "loss", F.when(F.col("Pred").isNotNull(), log_loss_term("y", "Pred"))
     )
 
@@ -100,8 +104,18 @@ def score_forecasts(forecasts: DataFrame, results: DataFrame, matchups: DataFram
 def forecast_leaderboard(forecasts: DataFrame, results: DataFrame, matchups: DataFrame) -> DataFrame:
     """Log loss and place of every forecaster per division and season."""
     scored = played(unique_forecasts(forecasts), results).filter(F.col("Pred").isNotNull())
-    with_division = scored.join(matchups.select("ID", "Division"), "ID", "inner")
-    per_entry = with_division.groupBy("Division", "Season", "EntryID").agg(
+    return ranked_by_loss(scored.join(matchups.select("ID", "Division"), "ID", "inner"))
+
+
+def forecasts_by_division(forecasts: DataFrame, matchups: DataFrame) -> DataFrame:
+    """Unique forecasts that have a Pred, with their division and the parts of their ID: the leaderboard's input before any game."""
+    known = unique_forecasts(forecasts).filter(F.col("Pred").isNotNull()).select("EntryID", "ID", "Pred", *split_matchup_id("ID"))
+    return known.join(matchups.select("ID", "Division"), "ID", "inner").drop("ID")
+
+
+def ranked_by_loss(scored: DataFrame) -> DataFrame:
+    """Mean loss and place of every forecaster per division and season of scored forecasts."""
+    per_entry = scored.groupBy("Division", "Season", "EntryID").agg(
         F.count(F.lit(1)).alias("Scored"), F.avg("loss").alias("LogLoss")
     )
     place = F.rank().over(Window.partitionBy("Division", "Season").orderBy("LogLoss"))

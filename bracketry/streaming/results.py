@@ -9,6 +9,7 @@ earlier version whenever it comes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from bracketry.operators import cleaning, forecasts, records
 from bracketry.operators.records import TEAM_SEASON
+from bracketry.session import scratch_path
 from bracketry.sources.schemas import SEASON_RESULTS
+from bracketry.sources.sinks import write_table
 from bracketry.streaming import changelog
 
 # Change logs are folded into a new base after this many batches, so that a
@@ -70,9 +73,16 @@ def merge_results(batch: DataFrame, batch_id: int, teams: DataFrame, table: str,
     return changelog.read_batch(batch.sparkSession, table, batch_id, GAMES_LOG_SCHEMA)
 
 
-def read_games(spark: SparkSession, table: str) -> DataFrame:
-    """Current clean games of a change-log table: the latest valid version of every game."""
+def read_games(spark: SparkSession, table: str, seasons: DataFrame | None = None) -> DataFrame:
+    """Current clean games of a change-log table: the latest valid version of every game.
+
+    ``seasons`` names those wanted, by Season or by Division and Season. They
+    are few, so every task that reads the log gets them all and passes over
+    other games before any are shuffled.
+    """
     rows = changelog.read_all(spark, table, GAMES_LOG_SCHEMA)
+    if seasons is not None:
+        rows = rows.join(F.broadcast(seasons.distinct()), seasons.columns, "left_semi")
     return changelog.current(rows, cleaning.GAME_KEY, VERSION_ORDER).select(*cleaning.RESULT_COLUMNS)
 
 
@@ -192,14 +202,21 @@ def start_leaderboard_stream(
 
     After each batch of games is merged, the leaderboard of every season that
     batch touched is recomputed from the current games and written as that
-    batch's changes.
+    batch's changes. The forecasts do not change meanwhile, so they are
+    prepared once, in a folder per season.
     """
 
+    @cache
+    def known() -> DataFrame:
+        prepared = forecasts.forecasts_by_division(outside, matchups)
+        return write_table(prepared, scratch_path(outside.sparkSession, "known-forecasts"), ["Season"])
+
     def refresh(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        seasons = changed.select("Season").distinct()
-        games = read_games(spark, games_table).join(seasons, "Season", "left_semi")
-        board = forecasts.forecast_leaderboard(outside, forecasts.outcomes(games), matchups)
+        seasons = [r.Season for r in changed.select("Season").distinct().collect()]
+        games = read_games(spark, games_table, changed.select("Season"))
+        forecast = known().filter(F.col("Season").isin(seasons))
+        board = forecasts.ranked_by_loss(forecasts.with_loss(forecast, forecasts.outcomes(games)))
         changelog.write_batch(board.select(*[f.name for f in LEADERBOARD_SCHEMA.fields]), board_table, batch_id)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             changelog.compact(spark, board_table, LEADERBOARD_SCHEMA, LEADERBOARD_KEY, [changelog.BATCH_COLUMN])

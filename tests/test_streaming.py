@@ -68,6 +68,25 @@ def test_team_records_stream_equals_batch(spark):
         assert abs(got[k][0] - want[k][0]) < 1e-12 and abs(got[k][1] - want[k][1]) < 1e-9
 
 
+def test_leaderboard_stream_prepares_the_forecasts_once(spark, monkeypatch):
+    t = Tables(spark, FOLDER)
+    base = tempfile.mkdtemp(prefix="bracketry-board-")
+    for df, landing in _land(t.tourney_results, f"{base}/landing", 3):
+        df.write.mode("append").parquet(landing)
+    calls, unique = [], results.forecasts.unique_forecasts
+    monkeypatch.setattr(results.forecasts, "unique_forecasts", lambda f: calls.append(f) or unique(f))
+    results.start_leaderboard_stream(
+        results.read_deliveries(spark, f"{base}/landing"), t.teams, t.forecasts, t.matchups,
+        f"{base}/games", f"{base}/board", f"{base}/ckpt",
+    ).awaitTermination()
+    assert len(calls) == 1
+    got = {tuple(r[:3]): r for r in results.read_leaderboard(spark, f"{base}/board").collect()}
+    want = {tuple(r[:3]): r for r in jobs.forecast_leaderboard(spark, FOLDER).collect()}
+    assert got.keys() == want.keys() and want
+    for k, r in want.items():
+        assert got[k].Scored == r.Scored and abs(got[k].LogLoss - r.LogLoss) < 1e-12
+
+
 def test_compaction_keeps_the_current_state(spark):
     t = Tables(spark, FOLDER)
     base = tempfile.mkdtemp(prefix="bracketry-compact-")
