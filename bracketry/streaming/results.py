@@ -158,7 +158,7 @@ def start_team_records_stream(
         touched = changed.select(
             "Division", "Season", F.explode(F.array("WTeamID", "LTeamID")).alias("TeamID")
         ).distinct()
-        games = read_games(spark, games_table).join(touched.select("Division", "Season").distinct(), ["Division", "Season"], "left_semi")
+        games = read_games(spark, games_table, changed.select("Division", "Season"))
         record = records.team_record(games).join(touched, TEAM_SEASON, "left_semi")
         changelog.write_batch(record.select(*[f.name for f in RECORD_SCHEMA.fields]), table, batch_id)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:

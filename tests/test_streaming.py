@@ -68,6 +68,19 @@ def test_team_records_stream_equals_batch(spark):
         assert abs(got[k][0] - want[k][0]) < 1e-12 and abs(got[k][1] - want[k][1]) < 1e-9
 
 
+def test_team_records_read_only_the_seasons_of_a_batch(spark):
+    t = Tables(spark, FOLDER)
+    base = tempfile.mkdtemp(prefix="bracketry-seasons-")
+    results.merge_results(t.season_results, 0, t.teams, f"{base}/games", None)
+    games = results.read_games(spark, f"{base}/games")
+    wanted = games.select("Division", "Season").limit(1).localCheckpoint()
+    few = results.read_games(spark, f"{base}/games", wanted)
+    division, season = wanted.first()
+    want = games.filter((F.col("Division") == division) & (F.col("Season") == season))
+    assert 0 < few.count() < games.count()
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_leaderboard_stream_prepares_the_forecasts_once(spark, monkeypatch):
     t = Tables(spark, FOLDER)
     base = tempfile.mkdtemp(prefix="bracketry-board-")
