@@ -8,10 +8,16 @@ group of lines stays: the first by document id and place.
 Similar lines share runs of three words, since an edit breaks three runs at
 most. Every line is entered under a few of its runs, picked in an order that
 is the same for all lines, so that similar lines nearly always pick a common
-one; lines of up to 14 words always do. Where many lines share a run, each is
+one; lines of up to 14 words always do. Where several lines share a run, each is
 first compared with the most frequent ones of its length; afterwards only
 lines that this left in different groups are compared with each other. That
 finds the same groups as comparing all pairs.
+
+A saying or a name occurs in very many lines that have nothing else in common.
+Of the lines that share such a common run, only those go on of whose runs enough
+occur elsewhere. They are entered under all their runs that are not common:
+similar lines share one of those too, unless both consist of common runs for a
+good part. Only lines of that kind still meet under the common run.
 """
 
 from __future__ import annotations
@@ -30,6 +36,10 @@ SIMILARITY = 0.8
 RUNS = 8
 # Runs that start with a word of fewer letters are picked last: short words are common.
 START_LETTERS = 6
+# Lines that may share a run before it counts as common.
+COMMON = 64
+# Runs of a line that an edit of one word breaks at most.
+BROKEN = 3
 SALTS = 32
 # ASCII characters other than letters and digits.
 MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -118,22 +128,41 @@ def repeated_line_places(documents: DataFrame, key: str, text: str, min_words: i
 def verified_links(documents: DataFrame, key: str, text: str, distinct: DataFrame, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar lines that share a picked run."""
     spark = documents.sparkSession
-    met = write_table(lines_that_meet(distinct, similarity), scratch_path(spark, "lines-that-meet"))
-    texts = write_table(line_texts(documents, key, text, distinct, met), scratch_path(spark, "near-line-texts"))
-    links = write_table(similar(links_to_hubs(met, similarity), texts, similarity), scratch_path(spark, "line-links"))
+    shared = write_table(shared_runs(distinct), scratch_path(spark, "shared-runs"))
+    crowded = shared.filter(F.col("lines") > COMMON).drop("lines")
+    met = write_table(close_lines(shared.filter(F.col("lines") <= COMMON).drop("lines"), similarity), scratch_path(spark, "close-lines"))
+    wanted = met.select("id").unionByName(crowded.select("id"))
+    texts = write_table(line_texts(documents, key, text, distinct, wanted), scratch_path(spark, "near-line-texts"))
+    rest = write_table(apart(crowded, texts, similarity), scratch_path(spark, "lines-apart"))
+    met = met.unionByName(rest.filter("common").drop("common"))
+    rest = rest.filter("NOT common").drop("common")
+    hubs = links_to_hubs(met.unionByName(rest), similarity)
+    links = write_table(similar(hubs, texts, similarity), scratch_path(spark, "line-links"))
     # What the most frequent lines have joined needs no further look; only pairs across groups do.
     groups = connected_components(links).withColumnRenamed("node", "id")
+    runs = distinct.select("id", "runs").join(texts, "id")
+    grouped = write_table(across_groups(met, groups).join(runs, "id"), scratch_path(spark, "grouped-lines"))
+    # The words are compared within the join, at the first picked run that two lines share, so only similar lines come out of it.
+    first = F.expr("array_min(array_intersect(l.runs, r.runs)) = l.key") & spared("l.line", "r.line", similarity)
+    across = pairs_across(grouped, similarity, first)
+    # A long line has many runs, so its words do not go along with each of them.
+    few = pairs_across(write_table(across_groups(rest, groups), scratch_path(spark, "grouped-rest")), similarity).distinct()
+    return links.unionByName(across).unionByName(similar(few, texts, similarity))
+
+
+def across_groups(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lines with their group, under the runs where lines of several groups meet."""
     grouped = met.join(groups, "id", "left").select("key", "id", "odd", "size", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    grouped = grouped.join(mixed, "key", "left_semi").join(texts, "id")
-    grouped = write_table(grouped, scratch_path(spark, "grouped-lines"))
-    # The words are compared within the join, at the first run that two lines share, so only similar lines come out of it.
-    across = grouped.alias("l").join(
-        grouped.alias("r"),
-        F.expr("l.key = r.key AND l.group < r.group") & close("l.", "r.", similarity)
-        & F.expr("array_min(array_intersect(l.runs, r.runs)) = l.key") & spared("l.line", "r.line", similarity),
-    ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-    return links.unionByName(across)
+    return grouped.join(mixed, "key", "left_semi")
+
+
+def pairs_across(grouped: DataFrame, similarity: float, alike: Column | None = None) -> DataFrame:
+    """Pairs ``a``, ``b`` of close lines of different groups under a run, for which ``alike`` holds."""
+    near = F.expr("l.key = r.key AND l.group < r.group") & close("l.", "r.", similarity)
+    return grouped.alias("l").join(grouped.alias("r"), near if alike is None else near & alike).select(
+        F.col("l.id").alias("a"), F.col("r.id").alias("b")
+    )
 
 
 def close(one: str, other: str, similarity: float) -> Column:
@@ -144,17 +173,47 @@ def close(one: str, other: str, similarity: float) -> Column:
     return (bits <= 2 * edits) & (shorter >= longer - edits)
 
 
-def lines_that_meet(distinct: DataFrame, similarity: float) -> DataFrame:
-    """Every line under each picked run it shares with a line close to it."""
+def shared_runs(distinct: DataFrame) -> DataFrame:
+    """Every line under each picked run that other lines picked too, with the number of ``lines`` that did."""
     keyed = distinct.select("id", "odd", "size", "n", F.explode("runs").alias("key"))
-    met = keyed.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).filter("lines > 1").drop("lines")
-    met = write_table(met, scratch_path(distinct.sparkSession, "shared-runs"))
-    # Many lines meet by chance. A line stays if at least one other is close.
-    return met.alias("l").join(
-        met.alias("r"), F.expr("l.key = r.key AND l.id != r.id") & close("l.", "r.", similarity), "left_semi"
+    return keyed.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).filter("lines > 1")
+
+
+def close_lines(shared: DataFrame, similarity: float) -> DataFrame:
+    """The lines under each run that may be similar to at least one other there. Many lines meet by chance."""
+    return shared.alias("l").join(
+        shared.alias("r"), F.expr("l.key = r.key AND l.id != r.id") & close("l.", "r.", similarity), "left_semi"
+    )
+
+
+def apart(crowded: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Lines that share a common run, under those of all their runs that a few of them share.
+
+    Similar lines have a share of ``1 - BROKEN * (1 - similarity)`` of their runs
+    in common, so a line with fewer runs that occur again is similar to none.
+    Where common runs alone make up that share of a line, it stays under its
+    common runs as well; ``common`` tells these rows.
+    """
+    lines = crowded.select("id", "odd", "size", "n").distinct().join(texts, "id")
+    runs = lines.select("id", "odd", "size", "n", F.explode(all_runs(F.col("line"))).alias("key"))
+    runs = runs.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).filter("lines > 1")
+    runs = write_table(runs, scratch_path(crowded.sparkSession, "runs-of-crowded-lines"))
+    least = F.col("size") * (1 - BROKEN * (1 - similarity)) - 1e-9
+    again = runs.groupBy("id", "size").agg(F.count("*").alias("again"), F.count_if(F.col("lines") > COMMON).alias("usual"))
+    few = runs.filter(F.col("lines") <= COMMON).drop("lines").distinct()
+    few = few.join(again.filter(F.col("again") >= least), "id", "left_semi").withColumn("common", F.lit(False))
+    return few.unionByName(
+        crowded.join(again.filter(F.col("usual") >= least), "id", "left_semi").withColumn("common", F.lit(True))
     )
 
 
+def all_runs(line: Column) -> Column:
+    """Hashes of all runs of three words of a line that ``word_codes`` returned; its end runs on into its start."""
+    return let(F.split(line, ""), lambda codes: F.transform(
+        codes, lambda code, i: F.xxhash64(code, *[F.get(codes, (i + step) % F.size(codes)) for step in (1, 2)])
+    ))
+
+
 def links_to_hubs(met: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of each line and the most frequent line of its length, or of the next, under a key.
 
@@ -170,16 +229,14 @@ def links_to_hubs(met: DataFrame, similarity: float) -> DataFrame:
 
 
 def line_texts(documents: DataFrame, key: str, text: str, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Runs and words of the lines whose ``id`` is in ``wanted``, a character for each word, read where each line occurs first."""
+    """Words of the lines whose ``id`` is in ``wanted``, a character for each word, read where each line occurs first."""
     wanted = distinct.join(wanted.select("id").distinct(), "id")
     places = wanted.groupBy(F.col("first.doc").alias("doc")).agg(
-        F.collect_set(F.struct("first.at", "id", "runs")).alias("places")
+        F.collect_set(F.struct("first.at", "id")).alias("places")
     )
     found = documents.select(row_name(key, text), F.col(text).alias("text")).join(places, "doc")
     picked = let(F.split("text", "\n"), lambda lines: F.transform(
-        "places", lambda p: F.struct(
-            p["id"].alias("id"), p["runs"].alias("runs"), word_codes(normal_line(F.get(lines, p["at"]))).alias("line")
-        )
+        "places", lambda p: F.struct(p["id"].alias("id"), word_codes(normal_line(F.get(lines, p["at"]))).alias("line"))
     ))
     return found.select(F.inline(picked)).dropDuplicates(["id"])
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from bracketry.llm import line_dedup, simhash
 from bracketry.llm.components import connected_components
@@ -93,6 +94,33 @@ def test_edited_lines_are_found_whatever_their_length(spark):
     )
 
 
+def test_lines_with_only_a_common_run_do_not_meet(spark, monkeypatch):
+    # Made-up lines: all hold one saying; every tenth has a copy with one word changed.
+    rng = random.Random(3)
+    lines = []
+    for i in range(60):
+        words = [rng.choice(WORDS) + str(rng.randrange(10_000)) for _ in range(rng.randint(12, 40))]
+        words[5:5] = "zebras zigzag zealously".split()
+        lines.append(" ".join(words))
+        if i % 10 == 0:
+            lines.append(" ".join([*words[:-1], "changed"]))
+    # Two more that consist of the saying for the most part.
+    lines += ["zebras zigzag zealously " * 3 + end for end in ("today", "tonight")]
+    monkeypatch.setattr(line_dedup, "COMMON", 8)
+    monkeypatch.setattr(line_dedup, "picked_runs", lambda words: F.array(F.lit(1).cast("long")))
+    docs = documents(spark, lines)
+    distinct = line_dedup.sketched_lines(docs, "doc_id", "text", 5).select(
+        "id", "size", "odd", "runs", F.struct("doc", "at").alias("first"), F.lit(1).alias("n")
+    )
+    crowded = line_dedup.shared_runs(distinct).drop("lines")
+    texts = line_dedup.line_texts(docs, "doc_id", "text", distinct, crowded)
+    met = line_dedup.apart(crowded, texts, 0.8).select("id").distinct().join(distinct.select("id", "first"), "id")
+    changed = [i for i, line in enumerate(lines, 1) if line.endswith(" changed")]
+    assert {r["first"].doc.key for r in met.collect()} == {*changed, *(i - 1 for i in changed), len(lines) - 1, len(lines)}
+    got = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).filter("text = ''").collect()}
+    assert got == {*changed, len(lines)}
+
+
 def test_similar_lines_are_linked_by_their_words(spark):
     lines = {1: "a b c d e f g h i j", 2: "a b c X e f g h i j", 3: "a b X Y Z f g h i j"}
     texts = spark.createDataFrame(list(lines.items()), "id long, line string").select("id", line_dedup.word_codes("line").alias("line"))
