@@ -40,3 +40,8 @@ def shuffled_before_grouped(way: list[str]) -> bool:
 def test_clean_ranks_are_not_grouped_where_they_are_read(tables):
     (way,) = ways(rankings.clean_rankings(tables.rankings))
     assert shuffled_before_grouped(way) and exchanges(way) == 1
+
+
+def test_conflicting_ranks_are_found_after_one_shuffle(tables):
+    (way,) = ways(rankings.conflicting_lookup_keys(tables.tourney_seeds, tables.rankings))
+    assert shuffled_before_grouped(way) and exchanges(way) == 1
