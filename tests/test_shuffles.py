@@ -45,3 +45,13 @@ def test_clean_ranks_are_not_grouped_where_they_are_read(tables):
 def test_conflicting_ranks_are_found_after_one_shuffle(tables):
     (way,) = ways(rankings.conflicting_lookup_keys(tables.tourney_seeds, tables.rankings))
     assert shuffled_before_grouped(way) and exchanges(way) == 1
+
+
+def test_final_ranks_are_shuffled_once(spark, tables):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept, *_ = ways(rankings.final_ranks(rankings.clean_rankings(tables.rankings)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert exchanges(kept) == 1
