@@ -55,3 +55,22 @@ def test_final_ranks_are_shuffled_once(spark, tables):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert exchanges(kept) == 1
+
+
+def test_both_teams_ranks_are_looked_up_in_one_shuffle(tables):
+    clean, games = rankings.clean_rankings(tables.rankings), tables.season_results
+    found = ways(rankings.ranks_in_force(clean, games))
+    # One scan finds the days on which lists came out, the other reads the ranks themselves.
+    assert len(found) == 2 and min(map(exchanges, found)) == 1
+
+
+def test_ranks_in_force_of_lists_with_gaps(spark, tables):
+    ranks = tables.rankings.filter("NOT (RankingDayNum = 16 AND SystemName = 'SAG' AND TeamID = 1101)")
+    nobody = ranks.filter("RankingDayNum = 16").selectExpr(
+        "Division", "Season", "RankingDayNum", "SystemName", "CAST(NULL AS BIGINT) AS TeamID", "1 AS OrdinalRank"
+    )
+    rows = rankings.ranks_in_force(rankings.clean_rankings(ranks.unionByName(nobody)), tables.season_results).collect()
+    got = {(r.DayNum, r.WTeamID, r.LTeamID, r.SystemName): (r.RankingDayNum, r.WRank, r.LRank) for r in rows}
+    assert len(rows) == len(got) == 8
+    assert got[10, 1101, 1102, "SAG"] == (9, 1, 2) and got[20, 1101, 1103, "SAG"] == (16, None, 3)
+    assert got[20, 1101, 1103, "POM"] == (16, 1, 3)
