@@ -3,6 +3,7 @@
 import pytest
 
 from bracketry.operators import rankings
+from bracketry.plans import jobs
 from bracketry.sources.tables import Tables
 from tests.builders import hand_folder
 
@@ -74,3 +75,8 @@ def test_ranks_in_force_of_lists_with_gaps(spark, tables):
     assert len(rows) == len(got) == 8
     assert got[10, 1101, 1102, "SAG"] == (9, 1, 2) and got[20, 1101, 1103, "SAG"] == (16, None, 3)
     assert got[20, 1101, 1103, "POM"] == (16, 1, 3)
+
+
+def test_games_are_not_sorted_where_they_are_read(spark, tables):
+    records = jobs.team_conference_records(spark, tables.root)
+    assert all(map(shuffled_before_grouped, ways(records, "WScore")))
