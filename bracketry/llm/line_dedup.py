@@ -22,66 +22,37 @@ good part. Only lines of that kind still meet under the common run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bracketry.llm.components import connected_components
+from bracketry.llm.line_words import codes_of_texts, hashed_sequences, runs_to_enter, words_of_texts
 from bracketry.llm.text_stats import let
-from bracketry.session import scratch_path
+from bracketry.session import scratch_path, ship_package
 from bracketry.sources.sinks import write_table
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
 # Runs under which a line is entered.
 RUNS = 8
-# Runs that start with a word of fewer letters are picked last: short words are common.
-START_LETTERS = 6
 # Lines that may share a run before it counts as common.
 COMMON = 64
 # Runs of a line that an edit of one word breaks at most.
 BROKEN = 3
-SALTS = 32
-# ASCII characters other than letters and digits.
-MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
-MARK = r"[\x00-/:-@\[-`{-\x7F]+"
-# Bits of a number that hold the place of a word; the rest hold its hash.
-PLACE = (1 << 24) - 1
-
-
-def normal_line(line: Column) -> Column:
-    """The line in small letters, without marks and white space at its ends."""
-    return F.btrim(F.lower(line), F.lit(MARKS))
-
-
-def words_of_line(line: Column) -> Column:
-    """Words of a line that ``normal_line`` returned. Lines with equal words are the same line."""
-    return F.split(line, MARK)
-
-
-def odd_words(words: Column) -> Column:
-    """64 bits, each telling whether an odd number of words falls on it. An edit of one word changes two at most."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(
-        words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(w)))
-    )
-
-
-def picked_runs(words: Column) -> Column:
-    """Hashes of ``RUNS`` runs of three words: those whose first words come first in the order of their hashes.
+# Occurrences from which a line counts as frequent.
+FREQUENT = 1000
+# Texts whose words are hashed at once.
+STEP_TEXTS = 64
 
-    The line's end runs on into its start.
-    """
-
-    def rank(word: Column, at: Column) -> Column:
-        """Place of the word under its hash; negative, and so first, for longer words."""
-        number = F.xxhash64(word).bitwiseAND(F.lit((1 << 63) - 1 - PLACE)).bitwiseOR(at.cast("long"))
-        return F.when(F.octet_length(word) < START_LETTERS, number).otherwise(-number)
-
-    def run(number: Column) -> Column:
-        at = F.abs(number).bitwiseAND(F.lit(PLACE)).cast("int")
-        return F.xxhash64(*[F.get(words, (at + i) % F.size(words)) for i in range(3)])
 
-    return F.array_distinct(F.transform(F.slice(F.sort_array(F.transform(words, rank)), 1, RUNS), run))
+def picked_runs(found: Column) -> Column:
+    """The runs under which a line is entered, of those found in it: each once."""
+    return F.array_distinct(found)
 
 
 def row_name(key: str, text: str) -> Column:
@@ -89,27 +60,54 @@ def row_name(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text")).alias("doc")
 
 
+def small_letters(text: str) -> Column:
+    return F.lower(F.col(text).cast("string"))
+
+
 def sketched_lines(documents: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """Every line that has a word: doc, at (from 0), id (hash of its normal form), size (words), odd and runs.
+    """Every line that has a word: doc, at (from 0), id (hash of its words), size (words), odd and runs.
 
-    Lines of fewer than ``min_words`` words have no runs, so they meet no similar line.
+    ``odd`` has 64 bits, each telling whether an odd number of words falls on
+    it, so an edit of one word changes two at most. Lines of fewer than
+    ``min_words`` words have no runs, so they meet no similar line.
     """
-    lines = documents.select(row_name(key, text), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    # As generated columns the normal form and the words are made once, not again in what follows.
-    lines = lines.select("doc", "at", F.explode(F.array(normal_line(F.col("line")))).alias("line")).filter("line != ''")
-    lines = lines.select("doc", "at", F.explode(F.array(words_of_line(F.col("line")))).alias("words"))
-    runs = F.when(F.size("words") >= min_words, picked_runs(F.col("words"))).otherwise(F.array().cast("array<bigint>"))
-    return lines.select(
-        "doc", "at", F.xxhash64("words").alias("id"), F.size("words").alias("size"), odd_words(F.col("words")).alias("odd"), runs.alias("runs")
-    )
+    ship_package(documents.sparkSession)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, STEP_TEXTS):
+                part = batch.slice(at, STEP_TEXTS)
+                words = words_of_texts(part.column(1).to_pylist())
+                lines = np.flatnonzero(words.per_line)
+                sizes = words.per_line[lines]
+                first = np.cumsum(sizes) - sizes
+                bits = np.uint64(1) << (words.hashes & np.uint64(63))
+                odd = np.bitwise_xor.reduceat(bits, first) if len(first) else bits
+                runs, counts = runs_to_enter(words, sizes, RUNS)
+                texts = np.repeat(np.arange(part.num_rows), words.per_text)[lines]
+                opening = np.cumsum(words.per_text) - words.per_text
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(pa.array(texts)),
+                    pa.array((lines - opening[texts]).astype(np.int32)),
+                    pa.array(hashed_sequences(words.hashes, first).view(np.int64)),
+                    pa.array(sizes.astype(np.int32)),
+                    pa.array(odd.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(runs.view(np.int64))),
+                ], names=["doc", "at", "id", "size", "odd", "runs"])
+
+    rows = documents.select(row_name(key, text), small_letters(text).cast("binary").alias("text")).filter("text IS NOT NULL")
+    doc = rows.schema["doc"].dataType.simpleString()
+    lines = rows.mapInArrow(sketch, f"doc {doc}, at int, id long, size int, odd long, runs array<long>")
+    runs = F.when(F.col("size") >= min_words, picked_runs(F.col("runs"))).otherwise(F.array().cast("array<bigint>"))
+    return lines.withColumn("runs", runs)
 
 
 def repeated_line_places(documents: DataFrame, key: str, text: str, min_words: int, similarity: float) -> DataFrame:
     """Key and place (from 0) of every line that repeats an earlier one."""
     spark = documents.sparkSession
-    occurrences = write_table(sketched_lines(documents, key, text, min_words), scratch_path(spark, "lines"))
+    lines = sketched_lines(documents, key, text, min_words)
     distinct = write_table(
-        occurrences.groupBy("id").agg(
+        lines.groupBy("id").agg(
             F.min(F.struct("doc", "at", "size", "odd", "runs")).alias("first"), F.count("*").alias("n")
         ).select("id", F.struct("first.doc", "first.at").alias("first"), "first.size", "first.odd", "first.runs", "n"),
         scratch_path(spark, "distinct-lines"),
@@ -120,9 +118,13 @@ def repeated_line_places(documents: DataFrame, key: str, text: str, min_words: i
     # Only lines that occur again somewhere matter from here on.
     again = named.filter("n > 1 OR component IS NOT NULL")
     first = again.groupBy("group").agg(F.min("first").alias("kept"))
-    again = again.join(first, "group").select("id", "kept", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    salted = occurrences.select("doc", "at", "id").withColumn("salt", F.pmod(F.xxhash64("doc", "at"), F.lit(SALTS)).cast("int"))
-    return salted.join(again, ["id", "salt"]).filter(F.struct("doc", "at") != F.col("kept")).select("doc", "at")
+    again = write_table(again.join(first, "group").select("id", "n", "kept"), scratch_path(spark, "repeated-lines"))
+    # Few lines can be frequent. Every task gets them, so that none has to take all places of such a line.
+    frequent, others = again.filter(F.col("n") > FREQUENT).drop("n"), again.filter(F.col("n") <= FREQUENT).drop("n")
+    places = lines.select("doc", "at", "id").join(F.broadcast(frequent), "id", "left")
+    places = write_table(places, scratch_path(spark, "line-places"))
+    rare = places.filter("kept IS NULL").drop("kept").join(others, "id")
+    return places.filter("kept IS NOT NULL").unionByName(rare).filter(F.struct("doc", "at") != F.col("kept")).select("doc", "at")
 
 
 def verified_links(documents: DataFrame, key: str, text: str, distinct: DataFrame, similarity: float) -> DataFrame:
@@ -230,24 +232,21 @@ def links_to_hubs(met: DataFrame, similarity: float) -> DataFrame:
 
 def line_texts(documents: DataFrame, key: str, text: str, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
     """Words of the lines whose ``id`` is in ``wanted``, a character for each word, read where each line occurs first."""
-    wanted = distinct.join(wanted.select("id").distinct(), "id")
-    places = wanted.groupBy(F.col("first.doc").alias("doc")).agg(
-        F.collect_set(F.struct("first.at", "id")).alias("places")
-    )
-    found = documents.select(row_name(key, text), F.col(text).alias("text")).join(places, "doc")
-    picked = let(F.split("text", "\n"), lambda lines: F.transform(
-        "places", lambda p: F.struct(p["id"].alias("id"), word_codes(normal_line(F.get(lines, p["at"]))).alias("line"))
-    ))
-    return found.select(F.inline(picked)).dropDuplicates(["id"])
+    wanted = distinct.join(wanted.select("id").distinct(), "id").select("id", "first.doc", "first.at")
+    codes = documents.select(row_name(key, text), word_codes(text).alias("codes"))
+    lines = codes.select("doc", F.posexplode(F.split("codes", "\n")).alias("at", "line")).filter("line != ''")
+    return lines.join(wanted, ["doc", "at"]).select("id", "line").dropDuplicates(["id"])
 
 
-def word_codes(line: Column) -> Column:
-    """A string with one character per word, so that edits of words are edits of characters.
+def word_codes(text: str) -> Column:
+    """The text with one character per word and its line breaks, so that edits of words are edits of characters."""
 
-    Different words share one of 32,000 characters by rare chance only.
-    """
-    code = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(32_000)) + 256), 4, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(words_of_line(line), code), "")), "UTF-16BE")
+    @F.pandas_udf("string")
+    def codes(texts: pd.Series) -> pd.Series:
+        known = [t.encode() if t else b"" for t in texts]
+        return pd.Series([c for at in range(0, len(known), STEP_TEXTS) for c in codes_of_texts(known[at : at + STEP_TEXTS])])
+
+    return codes(small_letters(text))
 
 
 def spared(one: str, other: str, similarity: float) -> Column:

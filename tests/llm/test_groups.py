@@ -1,11 +1,12 @@
 """Near copies, connected components and repeated lines against brute force."""
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from bracketry.llm import line_dedup, simhash
+from bracketry.llm import line_dedup, line_words, simhash
 from bracketry.llm.components import connected_components
 from tests.llm.rows import ODD_TEXTS, SCHEMA, WORDS, documents, prose
 
@@ -126,3 +127,22 @@ def test_similar_lines_are_linked_by_their_words(spark):
     texts = spark.createDataFrame(list(lines.items()), "id long, line string").select("id", line_dedup.word_codes("line").alias("line"))
     pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
     assert sorted(map(tuple, line_dedup.similar(pairs, texts, 0.8).collect())) == [(1, 2)]
+
+
+def test_words_of_many_lines_are_hashed_at_once():
+    texts = ["One, two;three\n\n--\nONE two three", "", "café 東京 a_b", "\n", "x"]
+    words = line_words.words_of_texts([t.lower().encode() for t in texts])
+    lines = [re.findall(r"[a-z0-9\x80-\U0010ffff]+", line) for t in texts for line in t.lower().split("\n")]
+    assert words.per_line.tolist() == [len(line) for line in lines]
+    assert words.per_text.tolist() == [t.count("\n") + 1 for t in texts]
+    spelled = [w for line in lines for w in line]
+    assert len(set(zip(spelled, words.hashes.tolist()))) == len(set(spelled)) == len(set(words.hashes.tolist()))
+    codes = line_words.codes_of_texts([t.lower().encode() for t in texts])
+    assert [len(line) for text in codes for line in text.split("\n")] == [len(line) for line in lines]
+
+
+def test_frequent_lines_leave_their_first_place(spark, monkeypatch):
+    # Made-up texts that share a footer, which counts as frequent here.
+    monkeypatch.setattr(line_dedup, "FREQUENT", 5)
+    got = line_dedup.drop_repeated_lines(documents(spark, [f"text number{i}\nthe same footer" for i in range(20)])).collect()
+    assert {r.doc_id: r.text for r in got} == {i + 1: f"text number{i}" + "\nthe same footer" * (i == 0) for i in range(20)}
