@@ -28,7 +28,7 @@ from bracketry.sources.sinks import write_table
 
 SEQUENCE_TOKENS = 2048
 # Ids held back before a task hands pieces on.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 class Run(NamedTuple):

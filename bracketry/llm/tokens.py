@@ -23,8 +23,8 @@ WHITE_SPACE = "".join(
 PIECE = re.compile(
     rf"[{WHITE_SPACE}]*[A-Za-z]+(?=[.,;:!?{WHITE_SPACE}]|\Z)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
 )
-# Pieces remembered by one Python worker, about 200 bytes each, and the length of the longest one worth it.
-REMEMBERED = 1_500_000
+# Pieces remembered by one Python worker, about 300 bytes each, and the length of the longest one worth it.
+REMEMBERED = 1_200_000
 LONGEST = 64
 # Id appended to every document.
 END_ID = np.array([0], dtype="<u4").tobytes()
@@ -38,7 +38,11 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, with a bounded memory of pieces."""
+    """Encodes texts to little-endian unsigned 32-bit ids, with a bounded memory of pieces.
+
+    When half of the memory is full, its pieces become the older half. Those that
+    occur again return from there; the rare ones are forgotten with the next change.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -49,16 +53,21 @@ class Encoder:
         # Ids of what follows a space, the space included, and of all other pieces.
         self.words: dict[str, bytes] = {}
         self.others: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
+        self.older_others: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text, then the end id. NULL counts as empty."""
         if not text:
             return END_ID
-        if len(self.words) + len(self.others) > REMEMBERED:
-            self.words.clear()
-            self.others.clear()
+        if len(self.words) + len(self.others) > REMEMBERED // 2:
+            self.older_words, self.words = self.words, {}
+            self.older_others, self.others = self.others, {}
         first, *words = text.split(" ")
         unknown = set(words).difference(self.words)
+        back = {w for w in unknown if w in self.older_words}
+        self.words.update((w, self.older_words[w]) for w in back)
+        unknown -= back
         if any(w[:1] in WHITE_SPACE for w in unknown):
             # White space after a space belongs to one run with it, and an empty word stands for another space.
             first, words, unknown = text, [], ()
@@ -78,7 +87,12 @@ class Encoder:
         return out
 
     def _knows(self, piece: str) -> bool:
-        return piece[1:] in self.words if piece[0] == " " else piece in self.others
+        known, older, name = (
+            (self.words, self.older_words, piece[1:]) if piece[0] == " " else (self.others, self.older_others, piece)
+        )
+        if name not in known and name in older:
+            known[name] = older[name]
+        return name in known
 
     def _ids(self, piece: str) -> bytes:
         return self.words[piece[1:]] if piece[0] == " " else self.others[piece]

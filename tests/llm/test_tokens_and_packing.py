@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from bracketry.llm import packing, token_files
+from bracketry.llm import packing, token_files, tokens
 from bracketry.llm.tokens import encoder, tokenizer_file
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
 
@@ -84,3 +84,15 @@ def test_the_packed_corpus_holds_its_token_ids(spark):
     rows = corpus_pipeline.pack(spark, docs, "").collect()
     assert len(rows) > 3 and all(len(r.token_ids) == 4 * r.length for r in rows)
     assert all(r.ids_crc32 == zlib.crc32(r.token_ids) for r in rows)
+
+
+def test_frequent_pieces_stay_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 200)
+    encode, learned = tokens.Encoder(tokenizer_file()), []
+    learn = encode._learn
+    monkeypatch.setattr(encode, "_learn", lambda fresh: learned.extend(fresh) or learn(fresh))
+    for i in range(400):
+        text = f"the river. rare{i} stone{i}x the end{i}"
+        assert np.frombuffer(encode.encode(text), "<u4").tolist() == whole_text_ids(text)
+        assert len(encode.words) + len(encode.others) + len(encode.older_words) + len(encode.older_others) < 220
+    assert learned.count(" river") == learned.count("the") == 1
