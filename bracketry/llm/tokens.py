@@ -16,6 +16,8 @@ from array import array
 
 import numpy as np
 
+from bracketry.functions.worker import kept
+
 # The characters with Unicode's White_Space property, which the vocabulary's split rule calls white space.
 WHITE_SPACE = "".join(
     map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -23,14 +25,12 @@ WHITE_SPACE = "".join(
 PIECE = re.compile(
     rf"[{WHITE_SPACE}]*[A-Za-z]+(?=[.,;:!?{WHITE_SPACE}]|\Z)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
 )
-# Pieces remembered by one Python worker, about 300 bytes each, and the length of the longest one worth it.
-REMEMBERED = 1_200_000
+# Pieces remembered by one Python worker, about 150 bytes each, and the length of the longest one worth it.
+REMEMBERED = 800_000
 LONGEST = 64
 # Id appended to every document.
 END_ID = np.array([0], dtype="<u4").tobytes()
 
-_encoders: dict[str, "Encoder"] = {}
-
 
 def tokenizer_file(path: str | None = None) -> str:
     """The vocabulary file: ``path``, or the 50k byte-level one in the folder that TOKENIZER_DIR names."""
@@ -110,6 +110,4 @@ class Encoder:
 
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a vocabulary file, kept over its tasks."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    return kept(("encoder", path), lambda: Encoder(path))

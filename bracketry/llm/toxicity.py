@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bracketry.functions.worker import let_go
 from bracketry.llm.labelled import training_labels
 from bracketry.session import scratch_path, ship_package
 from bracketry.sources.sinks import write_table
@@ -83,18 +84,20 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.intercept + x @ self.weights + pairs, -700, 700)))
 
 
-def choose_buckets(examples: DataFrame, features: int) -> dict[int, int]:
-    """The buckets whose share of documents differs most between the labels, relative to its chance spread."""
+def labelled_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every bucket found in a text next to the text's label."""
+    let_go()
+    for batch in batches:
+        for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            found = sorted(set().union(*map(term_buckets, set(words_of(text.as_py())))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int32()), pa.array([label] * len(found), pa.int32())], names=["bucket", "label"]
+            )
 
-    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = sorted(set().union(*map(term_buckets, set(words_of(text.as_py())))))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.int32()), pa.array([label] * len(found), pa.int32())], names=["bucket", "label"]
-                )
 
-    rows = examples.select("text", "label").mapInArrow(buckets, "bucket int, label int")
+def choose_buckets(examples: DataFrame, features: int) -> dict[int, int]:
+    """The buckets whose share of documents differs most between the labels, relative to its chance spread."""
+    rows = examples.select("text", "label").mapInArrow(labelled_buckets, "bucket int, label int")
     total = examples.agg(F.sum("label").alias("ones"), F.count("*").alias("n")).first()
     ones, n = total["ones"] or 0, total["n"]
     share = F.lit(ones / n if n else 0.0)
@@ -129,6 +132,7 @@ def fit(
         return model
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             rows = [model.features(t.as_py()).tolist() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.list_(pa.float64()))], names=["label", "x"])
@@ -183,6 +187,7 @@ def score(documents: DataFrame, model: FactorizationMachine, text: str = "text")
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
+        let_go()
         machine = shared.value
         parts = [
             machine.score(np.stack([machine.features(t) for t in texts.iloc[at : at + STEP_TEXTS]]))

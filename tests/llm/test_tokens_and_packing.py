@@ -3,11 +3,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from bracketry.llm import packing, token_files, tokens
+from bracketry.llm import packing, token_files, tokens, toxicity
 from bracketry.llm.tokens import encoder, tokenizer_file
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
 
@@ -96,3 +97,11 @@ def test_frequent_pieces_stay_remembered(monkeypatch):
         assert np.frombuffer(encode.encode(text), "<u4").tolist() == whole_text_ids(text)
         assert len(encode.words) + len(encode.others) + len(encode.older_words) + len(encode.older_others) < 220
     assert learned.count(" river") == learned.count("the") == 1
+
+
+def test_steps_with_memory_of_their_own_drop_the_encoder():
+    first = encoder(tokenizer_file())
+    assert encoder(tokenizer_file()) is first
+    batch = pa.RecordBatch.from_pydict({"text": ["some words"], "label": [1]})
+    assert next(toxicity.labelled_buckets(iter([batch]))).num_rows > 0
+    assert encoder(tokenizer_file()) is not first
